@@ -2,7 +2,7 @@
 
 import pytest
 
-from soundframe.plans import catalogue, charts
+from soundframe.plans import catalogue, charts, features
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -40,6 +40,15 @@ CASES = {
     "chart_label_index": (charts.chart_label_index, charts.CHART_LABEL_INDEX_SQL),
     "chart_ratings": (charts.chart_ratings, charts.CHART_RATINGS_SQL),
     "ratings_split": (charts.ratings_split, charts.RATINGS_SPLIT_SQL),
+    "genre_cohort_sample": (features.genre_cohort_sample, features.GENRE_COHORT_SAMPLE_SQL),
+    "rap_kpop_cohorts": (features.rap_kpop_cohorts, features.RAP_KPOP_COHORTS_SQL),
+    "first_complete_row_per_song": (
+        features.first_complete_row_per_song,
+        features.FIRST_COMPLETE_ROW_PER_SONG_SQL,
+    ),
+    "scaled_feature_vectors": (features.scaled_feature_vectors, features.SCALED_FEATURE_VECTORS_SQL),
+    "cohort_scaled_features": (features.cohort_scaled_features, features.COHORT_SCALED_FEATURES_SQL),
+    "artist_genre_one_hot": (features.artist_genre_one_hot, features.ARTIST_GENRE_ONE_HOT_SQL),
 }
 
 
