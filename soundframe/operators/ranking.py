@@ -4,6 +4,10 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into a single t
 rows are range-partitioned on the order instead, numbered inside each partition, and shifted
 by the row counts of the partitions before them. Only one count per partition is combined,
 so the work stays spread over the cluster at any size.
+
+The numbered rows are written once with a reliable ``checkpoint`` (into the shared
+checkpoint folder) before they are counted and shifted, so both uses see the same
+partitions even if a task is retried or the range sample would differ on recomputation.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundframe.session import work_root
+
 _PART = "_rank_part"
 _POS = "_rank_pos"
 
@@ -37,6 +43,8 @@ def global_rank(
         # row's position within the partition in the lower 33.
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
+    work_root(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rank_n"))
     # One row per partition: a bounded table, fine for an unpartitioned window and a broadcast.
     offsets = sizes.select(

@@ -14,6 +14,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -201,7 +202,9 @@ class ChartRecommender:
     def __init__(self, charts: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 0):
         pairs = interaction_counts(charts)
         ratings, self.users, self.items = code_pairs(pairs)
-        self.rated = split_pairs(ratings)
+        # Read by the fit, the held-out scoring and the reports: computed once, kept on
+        # executors (recomputable from the feed if an executor is lost).
+        self.rated = split_pairs(ratings).persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.rated.where(F.col("part") == "train").select(
             f"{USER}_index", f"{ITEM}_index", "count"
         )
