@@ -5,7 +5,8 @@ costs several Spark jobs per iteration per model. Here all live models share one
 iteration: each task assigns its rows to the nearest centre of every model (NumPy over Arrow
 batches) and emits only per-(model, cluster) counts, coordinate sums and squared distances.
 Spark merges those partial sums; the driver holds only the centres. A model stops when no
-centre moves; at that fixed point every row is nearest its own cluster's mean.
+centre moves (beyond rounding noise); at that fixed point every row is nearest its own
+cluster's mean.
 
 Starts are seeded by k-means++ on a keyed sample of at most ``INIT_SAMPLE_ROWS`` rows.
 """
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from soundframe.functions.sampling import keyed_fraction
 
 INIT_SAMPLE_ROWS = 20_000
+# Relative centre movement below which a model has reached its fixed point.
+SHIFT_TOL = 1e-12
 
 
 @dataclass
@@ -132,7 +135,9 @@ def fit_kmeans(
             new = centres[m].copy()
             for _, r in part.iterrows():
                 new[int(r["cluster"])] = np.array([r[f"s{j}"] for j in range(d)]) / r["n"]
-            moved = not np.array_equal(new, centres[m])
+            # Sums merged in a different order can differ in the last bits; smaller moves
+            # than this mean the assignment no longer changes.
+            moved = np.abs(new - centres[m]).max() > SHIFT_TOL * (1.0 + np.abs(centres[m]).max())
             centres[m] = new
             if moved and it < max_iter:
                 still.append(m)

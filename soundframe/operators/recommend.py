@@ -113,9 +113,10 @@ def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     joined = pairs.join(broadcast_if_small(uf), f"{USER}_index", "left").join(
         broadcast_if_small(itf), f"{ITEM}_index", "left"
     )
-    return joined.withColumn(
-        "prediction", F.when(F.col("_uf").isNotNull() & F.col("_if").isNotNull(), dot("_uf", "_if")).cast("float")
-    ).drop("_uf", "_if")
+    both = F.col("_uf").isNotNull() & F.col("_if").isNotNull()
+    prediction = F.when(both, dot("_uf", "_if")).cast("float").alias("prediction")
+    keep = [c for c in pairs.columns]
+    return joined.select(*keep, prediction)
 
 
 def heldout_rmse(predictions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soundframe.operators import quality, reports
+from soundframe.operators import quality, reports, sketches
 from soundframe.session import fresh_path
 from soundframe.sources import read_catalogue, read_lookups, table_path, type_catalogue, write_table
 from soundframe.sources.catalogue import TYPED_CATALOGUE_SQL
@@ -42,6 +42,10 @@ def approx_distinct_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_distinct_songs(load_catalogue(spark, tables_dir))
 
 
+def approx_popularity_quantiles_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_popularity_quantiles_by_decade(load_catalogue(spark, tables_dir))
+
+
 def market_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.market_flag_summary(load_catalogue(spark, tables_dir))
 
