@@ -28,7 +28,7 @@ from soundframe.operators.features import (
     scaled_columns,
     similarity_corpus,
 )
-from soundframe.session import is_small
+from soundframe.session import is_small, work_root
 from soundframe.sources.catalogue import NUMERIC_FEATURES
 
 # Queries broadcast to the scoring tasks at once; more are processed in slices of this size.
@@ -43,7 +43,10 @@ def corpus_vectors(catalogue: DataFrame) -> tuple[DataFrame, float]:
     """The deduplicated corpus as ``(row_id, title, artist, x, a, g)`` with scaled feature
     array ``x`` and artist / genre codes ``a`` / ``g`` (-1 for a single-level block, which
     contributes nothing), plus ``c``, the number of blocks with more than one level."""
-    corpus = similarity_corpus(catalogue)
+    # The corpus is read by several passes (bounds, codes, queries, scoring): deduplicate the
+    # catalogue once and keep the result in the shared checkpoint folder.
+    work_root(catalogue.sparkSession)
+    corpus = similarity_corpus(catalogue).checkpoint(eager=True)
     scaled = corpus.select(
         "row_id", "title", "artist", "genre", *scaled_columns(minmax_bounds(corpus, NUMERIC_FEATURES))
     )

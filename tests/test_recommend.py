@@ -51,3 +51,11 @@ def test_split_is_disjoint_and_exhaustive(spark):
     split = recommend.split_pairs(pairs)
     assert split.count() == pairs.count()
     assert set(r.part for r in split.select("part").distinct().collect()) == {"train", "test"}
+
+
+def test_training_error_beats_the_mean(spark):
+    rec = recommend.ChartRecommender(load_charts(spark, data_dir("sf0.001")))
+    scored = recommend.predict_pairs(rec.model, rec.train).toPandas()
+    err = scored["prediction"].astype(float) - scored["count"].astype(float)
+    base = scored["count"].astype(float) - scored["count"].astype(float).mean()
+    assert np.sqrt((err**2).mean()) < np.sqrt((base**2).mean())
