@@ -8,7 +8,9 @@ Spark merges those partial sums; the driver holds only the centres. A model stop
 centre moves (beyond rounding noise); at that fixed point every row is nearest its own
 cluster's mean.
 
-Starts are seeded by k-means++ on a keyed sample of at most ``INIT_SAMPLE_ROWS`` rows.
+Starts are seeded by k-means++ on a keyed sample of at most ``INIT_SAMPLE_ROWS`` rows and
+refined by Lloyd's iterations on that sample, so the distributed passes start close to a
+fixed point; they still run until the centres stop moving on the full data.
 """
 
 from __future__ import annotations
@@ -49,6 +51,23 @@ def _kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarr
     return np.array(centres, dtype=np.float64)
 
 
+def _lloyd_on_sample(points: np.ndarray, centres: np.ndarray, max_iter: int) -> np.ndarray:
+    """Lloyd's iterations on the in-memory sample; a start for the distributed passes."""
+    c = centres.copy()
+    for _ in range(max_iter):
+        d = ((points[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        lab = d.argmin(axis=1)
+        new = c.copy()
+        for j in range(len(c)):
+            members = points[lab == j]
+            if len(members):
+                new[j] = members.mean(axis=0)
+        if np.allclose(new, c, rtol=0.0, atol=1e-12):
+            return new
+        c = new
+    return c
+
+
 def _init_sample(df: DataFrame, cols: list[str], key: str, n_rows: int) -> np.ndarray:
     """A keyed sample of at most ``INIT_SAMPLE_ROWS`` rows of ``cols`` for seeding."""
     frac = min(1.0, INIT_SAMPLE_ROWS / max(n_rows, 1))
@@ -109,7 +128,11 @@ def fit_kmeans(
     n_rows = df.count()
     sample = _init_sample(df, cols, key, n_rows)
     rng = np.random.default_rng(seed)
-    specs = [(k, _kmeans_pp(sample, k, rng)) for k in ks for _ in range(n_init)]
+    specs = [
+        (k, _lloyd_on_sample(sample, _kmeans_pp(sample, k, rng), max_iter))
+        for k in ks
+        for _ in range(n_init)
+    ]
     centres = [c for _, c in specs]
     live = list(range(len(specs)))
     inertia = [np.inf] * len(specs)
