@@ -200,6 +200,42 @@ def top_song_per_decade(catalogue: DataFrame) -> DataFrame:
     ).orderBy("decade")
 
 
+def top_song_per_market(catalogue: DataFrame) -> DataFrame:
+    """Per market (non-NULL country), the most popular row: peak popularity (rounded half up
+    to 2 places), title and artist of one row holding it, ties to the greatest title then
+    artist. The same two-pass arg-max as the decade report; markets are a bounded set."""
+    rows = catalogue.where(F.col("country").isNotNull() & F.col("popularity").isNotNull()).select(
+        "country", "popularity", "title", "artist"
+    )
+    peaks = rows.groupBy("country").agg(F.max("popularity").alias("peak"))
+    at_peak = rows.join(
+        broadcast_if_small(peaks),
+        (rows["country"] == peaks["country"]) & (rows["popularity"] == peaks["peak"]),
+        "left_semi",
+    )
+    best = at_peak.groupBy("country").agg(
+        F.max("popularity").alias("popularity"),
+        F.max(F.struct("title", "artist")).alias("best"),
+    )
+    return best.select(
+        "country",
+        round_money("popularity").alias("popularity"),
+        F.col("best.title").alias("title"),
+        F.col("best.artist").alias("artist"),
+    )
+
+
+def genre_popularity_by_decade(catalogue: DataFrame) -> DataFrame:
+    """Per (decade, genre) with both present: rows and mean popularity (NULL popularity
+    ignored; NULL when none parses)."""
+    return (
+        with_decade(catalogue)
+        .where(F.col("decade").isNotNull() & F.col("genre").isNotNull())
+        .groupBy("decade", "genre")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("popularity").alias("avg_popularity"))
+    )
+
+
 def genre_tally(catalogue: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` genres (exact text, NULL a genre) with the most rows."""
     order = [F.col("tally").desc(), F.col("genre").asc_nulls_first()]

@@ -74,6 +74,14 @@ def top_song_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_song_per_decade(load_catalogue(spark, tables_dir))
 
 
+def top_song_per_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_song_per_market(load_catalogue(spark, tables_dir))
+
+
+def genre_popularity_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.genre_popularity_by_decade(load_catalogue(spark, tables_dir))
+
+
 def genre_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.genre_tally(load_catalogue(spark, tables_dir))
 
@@ -198,6 +206,22 @@ SELECT decade, CAST(round(CAST(popularity AS DECIMAL(30,6)), 2) AS DOUBLE) AS po
 FROM ranked WHERE rn = 1 ORDER BY decade
 """
 
+TOP_SONG_PER_MARKET_SQL = f"""
+WITH {_TYPED},
+rows AS (SELECT country, popularity, title, artist FROM typed
+         WHERE country IS NOT NULL AND popularity IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY country
+           ORDER BY popularity DESC, title DESC NULLS LAST, artist DESC NULLS LAST) AS rn FROM rows)
+SELECT country, CAST(round(CAST(popularity AS DECIMAL(30,6)), 2) AS DOUBLE) AS popularity, title, artist
+FROM ranked WHERE rn = 1
+"""
+
+GENRE_POPULARITY_BY_DECADE_SQL = f"""
+WITH {_DECADED}
+SELECT decade, genre, CAST(count(*) AS BIGINT) AS rows, avg(popularity) AS avg_popularity
+FROM decaded WHERE decade IS NOT NULL AND genre IS NOT NULL GROUP BY decade, genre
+"""
+
 GENRE_TALLY_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY tally DESC, genre ASC NULLS FIRST) AS INTEGER) AS rank,
   genre, tally

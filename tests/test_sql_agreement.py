@@ -17,6 +17,11 @@ CASES = {
     "artist_prefix_search": (catalogue.artist_prefix_search, catalogue.ARTIST_PREFIX_SEARCH_SQL),
     "artist_profile": (catalogue.artist_profile, catalogue.ARTIST_PROFILE_SQL),
     "top_song_per_decade": (catalogue.top_song_per_decade, catalogue.TOP_SONG_PER_DECADE_SQL),
+    "top_song_per_market": (catalogue.top_song_per_market, catalogue.TOP_SONG_PER_MARKET_SQL),
+    "genre_popularity_by_decade": (
+        catalogue.genre_popularity_by_decade,
+        catalogue.GENRE_POPULARITY_BY_DECADE_SQL,
+    ),
     "genre_tally": (catalogue.genre_tally, catalogue.GENRE_TALLY_SQL),
     "genre_counts_by_decade": (catalogue.genre_counts_by_decade, catalogue.GENRE_COUNTS_BY_DECADE_SQL),
     "top_genre_per_decade": (catalogue.top_genre_per_decade, catalogue.TOP_GENRE_PER_DECADE_SQL),
