@@ -59,3 +59,10 @@ def test_training_error_beats_the_mean(spark):
     err = scored["prediction"].astype(float) - scored["count"].astype(float)
     base = scored["count"].astype(float) - scored["count"].astype(float).mean()
     assert np.sqrt((err**2).mean()) < np.sqrt((base**2).mean())
+
+
+def test_sliced_user_factors_give_the_same_top_k(spark):
+    rec = recommend.ChartRecommender(load_charts(spark, data_dir("sf0.001")))
+    whole = {tuple(r) for r in recommend.top_k_items(rec.model, 10).collect()}
+    sliced = {tuple(r) for r in recommend.top_k_items(rec.model, 10, max_users=7).collect()}
+    assert whole == sliced
