@@ -32,7 +32,7 @@ from soundframe.session import is_small, work_root
 from soundframe.sources.catalogue import NUMERIC_FEATURES
 
 # Queries broadcast to the scoring tasks at once; more are processed in slices of this size.
-MAX_BROADCAST_QUERIES = 50_000
+MAX_BROADCAST_QUERIES = 200_000
 # Queries scored together against one corpus batch (bounds the score matrix in memory).
 QUERY_BLOCK = 256
 # Cosines are compared after rounding to this many decimals.
