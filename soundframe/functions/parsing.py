@@ -28,15 +28,14 @@ def parse_day(text: str | Column) -> Column:
 
 def parse_decimal(text: str | Column) -> Column:
     """Trimmed decimal text as a double; NULL for empty, ``n/a``, exponents or words."""
-    number = F.regexp_extract(_col(text), DECIMAL_PATTERN, 1)
-    return F.when(number != "", number.try_cast("double"))
+    # No match extracts '', which try_cast turns into NULL like any other unreadable text.
+    return F.regexp_extract(_col(text), DECIMAL_PATTERN, 1).try_cast("double")
 
 
 def parse_flag(text: str | Column) -> Column:
     """0/1 flag text (``1``, ``1.0``, ``0``, ``0.0``) as an int: 1 when the number equals 1,
     0 for any other number, NULL when the text is not a number."""
-    value = parse_decimal(text)
-    return F.when(value.isNotNull(), F.when(value == 1.0, 1).otherwise(0)).cast("int")
+    return (parse_decimal(text) == 1.0).cast("int")
 
 
 def nan_to_null(value: str | Column) -> Column:
