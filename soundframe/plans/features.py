@@ -153,3 +153,54 @@ SELECT row_id, artist_index, genre_index,
   CAST((SELECT count(*) FROM genres) AS INTEGER) AS genre_levels
 FROM corpus JOIN artists USING (artist) JOIN genres USING (genre)
 """
+
+_BOUNDS = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in NUMERIC_FEATURES)
+_X = "[" + ", ".join(
+    f"CASE WHEN hi_{c} = lo_{c} THEN 0.0 ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END" for c in NUMERIC_FEATURES
+) + "]"
+
+# Cosine of every ordered pair of distinct corpus songs, rounded to 9 decimals, from the
+# closed form over scaled features and artist / genre level matches.
+_CORPUS_PAIRS = f"""corpus AS ({FIRST_COMPLETE_ROW_PER_SONG_SQL}),
+bounds AS (SELECT {_BOUNDS} FROM corpus),
+levels AS (SELECT count(DISTINCT artist) AS na, count(DISTINCT genre) AS ng FROM corpus),
+vec AS (SELECT row_id, title, artist, genre, {_X} AS x FROM corpus, bounds),
+pairs AS (
+  SELECT q.row_id AS qid, y.row_id AS yid,
+    round((list_dot_product(q.x, y.x)
+           + CASE WHEN na > 1 AND q.artist = y.artist THEN 1 ELSE 0 END
+           + CASE WHEN ng > 1 AND q.genre = y.genre THEN 1 ELSE 0 END)
+          / NULLIF(sqrt((list_dot_product(q.x, q.x) + (na > 1)::INT + (ng > 1)::INT)
+                        * (list_dot_product(y.x, y.x) + (na > 1)::INT + (ng > 1)::INT)), 0), 9) AS cosine
+  FROM vec q JOIN vec y ON q.row_id <> y.row_id, levels),
+best AS (SELECT qid, yid, cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY qid ORDER BY cosine DESC, yid) AS rn FROM pairs WHERE cosine > 0)
+  WHERE rn = 1)"""
+
+ALL_SONGS_NEAREST_NEIGHBOUR_SQL = f"""
+WITH {_CORPUS_PAIRS}
+SELECT qid AS row_id, yid AS neighbour_row_id, cosine FROM best
+"""
+
+NEAREST_SONG_LOOKUP_SQL = f"""
+WITH {_CORPUS_PAIRS},
+resolved AS (SELECT l.lookup_id, min(v.row_id) AS query_row_id
+             FROM song_lookups l JOIN vec v ON lower(v.title) = lower(l.title) AND v.artist = l.artist
+             GROUP BY l.lookup_id)
+SELECT r.lookup_id, r.query_row_id, b.yid AS neighbour_row_id, v.title, v.artist, b.cosine
+FROM resolved r JOIN best b ON b.qid = r.query_row_id JOIN vec v ON v.row_id = b.yid
+"""
+
+COHORT_PAIR_SIMILARITY_SQL = f"""
+WITH scaled AS ({COHORT_SCALED_FEATURES_SQL}),
+nth AS (SELECT cohort, row_id, features, row_number() OVER (PARTITION BY cohort ORDER BY row_id) AS n FROM scaled),
+chosen AS (
+  SELECT 'rap_vs_kpop' AS pair, a.row_id AS row_a, b.row_id AS row_b, a.features AS fa, b.features AS fb
+  FROM nth a, nth b WHERE a.cohort = 'rap' AND a.n = 2 AND b.cohort = 'kpop' AND b.n = 3
+  UNION ALL
+  SELECT 'rap_vs_rap', a.row_id, b.row_id, a.features, b.features
+  FROM nth a, nth b WHERE a.cohort = 'rap' AND a.n = 2 AND b.cohort = 'rap' AND b.n = 11)
+SELECT pair, row_a, row_b,
+  list_dot_product(fa, fb) / NULLIF(sqrt(list_dot_product(fa, fa)) * sqrt(list_dot_product(fb, fb)), 0) AS cosine
+FROM chosen
+"""

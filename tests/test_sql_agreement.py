@@ -54,6 +54,12 @@ CASES = {
     "scaled_feature_vectors": (features.scaled_feature_vectors, features.SCALED_FEATURE_VECTORS_SQL),
     "cohort_scaled_features": (features.cohort_scaled_features, features.COHORT_SCALED_FEATURES_SQL),
     "artist_genre_one_hot": (features.artist_genre_one_hot, features.ARTIST_GENRE_ONE_HOT_SQL),
+    "all_songs_nearest_neighbour": (
+        features.all_songs_nearest_neighbour,
+        features.ALL_SONGS_NEAREST_NEIGHBOUR_SQL,
+    ),
+    "nearest_song_lookup": (features.nearest_song_lookup, features.NEAREST_SONG_LOOKUP_SQL),
+    "cohort_pair_similarity": (features.cohort_pair_similarity, features.COHORT_PAIR_SIMILARITY_SQL),
 }
 
 
