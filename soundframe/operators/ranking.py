@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from soundframe.session import work_root
 
@@ -63,14 +64,28 @@ def global_rank(
     )
 
 
+# Vocabularies up to this size are numbered by one ordered take instead of a distributed rank.
+LOCAL_CODES_MAX = 100_000
+
+
 def dense_codes(
     values: DataFrame,
     order: list[Column],
     code_col: str = "code",
     num_partitions: int | None = None,
+    local_max: int = LOCAL_CODES_MAX,
 ) -> DataFrame:
     """Number the rows of ``values`` 0, 1, 2, ... in ``order`` (the rows must be distinct under
-    the order). Used to code labels into dictionary tables."""
+    the order). Used to code labels into dictionary tables.
+
+    A vocabulary proven to hold at most ``local_max`` rows is ordered by Spark in one
+    take-ordered job and returned as a small table; a larger one is ranked distributed.
+    """
+    head = values.orderBy(*order).limit(local_max + 1).collect()
+    if len(head) <= local_max:
+        spark = values.sparkSession
+        schema = StructType(values.schema.fields + [StructField(code_col, IntegerType(), False)])
+        return spark.createDataFrame([tuple(r) + (i,) for i, r in enumerate(head)], schema)
     ranked = global_rank(values, order, "_code_rank", num_partitions)
     return ranked.withColumn(code_col, (F.col("_code_rank") - 1).cast("int")).drop("_code_rank")
 

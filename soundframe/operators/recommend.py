@@ -14,7 +14,6 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from soundframe.functions.sampling import keyed_fraction
 from soundframe.functions.vectors import dot
 from soundframe.operators.charts import interaction_counts
 from soundframe.operators.ranking import dense_codes
-from soundframe.session import broadcast_if_small, is_small
+from soundframe.session import broadcast_if_small, is_small, work_root
 
 USER, ITEM = "position", "track"
 # Factor tables up to this many users are broadcast whole to the scoring tasks.
@@ -203,9 +202,11 @@ class ChartRecommender:
     def __init__(self, charts: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 0):
         pairs = interaction_counts(charts)
         ratings, self.users, self.items = code_pairs(pairs)
-        # Read by the fit, the held-out scoring and the reports: computed once, kept on
-        # executors (recomputable from the feed if an executor is lost).
-        self.rated = split_pairs(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+        # Read by the fit, the held-out scoring and the reports: computed once and written
+        # to the shared checkpoint folder, so nothing stays cached after the job and a lost
+        # executor costs no recomputation of the feed.
+        work_root(charts.sparkSession)
+        self.rated = split_pairs(ratings).checkpoint(eager=True)
         self.train = self.rated.where(F.col("part") == "train").select(
             f"{USER}_index", f"{ITEM}_index", "count"
         )

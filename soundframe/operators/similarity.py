@@ -128,6 +128,12 @@ def nearest_neighbours(
     else:
         n = -(-queries.count() // max_broadcast)
         slices = [queries.where(F.pmod(F.xxhash64("query_key"), F.lit(n)) == i) for i in range(n)]
+    # Scoring is compute-bound (queries x corpus), so spread the corpus over every core even
+    # when it is small enough to sit in a few partitions.
+    slots = spark.sparkContext.defaultParallelism
+    scored_corpus = corpus.select("row_id", "x", "a", "g")
+    if scored_corpus.rdd.getNumPartitions() < slots:
+        scored_corpus = scored_corpus.repartition(slots)
     candidates = None
     for part in slices:
         local = part.toPandas()
@@ -141,7 +147,7 @@ def nearest_neighbours(
             local["g"].to_numpy(dtype=np.int64),
         )
         scorer = _scorer(spark.sparkContext.broadcast(payload), c)
-        scored = corpus.select("row_id", "x", "a", "g").mapInPandas(
+        scored = scored_corpus.mapInPandas(
             scorer, "query_key long, neighbour_row_id long, cosine double"
         )
         candidates = scored if candidates is None else candidates.unionByName(scored)
