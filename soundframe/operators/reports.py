@@ -16,7 +16,7 @@ from soundframe.functions.parsing import decade_of
 from soundframe.functions.sampling import keyed_sample
 from soundframe.operators.ranking import global_rank, rank_small
 from soundframe.session import broadcast_if_small
-from soundframe.sources.catalogue import FLAG_COLUMNS, SOUND_FEATURES
+from soundframe.sources.catalogue import SOUND_FEATURES
 
 
 def round_money(value: str | Column, places: int = 2) -> Column:
@@ -399,8 +399,9 @@ __all__ = [
     "songs_released_in_year",
     "top_artists_by_rows",
     "top_genre_per_decade",
+    "genre_popularity_by_decade",
     "top_song_per_decade",
+    "top_song_per_market",
     "usa_artist_popularity",
     "with_decade",
-    "FLAG_COLUMNS",
 ]
