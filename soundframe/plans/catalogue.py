@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from soundframe.operators import quality, reports, sketches
 from soundframe.session import fresh_path
 from soundframe.sources import read_catalogue, read_lookups, table_path, type_catalogue, write_table
-from soundframe.sources.catalogue import TYPED_CATALOGUE_SQL
+from soundframe.operators.quality import CHECKED_COLUMNS
+from soundframe.sources.catalogue import FLAG_COLUMNS, TEXT_COLUMNS, TYPED_CATALOGUE_SQL
 
 # Defaults of the parameterised reports.
 TRACK_PEAKS_ARTIST = "Mirelo Tavask"
@@ -133,6 +134,25 @@ _SOUND = ("danceability", "energy", "instrumentalness", "valence", "liveliness",
 
 INGEST_SONG_CATALOGUE_SQL = f"WITH {_TYPED} SELECT * FROM typed"
 
+def _quality_rows() -> str:
+    parts = []
+    for c in CHECKED_COLUMNS:
+        if c in TEXT_COLUMNS:
+            bad = "0"
+        elif c in ("release_date", "popularity") or c in FLAG_COLUMNS:
+            bad = f"count(*) FILTER (WHERE r.{c} IS NOT NULL AND t.{c} IS NULL)"
+        else:
+            bad = f"count(*) FILTER (WHERE r.{c} IS NOT NULL AND NOT (isfinite(r.{c}) OR isinf(r.{c})))"
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE r.{c} IS NULL) AS BIGINT) AS null_count, "
+            f"CAST({bad} AS BIGINT) AS bad_count, CAST(count(*) AS BIGINT) AS total_rows "
+            f"FROM song_catalogue r JOIN typed t USING (row_id)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CATALOGUE_QUALITY_COUNTS_SQL = f"WITH {_TYPED}\n{_quality_rows()}"
+
 CATALOGUE_SHAPE_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows, 22 AS columns FROM song_catalogue"
 
 DISTINCT_SONG_COUNT_SQL = """

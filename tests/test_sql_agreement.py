@@ -8,6 +8,7 @@ from tests.conftest import data_dir
 
 CASES = {
     "ingest_song_catalogue": (catalogue.ingest_song_catalogue, catalogue.INGEST_SONG_CATALOGUE_SQL),
+    "catalogue_quality_counts": (catalogue.catalogue_quality_counts, catalogue.CATALOGUE_QUALITY_COUNTS_SQL),
     "catalogue_shape": (catalogue.catalogue_shape, catalogue.CATALOGUE_SHAPE_SQL),
     "distinct_song_count": (catalogue.distinct_song_count, catalogue.DISTINCT_SONG_COUNT_SQL),
     "market_flag_summary": (catalogue.market_flag_summary, catalogue.MARKET_FLAG_SUMMARY_SQL),
