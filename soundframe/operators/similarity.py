@@ -176,22 +176,20 @@ def nearest_song_lookup(catalogue: DataFrame, lookups: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("query_row_id"))
     )
     resolved = keyed.join(first, ["kt", "ka"])
-    query_vectors = resolved.join(
-        corpus.select(F.col("row_id").alias("query_row_id"), "x", "a", "g"), "query_row_id"
-    ).select(F.col("lookup_id").alias("query_key"), "query_row_id", "x", "a", "g")
-    found = nearest_neighbours(corpus, c, query_vectors)
+    # Requests often name the same song: search once per distinct query song.
+    query_vectors = (
+        resolved.select("query_row_id")
+        .distinct()
+        .join(corpus.select(F.col("row_id").alias("query_row_id"), "x", "a", "g"), "query_row_id")
+        .select(F.col("query_row_id").alias("query_key"), "query_row_id", "x", "a", "g")
+    )
+    found = nearest_neighbours(corpus, c, query_vectors).withColumnRenamed("query_key", "query_row_id")
     named = corpus.select(F.col("row_id").alias("neighbour_row_id"), "title", "artist")
     return (
-        found.join(resolved.select(F.col("lookup_id").alias("query_key"), "query_row_id"), "query_key")
+        resolved.select("lookup_id", "query_row_id")
+        .join(found, "query_row_id")
         .join(named, "neighbour_row_id")
-        .select(
-            F.col("query_key").alias("lookup_id"),
-            "query_row_id",
-            "neighbour_row_id",
-            "title",
-            "artist",
-            "cosine",
-        )
+        .select("lookup_id", "query_row_id", "neighbour_row_id", "title", "artist", "cosine")
     )
 
 
