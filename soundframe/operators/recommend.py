@@ -78,8 +78,15 @@ def fit_als(
     reg: float = 0.01,
     seed: int = 0,
 ) -> ALSModel:
-    """Explicit-rating ALS on ``(position_index, track_index, count)``; factors may be negative."""
+    """Explicit-rating ALS on ``(position_index, track_index, count)``; factors may be negative.
+
+    Items (tracks) are split into as many blocks as the cluster has task slots (at least 10),
+    so each iteration's solves spread over the cluster; users (positions) are few.
+    """
+    item_blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
+        numUserBlocks=10,
+        numItemBlocks=item_blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
