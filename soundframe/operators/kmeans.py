@@ -137,6 +137,7 @@ def fit_kmeans(
     live = list(range(len(specs)))
     inertia = [np.inf] * len(specs)
     iterations = [0] * len(specs)
+    filled = [False] * len(specs)
     points = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     schema = "model int, cluster int, n double, sse double, " + ", ".join(f"s{j} double" for j in range(d))
     for it in range(max_iter + 1):
@@ -155,6 +156,7 @@ def fit_kmeans(
             part = stats[stats["model"] == pos]
             inertia[m] = float(part["sse"].sum())
             iterations[m] = it
+            filled[m] = len(part) == len(centres[m])
             new = centres[m].copy()
             for _, r in part.iterrows():
                 new[int(r["cluster"])] = np.array([r[f"s{j}"] for j in range(d)]) / r["n"]
@@ -165,9 +167,13 @@ def fit_kmeans(
             if moved and it < max_iter:
                 still.append(m)
         live = still
+    # A start that ends with an empty cluster only counts when no start fills every cluster.
     best: dict[int, KMeansModel] = {}
+    best_filled: dict[int, bool] = {}
     for m, (k, _) in enumerate(specs):
-        if k not in best or inertia[m] < best[k].inertia:
+        better = k not in best or (filled[m], -inertia[m]) > (best_filled[k], -best[k].inertia)
+        if better:
+            best_filled[k] = filled[m]
             order = np.lexsort(centres[m].T[::-1])
             best[k] = KMeansModel(k, centres[m][order], inertia[m], iterations[m])
     return best
