@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from soundframe.operators import recommend
 from soundframe.operators.charts import interaction_counts
@@ -66,3 +67,16 @@ def test_sliced_user_factors_give_the_same_top_k(spark):
     whole = {tuple(r) for r in recommend.top_k_items(rec.model, 10).collect()}
     sliced = {tuple(r) for r in recommend.top_k_items(rec.model, 10, max_users=7).collect()}
     assert whole == sliced
+
+
+def test_tiny_ratings_cold_user_and_short_lists(spark):
+    train = spark.createDataFrame(
+        [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 1)], "position_index int, track_index int, count bigint"
+    )
+    model = recommend.fit_als(train)
+    pairs = spark.createDataFrame([(9, 1, 1), (0, 2, 1)], "position_index int, track_index int, count bigint")
+    preds = {r.position_index: r.prediction for r in recommend.predict_pairs(model, pairs).collect()}
+    assert preds[9] is None and preds[0] is not None
+    top = recommend.top_k_items(model, 10).toPandas()
+    assert top.groupby("user").size().to_dict() == {0: 3, 1: 3}
+    assert (top.groupby("user")["rank"].apply(list) == pd.Series({0: [1, 2, 3], 1: [1, 2, 3]})).all()
