@@ -14,6 +14,8 @@ For large state (one entry per track and day) run the session with the RocksDB s
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,13 +63,40 @@ def _write_changes(out_dir: str):
     return write
 
 
-def _start_changelog(updates: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int):
+    """Session shuffle partitions set to ``n`` while a query starts (the query keeps its own
+    copy of the session settings)."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start_changelog(
+    updates: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start an update-mode aggregate whose changes go to ``out_dir``.
+
+    The number of state partitions is fixed by the first run of a checkpoint, so it is chosen
+    here: by default one per task slot of the cluster, not the batch shuffle setting.
+    """
+    spark = updates.sparkSession
+    n = state_partitions or spark.sparkContext.defaultParallelism
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_write_changes(out_dir))
     )
-    return _trigger(writer, available_now).start()
+    with _shuffle_partitions(spark, n):
+        return _trigger(writer, available_now).start()
 
 
 def changelog_state(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
