@@ -22,12 +22,6 @@ _PART = "_rank_part"
 _POS = "_rank_pos"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def global_rank(
     df: DataFrame,
     order: list[Column],
@@ -36,9 +30,13 @@ def global_rank(
 ) -> DataFrame:
     """Append ``rank_col``: 1, 2, 3, ... following ``order``, which must be a total order
     (end it in a unique key) for the ranks to be reproducible."""
+    # Without an explicit count adaptive execution sizes the range partitions; the partition
+    # ids are only read after the checkpoint below, so coalescing cannot shift them.
+    ranged = (
+        df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    )
     ordered = (
-        df.repartitionByRange(_partitions(df, num_partitions), *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id holds the partition id in its upper 31 bits and the
         # row's position within the partition in the lower 33.
