@@ -29,11 +29,22 @@ class PcaFit:
         return self.eigenvalues / total if total > 0 else np.zeros_like(self.eigenvalues)
 
 
+# Loadings this close in magnitude count as tied for the sign rule.
+SIGN_TIE = 1e-9
+
+
+def _sign_index(v: np.ndarray) -> int:
+    """The loading that decides a component's sign: the largest in magnitude; among loadings
+    tied within ``SIGN_TIE`` (such as two indicator columns that always sum to 1), the first."""
+    mag = np.abs(v)
+    return int(np.nonzero(mag >= mag.max() * (1.0 - SIGN_TIE))[0][0])
+
+
 def fit_pca(df: DataFrame, features: list[str]) -> PcaFit:
     """Eigen-decomposition of the population covariance of ``features`` over ``df``.
 
     Components are ordered by decreasing eigenvalue and signed so that each one's largest
-    absolute loading is positive."""
+    absolute loading is positive (the first of equally large ones)."""
     d = len(features)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(F.col(f)).alias(f"s{i}") for i, f in enumerate(features)]
@@ -58,7 +69,7 @@ def fit_pca(df: DataFrame, features: list[str]) -> PcaFit:
     values = np.clip(values[order], 0.0, None)
     vectors = vectors[:, order]
     for j in range(d):
-        if vectors[np.argmax(np.abs(vectors[:, j])), j] < 0:
+        if vectors[_sign_index(vectors[:, j]), j] < 0:
             vectors[:, j] = -vectors[:, j]
     return PcaFit(list(features), n, mean, values, vectors)
 
