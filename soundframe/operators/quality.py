@@ -58,32 +58,28 @@ def chart_quality_counts(charts: DataFrame) -> DataFrame:
     appearances (same five chart columns) and late arrivals (loaded two or more days after
     the chart day).
 
-    One shuffle, keyed on the five appearance columns (NULL equal to NULL): each group keeps
-    its row count and the set of its arrival times, which is bounded by the number of
-    re-deliveries of one appearance. Distinct whole rows are the sizes of those sets,
-    distinct appearances the number of groups.
+    The feed is grouped by the whole row first (partial counts per task), and every figure
+    is taken from that grouped table; distinct appearances come from a distinct count over
+    it. Both steps aggregate inside each task before shuffling, so even one appearance
+    delivered millions of times reaches the exchange as a few rows.
     """
+    whole = charts.groupBy(*CHART_KEY, "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
     late = F.col("date").isNotNull() & (
         F.col("loaded_at") >= F.date_add("date", 2).cast("timestamp_ntz")
     )
-    per_appearance = charts.groupBy(*CHART_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.size(F.collect_set("loaded_at")).alias("arrivals"),
-        F.count(F.when(late, 1)).alias("late"),
-    )
 
     def rows_where(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("bigint")
 
     total = F.sum("copies")
-    return per_appearance.agg(
+    return whole.agg(
         total.cast("bigint").alias("total_rows"),
         rows_where(F.col("position").isNull()).alias("null_position"),
         rows_where(F.col("track").isNull()).alias("null_track"),
         rows_where(F.col("date").isNull()).alias("null_date"),
         rows_where(F.col("country").isNull()).alias("null_country"),
         rows_where(F.col("uri").isNull()).alias("null_uri"),
-        (total - F.sum("arrivals")).cast("bigint").alias("repeated_rows"),
-        (total - F.count(F.lit(1))).cast("bigint").alias("redelivered_rows"),
-        F.sum("late").cast("bigint").alias("late_rows"),
+        (total - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        (total - F.count_distinct(F.struct(*CHART_KEY))).cast("bigint").alias("redelivered_rows"),
+        rows_where(late).alias("late_rows"),
     )
