@@ -28,98 +28,122 @@ def ingest_song_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalogue_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per checked catalogue column: NULL values, present but unreadable values, and the row count."""
     return quality.catalogue_quality_counts(read_catalogue(spark, table_path(tables_dir, "song_catalogue")))
 
 
 def catalogue_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column count of the typed catalogue; the row count comes from SQL over a view."""
     return reports.catalogue_shape(load_catalogue(spark, tables_dir))
 
 
 def distinct_song_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct (title, artist) songs, exact text, NULL equal to NULL."""
     return reports.distinct_song_count(load_catalogue(spark, tables_dir))
 
 
 def approx_distinct_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct song count, for catalogues too large to count exactly."""
     return reports.approx_distinct_songs(load_catalogue(spark, tables_dir))
 
 
 def approx_popularity_quantiles_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per decade: row count and approximate 50th, 90th and 99th popularity percentiles."""
     return sketches.approx_popularity_quantiles_by_decade(load_catalogue(spark, tables_dir))
 
 
 def market_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market: rows and rows flagged US, rap and k-pop."""
     return reports.market_flag_summary(load_catalogue(spark, tables_dir))
 
 
 def top_artists_by_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten artists with the most catalogue rows."""
     return reports.top_artists_by_rows(load_catalogue(spark, tables_dir))
 
 
 def usa_artist_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten US-market artists with the highest mean popularity, with their totals."""
     return reports.usa_artist_popularity(load_catalogue(spark, tables_dir))
 
 
 def artist_track_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak popularity per (title, release day) of one artist, top ten."""
     return reports.artist_track_peaks(load_catalogue(spark, tables_dir), TRACK_PEAKS_ARTIST)
 
 
 def artist_prefix_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (artist, title) whose artist starts with the prefix, matched literally."""
     return reports.artist_prefix_search(load_catalogue(spark, tables_dir), ARTIST_PREFIX)
 
 
 def artist_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per artist: rows, songs, markets, popularity, first release and genres."""
     return reports.artist_profile(load_catalogue(spark, tables_dir))
 
 
 def top_song_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report: the most popular US-market row of every decade."""
     return reports.top_song_per_decade(load_catalogue(spark, tables_dir))
 
 
 def top_song_per_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most popular row of every market."""
     return reports.top_song_per_market(load_catalogue(spark, tables_dir))
 
 
 def genre_popularity_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean popularity per decade and genre."""
     return reports.genre_popularity_by_decade(load_catalogue(spark, tables_dir))
 
 
 def genre_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five genres with the most rows."""
     return reports.genre_tally(load_catalogue(spark, tables_dir))
 
 
 def genre_counts_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per decade and genre (the NULL genre counts 0)."""
     return reports.genre_counts_by_decade(load_catalogue(spark, tables_dir))
 
 
 def top_genre_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading genre of every decade."""
     return reports.top_genre_per_decade(load_catalogue(spark, tables_dir))
 
 
 def songs_released_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct songs released in the configured year."""
     return reports.songs_released_in_year(load_catalogue(spark, tables_dir), RELEASE_YEAR)
 
 
 def decade_sound_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of the seven sound features per decade."""
     return reports.decade_sound_trends(load_catalogue(spark, tables_dir))
 
 
 def decade_sound_trends_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same means over a keyed 20% sample of rows."""
     return reports.decade_sound_trends_sampled(load_catalogue(spark, tables_dir))
 
 
 def decade_sound_trends_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decade means unpivoted to (decade, variable, value) for line charts."""
     return reports.melt_features(reports.decade_sound_trends(load_catalogue(spark, tables_dir)))
 
 
 def decade_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per decade: size, songs, leading genre, top US song, mean sound."""
     return reports.decade_profile(load_catalogue(spark, tables_dir))
 
 
 def popularity_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row with a popularity, ranked globally (highest first, ties by row_id)."""
     return reports.popularity_rank(load_catalogue(spark, tables_dir))
 
 
 def find_song(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each song lookup resolved to its catalogue row."""
     lookups = read_lookups(spark, table_path(tables_dir, "song_lookups"))
     return reports.find_song(load_catalogue(spark, tables_dir), lookups)
 

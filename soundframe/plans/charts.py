@@ -23,47 +23,58 @@ def ingest_chart_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chart_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column count of the cleaned chart entries."""
     return chart_ops.chart_shape(load_charts(spark, tables_dir))
 
 
 def chart_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row quality summary of the chart feed."""
     return quality.chart_quality_counts(load_charts(spark, tables_dir))
 
 
 def interaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appearances per (position, track) pair."""
     return chart_ops.interaction_counts(load_charts(spark, tables_dir))
 
 
 def capped_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first pairs by position and track, up to the training cap."""
     return chart_ops.capped_interactions(load_charts(spark, tables_dir), TRAINING_CAP)
 
 
 def position_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent tracks at every chart position."""
     return chart_ops.position_top_tracks(load_charts(spark, tables_dir))
 
 
 def track_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart reach per track: appearances, positions, days, markets and span."""
     return chart_ops.track_appearances(load_charts(spark, tables_dir))
 
 
 def approx_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks holding at least 1% of the feed, with their counts."""
     return sketches.approx_top_tracks(load_charts(spark, tables_dir))
 
 
 def approx_distinct_tracks_per_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct tracks at each position."""
     return sketches.approx_distinct_tracks_per_position(load_charts(spark, tables_dir))
 
 
 def chart_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer codes of positions and tracks, most frequent first."""
     pairs = chart_ops.interaction_counts(load_charts(spark, tables_dir))
     return recommend.chart_label_index(pairs)
 
 
 def chart_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommender's rating table of coded pairs and counts."""
     return recommend.chart_ratings(load_charts(spark, tables_dir))
 
 
 def ratings_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair assigned to the train or test half by its keyed hash."""
     pairs = chart_ops.interaction_counts(load_charts(spark, tables_dir))
     return recommend.split_pairs(pairs).select("position", "track", "count", "part")
 
@@ -73,18 +84,22 @@ def _recommender(spark: SparkSession, tables_dir: str) -> recommend.ChartRecomme
 
 
 def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position and track factors of the ALS fit on the train half."""
     return _recommender(spark, tables_dir).factors()
 
 
 def als_heldout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted counts of the test pairs (NULL for unseen positions or tracks)."""
     return _recommender(spark, tables_dir).heldout_predictions()
 
 
 def als_heldout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out RMSE with the numbers of scored and cold-start pairs."""
     return _recommender(spark, tables_dir).heldout_rmse()
 
 
 def als_top_tracks_per_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-scored tracks for every position, decoded to text."""
     return _recommender(spark, tables_dir).top_tracks(10)
 
 

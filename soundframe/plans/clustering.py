@@ -106,34 +106,42 @@ def _numeric(spark: SparkSession, tables_dir: str) -> CohortMap:
 
 
 def rap_kpop_cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort map with genre flags as features: two PCA scores and two clusters."""
     return _flagged(spark, tables_dir).cluster_map()
 
 
 def rap_kpop_cluster_map_unflagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort map on numeric features only: two PCA scores and three clusters."""
     return _numeric(spark, tables_dir).cluster_map()
 
 
 def rap_kpop_pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variance share of the first ten components, flags included."""
     return _flagged(spark, tables_dir).variance()
 
 
 def rap_kpop_pca_variance_unflagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variance share of the first ten components, numeric features only."""
     return _numeric(spark, tables_dir).variance()
 
 
 def rap_kpop_pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loadings of the first two components, flags included."""
     return _flagged(spark, tables_dir).loadings()
 
 
 def rap_kpop_kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means inertia for k = 1..9 on the flag-including PCA scores."""
     return _flagged(spark, tables_dir).elbow()
 
 
 def rap_kpop_kmeans_elbow_unflagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means inertia for k = 1..9 on the numeric-only PCA scores."""
     return _numeric(spark, tables_dir).elbow()
 
 
 def rap_kpop_cluster_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and mean scaled vector of the two flag-including clusters."""
     return _flagged(spark, tables_dir).centroids()
 
 

@@ -22,22 +22,27 @@ def genre_cohort_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rap_kpop_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rap and k-pop cohorts stacked with indicator columns."""
     return features.rap_kpop_cohorts(load_catalogue(spark, tables_dir))
 
 
 def first_complete_row_per_song(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated similarity corpus: first complete row per song."""
     return features.similarity_corpus(load_catalogue(spark, tables_dir))
 
 
 def scaled_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min-max scaled feature vectors of every complete row."""
     return features.scaled_feature_vectors(load_catalogue(spark, tables_dir))
 
 
 def cohort_scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature vectors scaled within each cohort."""
     return features.cohort_scaled_features(load_catalogue(spark, tables_dir))
 
 
 def artist_genre_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist and genre codes of the corpus with level counts."""
     return features.artist_genre_one_hot(load_catalogue(spark, tables_dir))
 
 
@@ -76,6 +81,7 @@ def cohort_pair_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_song_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most similar other song for every song lookup."""
     lookups = read_lookups(spark, table_path(tables_dir, "song_lookups"))
     return similarity.nearest_song_lookup(load_catalogue(spark, tables_dir), lookups)
 
