@@ -13,6 +13,7 @@ TRAINING_CAP = 50_000
 
 
 def load_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chart feed of ``<tables_dir>/chart_entries.parquet`` with declared types."""
     return read_chart_entries(spark, table_path(tables_dir, "chart_entries"))
 
 
