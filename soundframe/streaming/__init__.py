@@ -10,8 +10,12 @@ from soundframe.streaming.chart_feed import (
     run_to_end,
     track_daily_counts,
 )
+from soundframe.streaming.jobs import RUNNING_TABLES, ingest_feed, running_table
 
 __all__ = [
+    "RUNNING_TABLES",
+    "ingest_feed",
+    "running_table",
     "changelog_state",
     "daily_chart_volume",
     "first_arrivals",
