@@ -58,10 +58,16 @@ def _lloyd_on_sample(points: np.ndarray, centres: np.ndarray, max_iter: int) ->
         d = ((points[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
         lab = d.argmin(axis=1)
         new = c.copy()
+        nearest = d[np.arange(len(points)), lab]
         for j in range(len(c)):
             members = points[lab == j]
             if len(members):
                 new[j] = members.mean(axis=0)
+            else:
+                # An emptied cluster restarts at the point worst served by the others.
+                far = int(nearest.argmax())
+                new[j] = points[far]
+                nearest[far] = 0.0
         if np.allclose(new, c, rtol=0.0, atol=1e-12):
             return new
         c = new
