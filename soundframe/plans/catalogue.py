@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from soundframe.operators import quality, reports, sketches
 from soundframe.session import fresh_path
@@ -113,8 +114,14 @@ def top_genre_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def songs_released_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct songs released in the configured year."""
-    return reports.songs_released_in_year(load_catalogue(spark, tables_dir), RELEASE_YEAR)
+    """Distinct songs released in the configured year.
+
+    Only text starting with ``"<year>-"`` can parse to a day of that year, so that prefix is
+    applied to the raw column first, where the Parquet scan can use it to skip data.
+    """
+    raw = read_catalogue(spark, table_path(tables_dir, "song_catalogue"))
+    narrowed = raw.where(F.col("release_date").startswith(f"{RELEASE_YEAR:04d}-"))
+    return reports.songs_released_in_year(type_catalogue(narrowed), RELEASE_YEAR)
 
 
 def decade_sound_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
