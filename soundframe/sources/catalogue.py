@@ -54,15 +54,21 @@ def normalise_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower().replace("-", "_") for c in df.columns])
 
 
-def read_catalogue(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_catalogue(
+    spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False
+) -> DataFrame:
     """Read a catalogue export. CSV is read with a header and every column as text
-    (no schema inference pass); Parquet keeps its stored types."""
+    (no schema inference pass); Parquet keeps its stored types.
+
+    Quoted fields may hold commas and doubled quotes. Set ``multiline`` only for exports whose
+    quoted fields hold line breaks: Spark then reads each CSV file in a single task.
+    """
     if fmt == "csv":
         raw = (
             spark.read.option("header", True)
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multiline)
             .csv(path)
         )
     else:
@@ -110,9 +116,11 @@ def type_catalogue(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def typed_catalogue(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def typed_catalogue(
+    spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False
+) -> DataFrame:
     """Read and type a catalogue export in one step."""
-    return type_catalogue(read_catalogue(spark, path, fmt))
+    return type_catalogue(read_catalogue(spark, path, fmt, multiline))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
