@@ -54,17 +54,21 @@ def _kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarr
 def _lloyd_on_sample(points: np.ndarray, centres: np.ndarray, max_iter: int) -> np.ndarray:
     """Lloyd's iterations on the in-memory sample; a start for the distributed passes."""
     c = centres.copy()
+    k, d = c.shape
+    pp = np.einsum("ij,ij->i", points, points)
+    rows = np.arange(len(points))
     for _ in range(max_iter):
-        d = ((points[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-        lab = d.argmin(axis=1)
+        dist = np.maximum(pp[:, None] - 2.0 * (points @ c.T) + np.einsum("ij,ij->i", c, c)[None, :], 0.0)
+        lab = dist.argmin(axis=1)
+        counts = np.bincount(lab, minlength=k)
+        sums = np.stack([np.bincount(lab, weights=points[:, j], minlength=k) for j in range(d)], axis=1)
         new = c.copy()
-        nearest = d[np.arange(len(points)), lab]
-        for j in range(len(c)):
-            members = points[lab == j]
-            if len(members):
-                new[j] = members.mean(axis=0)
-            else:
-                # An emptied cluster restarts at the point worst served by the others.
+        filled = counts > 0
+        new[filled] = sums[filled] / counts[filled, None]
+        if not filled.all():
+            # An emptied cluster restarts at the point worst served by the others.
+            nearest = dist[rows, lab]
+            for j in np.nonzero(~filled)[0]:
                 far = int(nearest.argmax())
                 new[j] = points[far]
                 nearest[far] = 0.0
