@@ -65,5 +65,12 @@ def sequence_hashes(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     n = max(0, len(words) - offsets[-1])
     out = np.zeros(n, np.uint64)
     for offset in offsets:
-        out = mixed(out + words[offset : offset + n])
-    return out
+        out = out * np.uint64(0x9E3779B97F4A7C15) + words[offset : offset + n]
+    return mixed(out)
+
+
+def list_array(arrays: list[np.ndarray], dtype: type) -> pa.ListArray:
+    """An Arrow list column with one array in each row."""
+    bounds = np.r_[0, np.cumsum([len(a) for a in arrays])].astype(np.int32)
+    flat = np.concatenate([np.zeros(0, dtype), *(a.view(dtype) for a in arrays)])
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
