@@ -27,11 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soundframe.llm.components import components
-from soundframe.llm.text import WordHashes, list_array, mixed, sequence_hashes, small_batches, utf8
+from soundframe.llm.text import WordHashes, list_array, mixed, sequence_hashes, small_batches, utf8, whole_groups
 from soundframe.session import work_root
 from soundframe.sources.paths import table_path
 
 SIGNATURE_WORDS = 16
+TILE_ROWS = 500
 SET_KEY = ["n_shingles", "print_1", "print_2"]
 
 
@@ -132,6 +133,52 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(two, "b").join(one, "a").where(similar("set_a", "set_b")).select("a", "b")
 
 
+def likely_pairs(family: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of unconnected members of a family that size and signature allow to be linked.
+
+    A family is dealt into slices, and each pair of slices is compared in one place. Inside it the
+    members are sorted by size, so each is held only against the range of sizes that it can match.
+    """
+    mine = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
+    tiles = (
+        family.withColumn("slice", mine)
+        .withColumn("other", F.explode(F.expr("sequence(0, slices - 1)")))
+        .select(
+            F.xxhash64("head", F.least("slice", "other"), F.greatest("slice", "other")).alias("tile"),
+            F.signum(F.col("slice") - F.col("other")).cast("int").alias("side"),
+            "node",
+            "n_shingles",
+            "component",
+            "signature",
+        )
+        .repartition("tile")
+        .sortWithinPartitions("tile", "n_shingles")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "tile"):
+            tile, side, node, size, component = (
+                rows.column(c).to_numpy() for c in ("tile", "side", "node", "n_shingles", "component")
+            )
+            bits = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, SIGNATURE_WORDS)
+            ends = np.searchsorted(tile, tile, "right")
+            found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for i in range(len(tile)):
+                last = i + np.searchsorted(size[i : ends[i]], size[i] * 100 // percent, "right")
+                j = np.arange(i + 1, last)
+                j = j[(component[j] != component[i]) & ((side[j] != side[i]) | (side[i] == 0))]
+                if len(j):
+                    only_i = np.bitwise_count(bits[i] & ~bits[j]).sum(1, dtype=np.int64)
+                    only_j = np.bitwise_count(~bits[i] & bits[j]).sum(1, dtype=np.int64)
+                    common = np.minimum(size[i] - only_i, size[j] - only_j)
+                    j = j[common * 100 >= (size[i] + size[j] - common) * percent]
+                    found_a.append(np.minimum(node[j], node[i]))
+                    found_b.append(np.maximum(node[j], node[i]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (found_a, found_b)], ["a", "b"])
+
+    return tiles.mapInArrow(compare, "a long, b long")
+
+
 def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -146,9 +193,7 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
         rows.where("n_shingles > 0 and doc_id is not null")
         .groupBy(SET_KEY)
         .agg(F.min("doc_id").alias("node"), F.first("tiles").alias("tiles"), F.first("signature").alias("signature"))
-        .checkpoint()
     )
-    slim = nodes.select("node", "n_shingles", "signature")
     in_tile = Window.partitionBy("tile").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     met = (
         nodes.select("node", F.explode("tiles").alias("tile"))
@@ -157,6 +202,8 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
         .distinct()
         .checkpoint()
     )
+    nodes = nodes.drop("tiles").checkpoint()  # without the bulk of what the tiles need
+    slim = nodes.select("node", "n_shingles", "signature")
     with_head = met.join(slim, "node").select("head", F.struct("node", "n_shingles", "signature").alias("b"))
     first_pairs = (
         with_head.join(slim.select(F.col("node").alias("head"), F.struct("node", "n_shingles", "signature").alias("a")), "head")
@@ -176,15 +223,8 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     )
     family = met.unionAll(met.select("head", F.col("head").alias("node")).distinct()).join(known, "node")
     split = family.groupBy("head").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-    family = family.join(split.where("x < y and n > 2").select("head"), "head").withColumn(
-        "m", F.struct("node", "n_shingles", "signature", "component")
-    )
-    a, b = (family.where("node <> head").select("head", F.col("m").alias(x)) for x in "ab")
-    more = (
-        a.join(b, (a["head"] == b["head"]) & F.expr("a.node < b.node and a.component <> b.component") & may_link(percent))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        .distinct()
-    )
+    split = split.where("x < y and n > 2").select("head", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("slices"))
+    more = likely_pairs(family.where("node <> head").join(split, "head"), percent).distinct()
     groups = components(links.unionAll(linked_pairs(more, sets, percent)))
     found = nodes.select(*SET_KEY, "node").join(groups, F.col("node") == F.col("id"), "left")
     found = found.select(*SET_KEY, F.coalesce("component", "node").alias("component"))

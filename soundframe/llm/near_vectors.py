@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundframe.llm.components import components
-from soundframe.llm.text import mixed
+from soundframe.llm.text import mixed, whole_groups
 from soundframe.session import work_root
 from soundframe.sources.paths import table_path
 
@@ -165,16 +165,8 @@ def near_vector_links(nodes: DataFrame, vectors: int, size: int, similarity: flo
             columns = [np.concatenate([np.zeros(0), *x]).astype(np.int64) for x in zip(*out, strict=True)] or [np.zeros(0, np.int64)] * 3
             return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["node", "n_links", "root"])
 
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            tile = batch.column("tile").to_numpy()
-            cut = int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
-            if cut or (held and len(tile) and held[-1].column("tile")[-1].as_py() != tile[0]):
-                yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            held.append(batch.slice(cut))
-        if sum(map(len, held)):
-            yield links(pa.Table.from_batches(held))
+        for rows in whole_groups(batches, "tile"):
+            yield links(rows)
 
     return tiles.mapInArrow(compare, "node long, n_links long, root long")
 

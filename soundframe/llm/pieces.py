@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +53,7 @@ class PieceEncoder:
                 node = node.setdefault(char, {})
             node[""] = (score, (i,))
         self.longest = max(map(len, self.pieces))
+        self.joints = {p[i : i + 2] for p in self.pieces for i in range(len(p) - 1)}
         self.byte_ids = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(sp.get_piece_size()) if sp.is_byte(i)}
         self.byte_score = min(scores.values()) - BYTE_PENALTY
         self.bytes_of = {i: p.replace(SPACE, " ").encode("utf-8") for p, (_, i) in self.pieces.items()}
@@ -89,11 +91,10 @@ class PieceEncoder:
                 if node is None:
                     break
                 end += 1
-                if "" in node:
-                    score, ids = node[""]
-                    if here + score > best[end]:
-                        best[end], back[end] = here + score, (at, ids)
-            if text[start] not in trie or "" not in trie[text[start]]:
+                worth = node.get("")
+                if worth is not None and here + worth[0] > best[end]:
+                    best[end], back[end] = here + worth[0], (at, worth[1])
+            if text[start] not in self.pieces:
                 raw = text[start].encode("utf-8")
                 if here + self.byte_score * len(raw) > best[at + 1]:
                     best[at + 1] = here + self.byte_score * len(raw)
@@ -133,9 +134,20 @@ class PieceEncoder:
         if len(known) >= CACHE_WORDS:
             known.clear()
         for unit in set(units).difference(known):
-            known[unit] = np.fromiter(self.search(unit), "<i4").tobytes()
+            self.learn(unit)
         return b"".join(map(known.__getitem__, units))
 
+    def learn(self, unit: str) -> bytes:
+        """Ids of a unit, kept for later. A last character that no piece joins to the one before stands alone."""
+        ids = self.known.get(unit)
+        if ids is None:
+            if len(unit) > 1 and len(unit) < self.longest and unit[-2:] not in self.joints:
+                ids = self.learn(unit[:-1]) + self.learn(unit[-1])
+            else:
+                ids = array("i", self.search(unit)).tobytes()
+            self.known[unit] = ids
+        return ids
+
     def decode(self, ids: bytes) -> str:
         data = b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<i4").tolist()))
         return data[1:].decode("utf-8")

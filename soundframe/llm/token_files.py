@@ -14,6 +14,7 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,11 +64,13 @@ class WordTokens(dict):
             ids = self[found[1]] + self[found[2]]
         else:
             word = piece.decode("utf-8")
-            if found and word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+            if found and piece.isascii():
+                new = [t.id for t in self.model.tokenize(word)]
+            elif found and word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
                 new = [t.id for t in self.model.tokenize(piece.decode("latin-1").translate(BYTE_CHARS))]
             else:
                 new = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids = np.array(new, "<u4").tobytes()
+            ids = array("I", new).tobytes()
         self[piece] = ids
         return ids
 
