@@ -20,8 +20,13 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_KEY_CHARS = 10
 
-_LINES = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
-_PRINT = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+
+def text_lines() -> Column:
+    return F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
+
+
+def text_print() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
 
 
 def line_key(line: Column) -> Column:
@@ -44,7 +49,7 @@ def dropped_line_bitmaps(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) ->
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", _PRINT.alias("text_print"), F.posexplode(F.transform(_LINES, line_key)).alias("pos", "key"))
+        .select("doc_id", text_print().alias("text_print"), F.posexplode(F.transform(text_lines(), line_key)).alias("pos", "key"))
         .where(F.length("key") >= min_key_chars)
         .select(
             F.xxhash64("key").alias("h1"),
@@ -82,9 +87,9 @@ def remove_repeated_lines(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -
     )
     bit = "shiftright(coalesce(_dropped[cast(i / 64 as int)], 0L), i % 64) & 1L"
     kept = F.expr(f"filter(_lines, (line, i) -> ({bit}) = 0L)")
-    joined = docs.join(found, (F.col("doc_id") == F.col("_id")) & (_PRINT == F.col("_print")), "left")
+    joined = docs.join(found, (F.col("doc_id") == F.col("_id")) & (text_print() == F.col("_print")), "left")
     return (
-        joined.withColumn("_lines", _LINES)
+        joined.withColumn("_lines", text_lines())
         .withColumn("_kept", F.when(F.col("_dropped").isNull(), F.col("_lines")).otherwise(kept))
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dropped", (F.size("_lines") - F.size("_kept")).cast("long"))
