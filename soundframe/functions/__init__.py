@@ -2,6 +2,7 @@
 
 from soundframe.functions.parsing import (
     decade_of,
+    fold_case,
     nan_to_null,
     parse_day,
     parse_decimal,
@@ -14,6 +15,7 @@ __all__ = [
     "cosine",
     "decade_of",
     "dot",
+    "fold_case",
     "keyed_fraction",
     "keyed_sample",
     "nan_to_null",

@@ -46,3 +46,9 @@ def nan_to_null(value: str | Column) -> Column:
 def decade_of(day: str | Column) -> Column:
     """Year of the day rounded to the nearest ten, halves up: 1964 -> 1960, 1965 -> 1970."""
     return F.round(F.year(_col(day)), -1).cast("int")
+
+
+def fold_case(text: str) -> Column:
+    """Lower case by single characters: a final capital sigma and a dotted capital I have one form
+    wherever they stand, so titles compare equal in any case."""
+    return F.lower(F.translate(text, "İΣ", "iσ"))

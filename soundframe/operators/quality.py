@@ -71,7 +71,7 @@ def chart_quality_counts(charts: DataFrame) -> DataFrame:
     def rows_where(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("bigint")
 
-    total = F.sum("copies")
+    total = F.coalesce(F.sum("copies"), F.lit(0))
     return whole.agg(
         total.cast("bigint").alias("total_rows"),
         rows_where(F.col("position").isNull()).alias("null_position"),

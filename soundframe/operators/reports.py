@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundframe.functions.parsing import decade_of
+from soundframe.functions.parsing import decade_of, fold_case
 from soundframe.functions.sampling import keyed_sample
 from soundframe.operators.ranking import global_rank, rank_small
 from soundframe.session import broadcast_if_small
@@ -97,12 +97,15 @@ def usa_artist_popularity(catalogue: DataFrame, n: int = 10) -> DataFrame:
     us = catalogue.where(F.col("usa") == 1)
     per_artist = us.groupBy("artist").agg(
         F.round(exact_total("popularity"), 2).cast("double").alias("total_popularity"),
-        F.avg("popularity").alias("avg_popularity"),
+        # A quotient of decimals, as equal means must tie whatever they are summed up from.
+        (
+            exact_total("popularity").cast("decimal(24,6)") / F.count("popularity").cast("decimal(10,0)")
+        ).alias("avg_popularity"),
     )
     order = [F.col("avg_popularity").desc_nulls_last(), F.col("artist").asc_nulls_first()]
     top = per_artist.orderBy(*order).limit(n)
     return rank_small(top, order).select(
-        F.col("rank").cast("int"), "artist", "total_popularity", "avg_popularity"
+        F.col("rank").cast("int"), "artist", "total_popularity", F.col("avg_popularity").cast("double")
     )
 
 
@@ -366,12 +369,12 @@ def find_song(catalogue: DataFrame, lookups: DataFrame) -> DataFrame:
     proven small, and the catalogue side is pre-aggregated to one row per key first.
     """
     keyed = lookups.where(F.col("title").isNotNull() & F.col("artist").isNotNull()).select(
-        "lookup_id", F.lower("title").alias("key_title"), F.col("artist").alias("key_artist")
+        "lookup_id", fold_case("title").alias("key_title"), F.col("artist").alias("key_artist")
     )
     wanted = keyed.select("key_title", "key_artist").distinct()
     first_rows = (
         catalogue.select(
-            F.lower("title").alias("key_title"), F.col("artist").alias("key_artist"), "row_id"
+            fold_case("title").alias("key_title"), F.col("artist").alias("key_artist"), "row_id"
         )
         .join(broadcast_if_small(wanted), ["key_title", "key_artist"], "left_semi")
         .groupBy("key_title", "key_artist")

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundframe.functions.parsing import fold_case
 from soundframe.functions.vectors import cosine
 from soundframe.operators.features import (
     minmax_bounds,
@@ -168,10 +169,10 @@ def nearest_song_lookup(catalogue: DataFrame, lookups: DataFrame) -> DataFrame:
     and answered with the most similar other corpus song."""
     corpus, c = corpus_vectors(catalogue)
     keyed = lookups.where(F.col("title").isNotNull() & F.col("artist").isNotNull()).select(
-        "lookup_id", F.lower("title").alias("kt"), F.col("artist").alias("ka")
+        "lookup_id", fold_case("title").alias("kt"), F.col("artist").alias("ka")
     )
     first = (
-        corpus.select(F.lower("title").alias("kt"), F.col("artist").alias("ka"), "row_id")
+        corpus.select(fold_case("title").alias("kt"), F.col("artist").alias("ka"), "row_id")
         .groupBy("kt", "ka")
         .agg(F.min("row_id").alias("query_row_id"))
     )

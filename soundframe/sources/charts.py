@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -24,14 +24,24 @@ CHART_SCHEMA = StructType(
     ]
 )
 
+REQUIRED = ("position", "track")
+
 
 def read_chart_entries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the chart feed by column name with declared types (CSV is never inferred)."""
-    if fmt == "csv":
-        raw = spark.read.option("header", True).schema(CHART_SCHEMA).csv(path)
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CHART_SCHEMA])
+    """Read the chart feed by column name with declared types.
+
+    CSV is read as text in whatever order its header names the columns; a value that does not
+    parse becomes NULL. Columns other than ``position`` and ``track`` may be missing.
+    """
+    raw = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.format(fmt).load(path)
+
+    def column(field: StructField) -> Column:
+        if field.name not in raw.columns and field.name not in REQUIRED:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        value = F.col(field.name)
+        return (value.try_cast(field.dataType) if fmt == "csv" else value.cast(field.dataType)).alias(field.name)
+
+    return raw.select(*map(column, CHART_SCHEMA))
 
 
 def clean_chart_entries(charts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

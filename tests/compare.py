@@ -60,7 +60,9 @@ def _date_eq(a: tuple, b: tuple) -> bool:
     out = []
     for x, y in zip(a, b):
         if hasattr(x, "isoformat") and hasattr(y, "isoformat"):
-            out.append(str(x)[:10] == str(y)[:10])
+            # A date may meet a timestamp at midnight; two timestamps must agree in full.
+            both_timed = hasattr(x, "hour") and hasattr(y, "hour")
+            out.append(str(x) == str(y) if both_timed else str(x)[:10] == str(y)[:10])
         elif isinstance(x, (int, float)) and isinstance(y, (int, float)):
             out.append(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9))
         elif isinstance(x, tuple) and isinstance(y, tuple):

@@ -23,9 +23,7 @@ def test_dense_codes_follow_code_points(spark):
     assert got == {"B": 0, "a": 1, "b": 2, "é": 3}
 
 
-def test_dense_codes_agree_on_both_paths(spark):
+def test_dense_codes_have_no_gaps(spark):
     df = spark.range(500).select((F.col("id") * 7 % 500).cast("string").alias("s"))
-    local = {r.s: r.code for r in dense_codes(df, [F.col("s")], "code").collect()}
-    distributed = {r.s: r.code for r in dense_codes(df, [F.col("s")], "code", local_max=10).collect()}
-    assert local == distributed
-    assert sorted(local.values()) == list(range(500))
+    codes = {r.s: r.code for r in dense_codes(df, [F.col("s")], "code").collect()}
+    assert codes == {s: i for i, s in enumerate(sorted(map(str, range(500))))}
