@@ -8,6 +8,7 @@ texts that neither dictionary has seen; the result is the probability of the goo
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -95,22 +96,23 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, sample_weight: np.nda
     return w
 
 
-def fit_quality_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
-    """Learn from at most ``SAMPLE_TEXTS`` texts of each class, chosen by a hash of their key.
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from at most ``SAMPLE_TEXTS`` texts of each class, chosen by a hash of their ``doc_id``.
 
-    Rows whose label is neither 0 nor 1 and rows without text are left out. With fewer than ten
-    texts of a class there is nothing to compare: every text then scores the share of good labels,
-    or 1 where there are no labels at all.
+    Held-out documents, labels other than 0 and 1, and rows without text are left out. With fewer than
+    ten texts of a class there is nothing to compare: every text then scores the share of good labels,
+    or 1 where there are no labels at all. Ids are chosen first, so only the chosen texts travel.
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & F.length(text).between(1, SAMPLE_CHARS))
-    counts = {r[label]: r["count"] for r in usable.groupBy(label).count().collect()}
+    sized = docs.where(~held_out() & F.length("text").between(1, SAMPLE_CHARS)).select("doc_id")
+    usable = sized.join(single_labels(labels), "doc_id").where(F.col("quality").isin(0, 1))
+    counts = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
     good_n, bad_n = counts.get(1, 0), counts.get(0, 0)
     prior = good_n / (good_n + bad_n) if counts else 1.0
     if min(good_n, bad_n) < 10:
         return QualityModel(None, np.zeros(0), np.ones(0), np.zeros(1), prior)
-    order = F.xxhash64(F.col(key), F.lit(11))
+    order = F.xxhash64("doc_id", F.lit(11))
     good, bad = (
-        [r[0] for r in usable.where(F.col(label) == c).orderBy(order, text).limit(SAMPLE_TEXTS).select(text).collect()]
+        chosen_texts(docs, usable.where(F.col("quality") == c).select("doc_id").orderBy(order).limit(SAMPLE_TEXTS))
         for c in (1, 0)
     )
     dictionaries = tuple(dictionary(texts[: max(1, len(texts) // 3)]) for texts in (good, bad))
@@ -124,6 +126,13 @@ def fit_quality_model(labelled: DataFrame, key: str = "doc_id", text: str = "tex
     return QualityModel(dictionaries, centre, scale, weights, prior)
 
 
+def chosen_texts(docs: DataFrame, ids: DataFrame) -> list[str]:
+    """One text for each of at most ``SAMPLE_TEXTS`` ids, in the order of a hash."""
+    found = docs.where(F.length("text").between(1, SAMPLE_CHARS)).join(F.broadcast(ids.distinct()), "doc_id")
+    rows = found.select("doc_id", "text").dropDuplicates(["doc_id"]).collect()
+    return [r["text"] for r in sorted(rows, key=lambda r: zlib.crc32(str(r["doc_id"]).encode()))]
+
+
 def dictionary(texts: list[str]) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train on."""
     samples = [t.encode("utf-8") for t in texts]
@@ -144,10 +153,6 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text").where(~held_out()).join(single_labels(labels), "doc_id")
-
-
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labelled ones.
 
@@ -155,7 +160,7 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    model = fit_quality_model(labelled_texts(docs, labels))
+    model = fit_quality_model(docs, labels)
     return docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= KEEP_SCORE).cast("int")
     )
