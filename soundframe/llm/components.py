@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from soundframe.session import work_root
 
 
+def summary(links: DataFrame) -> Row:
+    """Tells whether a step has changed any link."""
+    return links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hashes")).first()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)``: for each id in ``links`` (``a``, ``b``), the smallest id it is connected with.
 
@@ -19,8 +24,8 @@ def components(links: DataFrame) -> DataFrame:
     work_root(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = links.checkpoint()
-    before = None
-    while True:
+    state = summary(links)
+    while state["n"]:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -28,10 +33,9 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
         links = small.select("l.*").where("a <> b").distinct().checkpoint()
         # Done once every node has one link, to a node that has none: then nothing moves any more.
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        before, state = state, summary(links)
         if state == before:
             break
-        before = state
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )

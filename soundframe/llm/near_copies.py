@@ -225,7 +225,8 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     split = family.groupBy("head").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
     split = split.where("x < y and n > 2").select("head", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("slices"))
     more = likely_pairs(family.where("node <> head").join(split, "head"), percent).distinct()
-    groups = components(links.unionAll(linked_pairs(more, sets, percent)))
+    joined = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))  # stands for all first links
+    groups = components(joined.unionAll(linked_pairs(more, sets, percent)))
     found = nodes.select(*SET_KEY, "node").join(groups, F.col("node") == F.col("id"), "left")
     found = found.select(*SET_KEY, F.coalesce("component", "node").alias("component"))
     return rows.select("doc_id", *SET_KEY).join(found, SET_KEY, "left").select(
