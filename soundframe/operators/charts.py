@@ -64,3 +64,53 @@ def track_appearances(charts: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def chart_week_over_week(charts: DataFrame) -> DataFrame:
+    """Appearances and best position per track and ISO week, beside those of the week before.
+
+    Rows are summed up per week before a track's weeks meet, so a hot track brings only its weeks.
+    A gap of a week or more counts as no appearances.
+    """
+    dated = clean_chart_entries(charts, keep=("date",)).where(F.col("date").isNotNull())
+    weeks = dated.groupBy("track", F.trunc("date", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("appearances"), F.min("position").alias("best_position")
+    )
+    earlier = F.lag(F.struct("week_start", "appearances", "best_position")).over(
+        Window.partitionBy("track").orderBy("week_start")
+    )
+    adjacent = F.col("earlier.week_start") == F.date_sub("week_start", 7)
+    return (
+        weeks.withColumn("earlier", earlier)
+        .withColumn("previous_appearances", F.when(adjacent, F.col("earlier.appearances")).otherwise(F.lit(0).cast("bigint")))
+        .withColumn("previous_best_position", F.when(adjacent, F.col("earlier.best_position")))
+        .drop("earlier")
+        .withColumn("appearances_change", F.col("appearances") - F.col("previous_appearances"))
+        .withColumn("position_change", F.col("previous_best_position") - F.col("best_position"))
+    )
+
+
+def listing_popularity(listings: DataFrame, charts: DataFrame) -> DataFrame:
+    """Popularity of each catalogue listing (``row_id``, ``country``, ``uri``) in its own market's charts.
+
+    Each day counts once, by the track's lowest position: 200 points for the first place, 1 for the
+    last. Entries without a day or with a position outside 1 to 200 don't count.
+    """
+    figures = (
+        charts.where(F.col("date").isNotNull() & F.col("position").between(1, 200))
+        .groupBy("uri", "country", "date")
+        .agg(F.min("position").alias("position"))
+        .groupBy("uri", "country")
+        .agg(
+            F.count(F.lit(1)).alias("chart_days"),
+            F.min("position").alias("best_position"),
+            F.sum(201 - F.col("position")).alias("chart_popularity"),
+        )
+    )
+    nothing = F.lit(0).cast("bigint")
+    return listings.join(figures, ["uri", "country"], "left").select(
+        "row_id",
+        F.coalesce("chart_days", nothing).alias("chart_days"),
+        "best_position",
+        F.coalesce("chart_popularity", nothing).alias("chart_popularity"),
+    )

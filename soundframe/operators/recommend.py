@@ -10,6 +10,7 @@ only k candidates per user per batch before a per-user group limit.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterator
 
 import numpy as np
@@ -80,13 +81,13 @@ def fit_als(
 ) -> ALSModel:
     """Explicit-rating ALS on ``(position_index, track_index, count)``; factors may be negative.
 
-    Items (tracks) are split into as many blocks as the cluster has task slots (at least 10),
-    so each iteration's solves spread over the cluster; users (positions) are few.
+    Users and items are each split into as many blocks as the cluster has task slots (at least
+    10), so each iteration's solves spread over the cluster.
     """
-    item_blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
-        numUserBlocks=10,
-        numItemBlocks=item_blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
@@ -238,6 +239,16 @@ class ChartRecommender:
     def heldout_rmse(self) -> DataFrame:
         return heldout_rmse(self.heldout_predictions())
 
+    def rank_sweep(self, ranks: tuple[int, ...]) -> DataFrame:
+        """Held-out RMSE per rank, every model fitted and scored on the same pairs."""
+        errors = [
+            heldout_rmse(predict_pairs(fit_als(self.train, **(self._params | {"rank": rank})), self.test)).select(
+                F.lit(rank).alias("rank"), "*"
+            )
+            for rank in ranks
+        ]
+        return reduce(DataFrame.unionByName, errors)
+
     def top_tracks(self, k: int = 10) -> DataFrame:
         """Decoded top ``k`` tracks per position: ``(position, rank, track, score)``."""
         top = top_k_items(self.model, k)

@@ -408,3 +408,23 @@ __all__ = [
     "usa_artist_popularity",
     "with_decade",
 ]
+
+
+def catalogue_market_coverage(catalogue: DataFrame) -> DataFrame:
+    """Per song (title, artist), its markets and how far its popularity differs between them.
+
+    A song's popularity in a market is its highest there, so repeated rows change nothing. Rows
+    without a market count for none.
+    """
+    per_market = catalogue.groupBy("title", "artist", "country").agg(F.max("popularity").alias("popularity"))
+    placed = F.when(F.col("country").isNotNull(), F.col("popularity"))
+    return (
+        per_market.groupBy("title", "artist")
+        .agg(
+            F.array_sort(F.collect_list("country")).alias("markets"),
+            F.count("country").alias("market_count"),
+            F.min(placed).alias("min_popularity"),
+            F.max(placed).alias("max_popularity"),
+        )
+        .withColumn("popularity_spread", F.col("max_popularity") - F.col("min_popularity"))
+    )

@@ -155,6 +155,11 @@ def find_song(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.find_song(load_catalogue(spark, tables_dir), lookups)
 
 
+def catalogue_market_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets of every song, and the spread of its popularity across them."""
+    return reports.catalogue_market_coverage(load_catalogue(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB), over a view ``song_catalogue`` of the raw export.
 
@@ -351,3 +356,13 @@ FROM song_lookups l JOIN song_catalogue c
   ON lower(c.title) = lower(l.title) AND c.artist = l.artist
 GROUP BY l.lookup_id
 """
+
+CATALOGUE_MARKET_COVERAGE_SQL = f"""
+WITH typed AS ({TYPED_CATALOGUE_SQL}),
+per_market AS (SELECT title, artist, country, max(popularity) AS p FROM typed GROUP BY ALL)
+SELECT title, artist, coalesce(list(country ORDER BY country) FILTER (WHERE country IS NOT NULL), []) AS markets,
+  CAST(count(country) AS BIGINT) AS market_count, min(p) FILTER (WHERE country IS NOT NULL) AS min_popularity,
+  max(p) FILTER (WHERE country IS NOT NULL) AS max_popularity,
+  max(p) FILTER (WHERE country IS NOT NULL) - min(p) FILTER (WHERE country IS NOT NULL) AS popularity_spread
+FROM per_market GROUP BY title, artist
+"""

@@ -111,6 +111,23 @@ def chart_position_recommendations(spark: SparkSession, tables_dir: str) -> Data
     return write_table(top, fresh_path(spark, "position_recommendations"))
 
 
+def chart_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track's chart weeks compared with the week before."""
+    return chart_ops.chart_week_over_week(load_charts(spark, tables_dir))
+
+
+def catalogue_chart_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popularity of every catalogue listing, calculated from the daily charts of its market."""
+    listings = spark.read.parquet(table_path(tables_dir, "song_catalogue")).select("row_id", "country")
+    tracks = spark.read.parquet(table_path(tables_dir, "catalogue_tracks"))
+    return chart_ops.listing_popularity(listings.join(tracks, "row_id", "left"), load_charts(spark, tables_dir))
+
+
+def als_rank_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the recommender for several ranks on the same split."""
+    return _recommender(spark, tables_dir).rank_sweep((5, 10, 20))
+
+
 # ---------------------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB), over a view ``chart_entries`` of the feed.
 
@@ -179,3 +196,22 @@ SELECT position, track, count,
             / 4294967296.0 < 0.5 THEN 'train' ELSE 'test' END AS part
 FROM pairs
 """
+
+CHART_WEEK_OVER_WEEK_SQL = """
+WITH weeks AS (SELECT track, CAST(date_trunc('week', date) AS DATE) AS week_start,
+  CAST(count(*) AS BIGINT) AS appearances, min(position) AS best_position FROM chart_entries
+  WHERE position IS NOT NULL AND track IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT w.*, coalesce(p.appearances, 0) AS previous_appearances, p.best_position AS previous_best_position,
+  w.appearances - coalesce(p.appearances, 0) AS appearances_change,
+  p.best_position - w.best_position AS position_change
+FROM weeks w LEFT JOIN weeks p ON p.track = w.track AND p.week_start = w.week_start - 7
+"""
+
+CATALOGUE_CHART_POPULARITY_SQL = """
+WITH days AS (SELECT uri, country, date, min(position) AS position FROM chart_entries
+  WHERE date IS NOT NULL AND position BETWEEN 1 AND 200 GROUP BY ALL)
+SELECT c.row_id, CAST(count(d.date) AS BIGINT) AS chart_days, min(d.position) AS best_position,
+  CAST(coalesce(sum(201 - d.position), 0) AS BIGINT) AS chart_popularity
+FROM song_catalogue c LEFT JOIN catalogue_tracks t USING (row_id)
+LEFT JOIN days d ON d.uri = t.uri AND d.country = c.country GROUP BY c.row_id
+"""

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("song_catalogue", "chart_entries", "song_lookups")
+TABLES = ("song_catalogue", "chart_entries", "song_lookups", "catalogue_tracks")
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -3,6 +3,7 @@ import pandas as pd
 
 from soundframe.operators import recommend
 from soundframe.operators.charts import interaction_counts
+from soundframe.plans import charts
 from soundframe.plans.charts import load_charts
 from tests.conftest import data_dir
 
@@ -80,3 +81,10 @@ def test_tiny_ratings_cold_user_and_short_lists(spark):
     top = recommend.top_k_items(model, 10).toPandas()
     assert top.groupby("user").size().to_dict() == {0: 3, 1: 3}
     assert (top.groupby("user")["rank"].apply(list) == pd.Series({0: [1, 2, 3], 1: [1, 2, 3]})).all()
+
+
+def test_ranks_are_compared_on_the_same_pairs(spark):
+    rows = charts.als_rank_sweep(spark, data_dir("sf0.001")).collect()
+    assert sorted(r["rank"] for r in rows) == [5, 10, 20]
+    assert len({(r["scored_pairs"], r["cold_pairs"]) for r in rows}) == 1
+    assert all(r["rmse"] > 0 for r in rows)
