@@ -3,7 +3,7 @@
 Word counts are taken over all training texts. The most frequent words are outcomes of the model of
 their own; all others share one outcome, inside which a word is as likely as its count says. The
 latent states are trained by Baum-Welch: every pass runs over all training texts, and only expected
-counts leave the tasks. A text's score is the exact likelihood of its whole sequence.
+counts leave the tasks. Texts are turned into outcomes once, which all passes then read. A text's score is the exact likelihood of its whole sequence.
 
 Frequent words fit into every task. The counts of the others reach the texts through a join.
 """
@@ -30,6 +30,7 @@ OUTCOMES = 1 << 14  # words with an emission probability of their own, with the
 KNOWN_WORDS = 1 << 18  # counts that every task holds, a bound on what is broadcast
 SMOOTHING = 0.1
 STRETCH = 64  # words handled at once; training sequences are this long, scored ones whole
+RESCALED = 8  # words between two rescalings of a product; their probabilities stay far above underflow
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -60,30 +61,27 @@ class States:
     emit: np.ndarray  # outcomes x states
 
     def expected(self, seen: np.ndarray, length: np.ndarray) -> States:
-        """Expected counts over sequences, padded to one length: the forward-backward recursion."""
-        n, longest = seen.shape
-        b = self.emit[seen]
-        b[np.arange(longest) >= length[:, None]] = 1.0
-        forward, scale = np.empty((longest, n, STATES)), np.empty((longest, n, 1))
-        now = self.first * b[:, 0]
-        for t in range(longest):
-            if t:
-                now = (now @ self.step) * b[:, t]
-            scale[t] = now.sum(1, keepdims=True)
-            forward[t] = now = now / scale[t]
-        back, steps = np.ones((n, STATES)), np.zeros((STATES, STATES))
-        states = np.empty((n, longest, STATES))
-        states[:, -1] = forward[-1]
+        """Expected counts over sequences, given step by step and longest first: the forward-backward recursion."""
+        longest, n = seen.shape
+        active = [int((length > t).sum()) for t in range(longest)]
+        outcome, step = np.ascontiguousarray(self.emit.T), self.step
+        b = [outcome.take(seen[t, :m], axis=1) for t, m in enumerate(active)]
+        states = np.zeros((longest, STATES, n))
+        for t, m in enumerate(active):
+            now = b[t] * (step.T @ states[t - 1, :, :m] if t else self.first[:, None])
+            scale = now.sum(0)
+            np.divide(now, scale, out=states[t, :, :m])
+            b[t] /= scale
+        back, steps = np.ones((STATES, n)), np.zeros((STATES, STATES))
         for t in range(longest - 1, 0, -1):
-            ahead = b[:, t] * back / scale[t]
-            inside = (length > t)[:, None]
-            steps += (forward[t - 1] * inside).T @ ahead
-            back = np.where(inside, ahead @ self.step.T, 1.0)
-            states[:, t - 1] = forward[t - 1] * back
-        inside = np.arange(longest) < length[:, None]
-        outcomes, weights = seen[inside], states[inside]
-        emit = np.stack([np.bincount(outcomes, weights[:, s], len(self.emit)) for s in range(STATES)], axis=1)
-        return States(states[:, 0].sum(0), steps * self.step, emit)
+            m = active[t]
+            ahead = b[t] * back[:, :m]
+            steps += states[t - 1, :, :m] @ ahead.T
+            states[t, :, :m] *= back[:, :m]
+            back[:, :m] = step @ ahead
+        states[0] *= back
+        emit = [np.bincount(seen.ravel(), states[:, s].ravel(), len(self.emit)) for s in range(STATES)]
+        return States(states[0].sum(1), steps * step, np.stack(emit, axis=1))
 
     def log10_likelihoods(self, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of whole sequences, laid end to end in ``seen``.
@@ -91,20 +89,26 @@ class States:
         The forward recursion is a product of matrices, one for each word. The products of all
         stretches are formed side by side; each sequence then multiplies its own in order.
         """
-        counts = -(-lengths // STRETCH)
-        padded, size = stretches(seen, lengths)
-        product = np.tile(np.eye(STATES), (len(size), 1, 1))
-        log = np.zeros(len(size))
-        for t in range(min(STRETCH, int(size.max(initial=0)))):
-            active = np.flatnonzero(size > t)
-            moved = (product[active].reshape(-1, STATES) @ self.step).reshape(-1, STATES, STATES)
-            moved *= self.emit[padded[active, t]][:, None, :]
-            top = moved.max(axis=(1, 2))
-            product[active], log[active] = moved / top[:, None, None], log[active] + np.log10(top)
+        padded, size, order = stretches(seen, lengths)
+        outcome, n = np.ascontiguousarray(self.emit.T), len(size)
+        # By the state reached, the state before the stretch, and the stretch.
+        product = np.repeat(np.eye(STATES)[:, :, None], n, axis=2)
+        log = np.zeros(n)
+        for t, words in enumerate(padded):
+            m = int((size > t).sum())
+            moved = (self.step.T @ product[:, :, :m].reshape(STATES, -1)).reshape(STATES, STATES, m)
+            moved *= outcome.take(words[:m], axis=1)[:, None, :]
+            if t % RESCALED == RESCALED - 1:
+                top = moved.max(axis=(0, 1))
+                moved /= top
+                log[:m] += np.log10(top)
+            product[:, :, :m] = moved
+        place = np.argsort(order)
+        product, log = product.transpose(2, 1, 0)[place], log[place]
         out, at = np.zeros(len(lengths)), 0
         # A step leads to the first state too: start from the states that would lead to it.
         start = np.linalg.solve(self.step.T, self.first)
-        for i, n in enumerate(counts):
+        for i, n in enumerate(-(-lengths // STRETCH)):
             now = start
             for k in range(at, at + n):
                 now = now @ product[k]
@@ -115,15 +119,15 @@ class States:
         return out
 
 
-def stretches(seen: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences laid end to end, cut into rows of ``STRETCH``; and the rows' lengths."""
+def stretches(seen: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences laid end to end, cut into columns of ``STRETCH``, longest first; the columns' lengths and old places."""
     counts = -(-lengths // STRETCH)
     size = np.full(counts.sum(), STRETCH)
-    last = np.cumsum(counts) - 1
-    size[last] = lengths - (counts - 1) * STRETCH
+    size[np.cumsum(counts) - 1] = lengths - (counts - 1) * STRETCH
     padded = np.zeros((len(size), STRETCH), np.int64)
     padded[np.arange(STRETCH) < size[:, None]] = seen
-    return padded, size
+    order = np.argsort(-size, kind="stable")
+    return np.ascontiguousarray(padded[order].T), size[order], order
 
 
 @dataclass
@@ -165,28 +169,30 @@ def outcome_counts(vocabulary: Vocabulary) -> np.ndarray:
     return np.r_[vocabulary.texts, rest, own] + SMOOTHING
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary) -> States:
-    """Baum-Welch over all of ``texts``."""
+def laid_out(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The outcomes of all sequences end to end, and the lengths."""
+    found = [np.frombuffer(x, "<i4") for x in batch.column("sequence").to_pylist()]
+    return np.concatenate(found), np.array([len(x) for x in found])
+
+
+def train(sequences: DataFrame, vocabulary: Vocabulary) -> States:
+    """Baum-Welch over all of ``sequences``."""
     shares = outcome_counts(vocabulary)
     random = np.random.default_rng(5)
     emit = shares[:, None] * random.uniform(0.5, 1.5, (len(shares), STATES))
     model = States(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.4 / STATES) + 0.6 * np.eye(STATES), emit / emit.sum(0))
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     for _ in range(PASSES):
 
         def expect(batches: Iterator[pa.RecordBatch], model: States = model) -> Iterator[pa.RecordBatch]:
-            known = shared.value
-            index = {w: i for i, w in enumerate(known.words)}
             total = np.zeros((1 + STATES + len(model.emit), STATES))
             for batch in small_batches(batches):
-                _, places, lengths = known.sequences(utf8(batch.column("text")), index)
-                part = model.expected(*stretches(known.outcomes(places), lengths))
+                part = model.expected(*stretches(*laid_out(batch))[:2])
                 total += np.concatenate([part.first[None], part.step, part.emit])
             rows = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, total[rows].T)], ["row", *columns])
 
         columns = [f"s{i}" for i in range(STATES)]
-        found = texts.select("text").mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in columns))
+        found = sequences.select("sequence").mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in columns))
         sums = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
         total = np.zeros((1 + STATES + len(emit), STATES))
         total[sums["row"].to_numpy(np.int64)] = sums[columns].to_numpy()
@@ -211,10 +217,9 @@ def score_texts(
     texts = docs.where(training).select("text")
     counts = word_counts(texts).checkpoint()
     vocabulary = read_vocabulary(counts, texts.count(), known_words, outcomes)
-    model = train(texts, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         index = {w: i for i, w in enumerate(known.words)}
         # By place: the known words, words that aren't held here (added later), and the end.
@@ -225,6 +230,7 @@ def score_texts(
             outcomes = known.outcomes(places)
             other = places == len(known.words)
             seen = ~other & ((places < len(known.words)) | (known.texts > 0))
+            sequences = np.split(outcomes.astype("<i4"), starts[1:])
             rare = [[w for w in ws if w not in index] for ws in words]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -234,14 +240,26 @@ def score_texts(
                     pa.array(np.add.reduceat((outcomes == 1).astype(np.int64), starts)),
                     pa.array(np.add.reduceat(logs[places], starts)),
                     pa.array(np.add.reduceat(np.where(outcomes == 1, logs[places], 0.0), starts)),
-                    pa.array(model.log10_likelihoods(outcomes, lengths)),
                     pa.array(rare, pa.list_(pa.binary())),
+                    batch.column("training"),
+                    pa.array([x.tobytes() for x in sequences]),
                 ],
-                ["doc_id", "n_tokens", "n_held", "n_rest", "logs", "rest_logs", "states_score", "others"],
+                [*sums, "others", "training", "sequence"],
             )
 
-    schema = "doc_id long, n_tokens long, n_held long, n_rest long, logs double, rest_logs double, states_score double, others array<binary>"
-    rows = docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    sums = ["doc_id", "n_tokens", "n_held", "n_rest", "logs", "rest_logs"]
+    schema = "doc_id long, n_tokens long, n_held long, n_rest long, logs double, rest_logs double"
+    marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    rows = marked.mapInArrow(encode, schema + ", others array<binary>, training boolean, sequence binary")
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    model = train(rows.where("training"), vocabulary)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            likelihoods = pa.array(model.log10_likelihoods(*laid_out(batch)))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ["row", *sums]), likelihoods], ["row", *sums, "states_score"])
+
+    scored = rows.select("row", *sums, "sequence").mapInArrow(score, f"row long, {schema}, states_score double")
     others = (
         rows.select("row", F.explode("others").alias("word"))
         .join(counts, "word", "left")
@@ -253,7 +271,7 @@ def score_texts(
     rest_types = vocabulary.types - bool(vocabulary.texts) - len(vocabulary.counts[: vocabulary.own]) + 1
     rest_total = float(np.log10(rest + SMOOTHING * rest_types))
     more = F.coalesce("more", F.lit(0.0))
-    return rows.drop("others").join(others, "row", "left").select(
+    return scored.join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_held") + F.coalesce("n_more", F.lit(0))).alias("n_known"),
