@@ -46,12 +46,14 @@ class PieceEncoder:
         if sorted(s for s in scores.values() if s > -1e6)[:1] < [-1000.0]:  # ranks, not log probabilities
             scores = {i: -math.log(2 + min(-s, len(scores))) for i, s in scores.items()}
         self.pieces = {sp.id_to_piece(i): (scores[i], i) for i in plain}
-        self.trie: dict = {}  # by character; under "" what the piece ending there is worth
+        # By character: what may follow, and the score and ids of the piece that ends there.
+        self.trie: dict[str, list] = {}
         for piece, (score, i) in self.pieces.items():
             node = self.trie
             for char in piece:
-                node = node.setdefault(char, {})
-            node[""] = (score, (i,))
+                found = node.setdefault(char, [{}, -math.inf, ()])
+                node = found[0]
+            found[1:] = score, (i,)
         self.longest = max(map(len, self.pieces))
         self.joints = {p[i : i + 2] for p in self.pieces for i in range(len(p) - 1)}
         self.byte_ids = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(sp.get_piece_size()) if sp.is_byte(i)}
@@ -60,8 +62,8 @@ class PieceEncoder:
         self.bytes_of |= {i: bytes([b]) for b, i in self.byte_ids.items()}
         # Where no piece runs on from other characters into a space, or holds a line break, paths meet.
         apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.pieces)
-        self.units = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else r"(?s).+")
-        self.known: dict[str, bytes] = {}
+        self.units = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+" if apart else r"(?s).+")
+        self.known = KnownUnits(self)
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of the best segmentation of ``text`` (spaces already marked), committed as it goes.
@@ -69,36 +71,36 @@ class PieceEncoder:
         ``best`` and ``back`` hold the boundaries since the last committed one: the score of the best
         path to each, and where its last piece began.
         """
-        window, trie, longest, n = 8 * self.longest, self.trie, self.longest, len(text)
-        base, look, size = 0, window, min(n, 2 * window) + longest + 1
-        best, back = [-math.inf] * size, [(0, ())] * size
+        window, longest, n = 8 * self.longest, self.longest, len(text)
+        pieces, trie = self.pieces, self.trie
+        base, at, stop = 0, 0, min(n, 2 * window)
+        best, back = [-math.inf] * (stop + longest + 1), [(0, ())] * (stop + longest + 1)
         best[0] = 0.0
-        for start in range(n):
-            at = start - base
-            if at >= look:
-                meet = self.meeting(back, best, at)
-                look = window if meet else 2 * look
-                yield from self.path(back, meet)
-                base, at = base + meet, at - meet
-                best = best[meet:] + [-math.inf] * meet
-                back = [(max(0, a - meet), ids) for a, ids in back[meet:]] + [(0, ())] * meet
-            if at + longest >= len(best):  # no decision yet: the window grows
-                best += [-math.inf] * window
-                back += [(0, ())] * window
-            here, node, end = best[at], trie, at
-            for char in text[start : start + longest]:
-                node = node.get(char)
-                if node is None:
-                    break
-                end += 1
-                worth = node.get("")
-                if worth is not None and here + worth[0] > best[end]:
-                    best[end], back[end] = here + worth[0], (at, worth[1])
-            if text[start] not in self.pieces:
-                raw = text[start].encode("utf-8")
-                if here + self.byte_score * len(raw) > best[at + 1]:
-                    best[at + 1] = here + self.byte_score * len(raw)
-                    back[at + 1] = (at, tuple(self.byte_ids[b] for b in raw))
+        while True:
+            for at in range(at, stop):
+                here, node, end, start = best[at], trie, at, base + at
+                for char in text[start : start + longest]:
+                    found = node.get(char)
+                    if found is None:
+                        break
+                    node, score, ids = found
+                    end += 1
+                    if here + score > best[end]:
+                        best[end], back[end] = here + score, (at, ids)
+                if text[start] not in pieces:
+                    raw = text[start].encode("utf-8")
+                    if here + self.byte_score * len(raw) > best[at + 1]:
+                        best[at + 1] = here + self.byte_score * len(raw)
+                        back[at + 1] = (at, tuple(self.byte_ids[b] for b in raw))
+            if base + stop >= n:
+                break
+            meet = self.meeting(back, best, stop)
+            yield from self.path(back, meet)
+            base, at = base + meet, stop - meet
+            stop = min(n - base, at + (window if meet else at))  # no decision yet: the window grows
+            more = stop + longest + 1 - (len(best) - meet)
+            best = best[meet:] + [-math.inf] * more
+            back = [(max(0, a - meet), ids) for a, ids in back[meet:]] + [(0, ())] * more
         yield from self.path(back, n - base)
 
     @staticmethod
@@ -130,29 +132,32 @@ class PieceEncoder:
         return self.joined(SPACE + text.replace(" ", SPACE))
 
     def joined(self, marked: str) -> bytes:
-        units, known = self.units.findall(marked), self.known
-        if len(known) >= CACHE_WORDS:
-            known.clear()
-        for unit in set(units).difference(known):
-            self.learn(unit)
-        return b"".join(map(known.__getitem__, units))
-
-    def learn(self, unit: str) -> bytes:
-        """Ids of a unit, kept for later. A last character that no piece joins to the one before stands alone."""
-        ids = self.known.get(unit)
-        if ids is None:
-            if len(unit) > 1 and len(unit) < self.longest and unit[-2:] not in self.joints:
-                ids = self.learn(unit[:-1]) + self.learn(unit[-1])
-            else:
-                ids = array("i", self.search(unit)).tobytes()
-            self.known[unit] = ids
-        return ids
+        return b"".join(map(self.known.__getitem__, self.units.findall(marked)))
 
     def decode(self, ids: bytes) -> str:
         data = b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<i4").tolist()))
         return data[1:].decode("utf-8")
 
 
+class KnownUnits(dict):
+    """Maps a unit of text to its ids. A last character that no piece joins to the one before stands alone."""
+
+    def __init__(self, encoder: PieceEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, unit: str) -> bytes:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        encoder = self.encoder
+        if 1 < len(unit) < encoder.longest and unit[-2:] not in encoder.joints:
+            ids = self[unit[:-1]] + self[unit[-1]]
+        else:
+            ids = array("i", encoder.search(unit)).tobytes()
+        self[unit] = ids
+        return ids
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, ids, n_tokens, same_text)``; ``same_text`` tells whether the ids decode to the text.
 
