@@ -148,6 +148,7 @@ def fit_kmeans(
     inertia = [np.inf] * len(specs)
     iterations = [0] * len(specs)
     filled = [False] * len(specs)
+    settled = [False] * len(specs)
     points = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     schema = "model int, cluster int, n double, sse double, " + ", ".join(f"s{j} double" for j in range(d))
     for it in range(max_iter + 1):
@@ -174,16 +175,18 @@ def fit_kmeans(
             # than this mean the assignment no longer changes.
             moved = np.abs(new - centres[m]).max() > SHIFT_TOL * (1.0 + np.abs(centres[m]).max())
             centres[m] = new
+            settled[m] = not moved
             if moved and it < max_iter:
                 still.append(m)
         live = still
-    # A start that ends with an empty cluster only counts when no start fills every cluster.
+    # A start that was still moving at the iteration limit, or that ends with an empty cluster,
+    # only counts when no other start does better in that respect.
     best: dict[int, KMeansModel] = {}
-    best_filled: dict[int, bool] = {}
+    best_rank: dict[int, tuple[bool, bool, float]] = {}
     for m, (k, _) in enumerate(specs):
-        better = k not in best or (filled[m], -inertia[m]) > (best_filled[k], -best[k].inertia)
-        if better:
-            best_filled[k] = filled[m]
+        rank = (settled[m], filled[m], -inertia[m])
+        if k not in best or rank > best_rank[k]:
+            best_rank[k] = rank
             order = np.lexsort(centres[m].T[::-1])
             best[k] = KMeansModel(k, centres[m][order], inertia[m], iterations[m])
     return best

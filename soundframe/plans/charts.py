@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from soundframe.operators import charts as chart_ops
 from soundframe.operators import quality, recommend, sketches
@@ -10,6 +13,7 @@ from soundframe.session import fresh_path
 from soundframe.sources import clean_chart_entries, read_chart_entries, table_path, write_table
 
 TRAINING_CAP = 50_000
+log = logging.getLogger(__name__)
 
 
 def load_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,9 +22,16 @@ def load_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_chart_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the feed (position and track present), write the entries table and return it."""
+    """Clean the feed (position and track present), write the entries table and return it.
+
+    The table's row and column count, taken while it is written, is logged.
+    """
     clean = clean_chart_entries(load_charts(spark, tables_dir))
-    return write_table(clean, fresh_path(spark, "chart_entries_clean"))
+    written = Observation()
+    counted = clean.observe(written, F.count(F.lit(1)).alias("rows"))
+    table = write_table(counted, fresh_path(spark, "chart_entries_clean"))
+    log.info("chart entries: %d rows, %d columns", written.get["rows"], len(table.columns))
+    return table
 
 
 def chart_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@ import datetime
 import os
 import tempfile
 
+from soundframe.plans import charts
 from soundframe.sources import read_chart_entries, typed_catalogue
+from tests.conftest import data_dir
 
 HEADER = (
     "Title,Artist,Genre,country,Release_date,Popularity,USA,rap,k-pop,danceability,energy,"
@@ -52,3 +54,9 @@ def test_chart_csv_uses_declared_types(spark):
     }
     got = [(r.position, r.track) for r in charts.collect()]
     assert got == [(3, "song a "), (None, "song b")]
+
+
+def test_chart_ingest_reports_the_size_of_its_table(spark, caplog):
+    with caplog.at_level("INFO", logger=charts.__name__):
+        table = charts.ingest_chart_entries(spark, data_dir("odd"))
+    assert f"{table.count()} rows, {len(table.columns)} columns" in caplog.text
