@@ -45,6 +45,17 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
+def plain_letters(part: bytes) -> bool:
+    """Whether ``part``, without ASCII capitals, holds letters alone and normalisation leaves it unchanged.
+
+    Other characters, such as a closing quote, form one unit with the punctuation after them.
+    """
+    if part.isascii():
+        return part.isalpha()
+    word = part.decode("utf-8")
+    return word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word)
+
+
 class WordTokens(dict):
     """Little-endian 32-bit ids of white-space separated pieces of text.
 
@@ -60,16 +71,14 @@ class WordTokens(dict):
 
     def __missing__(self, piece: bytes) -> bytes:
         found = LETTERS_THEN_MARKS.fullmatch(piece)
-        if found and found[2]:
+        if found and found[2] and plain_letters(found[1]):
             ids = self[found[1]] + self[found[2]]
         else:
-            word = piece.decode("utf-8")
-            if found and piece.isascii():
-                new = [t.id for t in self.model.tokenize(word)]
-            elif found and word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
-                new = [t.id for t in self.model.tokenize(piece.decode("latin-1").translate(BYTE_CHARS))]
+            if found and not found[2] and plain_letters(piece):
+                chars = piece.decode("latin-1")
+                new = [t.id for t in self.model.tokenize(chars if piece.isascii() else chars.translate(BYTE_CHARS))]
             else:
-                new = self.tokenizer.encode(word, add_special_tokens=False).ids
+                new = self.tokenizer.encode(piece.decode("utf-8"), add_special_tokens=False).ids
             ids = array("I", new).tobytes()
         self[piece] = ids
         return ids

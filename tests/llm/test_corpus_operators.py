@@ -137,6 +137,19 @@ def test_token_files(spark, tmp_path):
         start += len(ids)
 
 
+def test_marks_outside_ascii_join_the_punctuation_after_them():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        words = token_files.WordTokens(f.read())
+    for word in ["end", "été", "É", "I\u0307", "İ", "\ufb1d", "e\u0301", ""]:
+        for mark in ["", "”", "’", "»", "—", "…", "🙂", "👩‍🚀", "²", "\xa0", "\u0301"]:
+            for after in ["", ".", ",", '"', "...", ").", "-", "'s"]:
+                text = f"so {word}{mark}{after} on"
+                expected = tokenizer.encode(text, add_special_tokens=False).ids
+                assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == expected, text
+
+
 def test_piece_search_is_optimal_and_reversible():
     encoder = pieces.PieceEncoder(pieces.default_model())
     random.seed(2)
