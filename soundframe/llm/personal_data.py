@@ -1,7 +1,7 @@
 """Personal data in texts: fixed formats first, then identifiers found through their context.
 
 Mail addresses, IP addresses, card and phone numbers are matched by format. They are the seeds of a
-bootstrap: the word before and the word after a known identifier are lexical patterns. A pattern
+bootstrap: the words before and after such a span are lexical patterns. A pattern
 scores by the share of known identifiers among all identifier-like values it surrounds, a value by
 the patterns around it, and both are updated in turn. Values that end with a high score through well
 supported patterns are reported as spans of kind ``id``.
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from soundframe.session import work_root
 from soundframe.sources.paths import table_path
 
-# In this order where spans start at the same place. Repetitions are possessive, and no match starts
-# inside a run that was already tried: long texts then take linear time and no stack.
+# In this order where spans start at the same place. Repetitions are possessive or of one character, and
+# no match starts inside a run that was already tried: long texts then take linear time and no stack.
 FORMATS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
@@ -28,13 +28,15 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 FOUND = "id"
-TOKEN = r"(?<![A-Za-z0-9_@%+/.-])(?=[A-Za-z_@%+/.-]*+[0-9])[A-Za-z0-9_@%+/.-]*+(?<![.])"
-MIN_TOKEN_CHARS, MIN_TOKEN_DIGITS = 7, 4
+TOKEN = r"(?<![A-Za-z0-9_@%+/.-])(?=[A-Za-z_@%+/.-]*+[0-9])[A-Za-z0-9_@%+/.-]*[A-Za-z0-9_@%+/-]"
+MIN_TOKEN_CHARS, MIN_TOKEN_DIGITS = 7, 4  # of values that no format makes known
 ROUNDS = 3
 MIN_SEEDS = 3  # distinct known identifiers behind a pattern
 MIN_SCORE = 0.7
 
 SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+BASE_SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>"
+SIDE_CHARS = 40
 
 
 def digits(value: Column) -> Column:
@@ -57,19 +59,22 @@ def matches(text: Column, pattern: str) -> Column:
 
     def add(both: Column, state: Column, i: Column) -> Column:
         value, before, after = F.get(both["found"], i), F.get(both["between"], i), F.get(both["between"], i + 1)
+        left = F.concat(state["left"], F.right(before, F.lit(SIDE_CHARS)))
+        right = F.concat_ws("", after, F.get(both["found"], i + 1), F.get(both["between"], i + 2))
         start = state["at"] + F.length(before)
         end = start + F.length(value)
         span = F.struct(
             start.alias("start"),
             end.alias("end"),
             value.alias("value"),
-            F.right(before, F.lit(40)).alias("before"),
-            F.left(after, F.lit(40)).alias("after"),
+            F.right(left, F.lit(SIDE_CHARS)).alias("before"),
+            F.left(right, F.lit(SIDE_CHARS)).alias("after"),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        left = F.right(F.concat(left, value), F.lit(SIDE_CHARS))
+        return F.struct(end.alias("at"), left.alias("left"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     def spans(both: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("left"), none.alias("spans"))
         steps = F.sequence(F.lit(0), F.size(both["found"]) - 1)
         return F.aggregate(steps, start, lambda state, i: add(both, state, i), lambda state: state["spans"])
 
@@ -81,9 +86,9 @@ def matches(text: Column, pattern: str) -> Column:
 
 def of_kind(text: Column, kind: str, order: int) -> Column:
     kept = F.filter(matches(text, FORMATS[kind]), lambda s: valid(kind, s["value"]))
-    return F.transform(
-        kept, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))
-    )
+    added = {"rank": F.lit(order), "kind": F.lit(kind)}
+    names = ["start", "rank", "end", "kind", "value", "before", "after"]
+    return F.transform(kept, lambda s: F.struct(*(added.get(n, s[n]).alias(n) for n in names)))
 
 
 def listed(spans: Column) -> Column:
@@ -125,7 +130,6 @@ def personal_data(docs: DataFrame) -> DataFrame:
     work_root(docs.sparkSession)
     text = F.col("text")
     base = F.concat(*(of_kind(text, kind, order) for order, kind in enumerate(FORMATS)))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     searched = F.coalesce(F.regexp_like(text, F.lit("[0-9@]")), F.lit(False))
     tokens = F.filter(
         matches(text, TOKEN),
@@ -134,34 +138,39 @@ def personal_data(docs: DataFrame) -> DataFrame:
     rows = (
         docs.select(
             "doc_id",
-            F.when(searched, base).otherwise(none).alias("base"),
+            F.when(searched, base).otherwise(F.array().cast(BASE_SPAN)).alias("base"),
             F.when(searched, tokens).otherwise(F.array().cast(SPAN)).alias("tokens"),
         )
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("t.end")) & (F.col("t.start") < b["end"]))
+    inside = F.exists(
+        "base",
+        lambda b: (b["start"] <= F.col("t.start"))
+        & (F.col("t.end") <= b["end"])
+        & (F.col("t.end") - F.col("t.start") < b["end"] - b["start"]),
+    )
     before = word_next_to(F.col("t.before"), lambda x: F.substring_index(x, " ", -1))
     after = word_next_to(F.col("t.after"), lambda x: F.substring_index(x, " ", 1))
-    found = rows.select("row", "base", F.explode("tokens").alias("t")).select(
-        "row",
-        "t.start",
-        "t.end",
-        "t.value",
-        overlaps.alias("known"),
-        F.array(F.concat(F.lit("after "), before), F.concat(F.lit("before "), after)).alias("patterns"),
+    patterns = F.array(F.concat(F.lit("after "), before), F.concat(F.lit("before "), after)).alias("patterns")
+    known = rows.select("base", F.explode("base").alias("t")).where(~inside).select("t.value", F.lit(True).alias("known"), patterns)
+    unknown = (
+        rows.select("row", "base", F.explode("tokens").alias("t"))
+        .where(~overlaps)
+        .select("row", "t.start", "t.end", "t.value", F.lit(False).alias("known"), patterns)
     )
-    accepted = contextual_values(found)
+    accepted = contextual_values(known.union(unknown.select(known.columns)))
     more = (
-        found.where(~F.col("known"))
-        .join(accepted.withColumnRenamed("value", "accepted"), F.md5("value") == F.col("accepted"), "left_semi")
+        unknown.join(accepted.withColumnRenamed("value", "accepted"), F.md5("value") == F.col("accepted"), "left_semi")
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", F.lit(len(FORMATS)).alias("rank"), "end", F.lit(FOUND).alias("kind"))).alias("more"))
     )
+    spans = F.transform("base", lambda s: F.struct(*(s[n].alias(n) for n in ("start", "rank", "end", "kind"))))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in FORMATS]
     return rows.join(more, "row", "left").select(
-        "doc_id", *counts, listed(F.col("base")).alias("base"), listed(F.concat("base", F.coalesce("more", none))).alias("spans")
+        "doc_id", *counts, listed(F.col("base")).alias("base"), listed(F.concat(spans, F.coalesce("more", F.array()))).alias("spans")
     )
 
 

@@ -125,6 +125,15 @@ def test_context_reveals_identifiers(spark):
     assert spans[9] == "id:14:26" and spans[10] == ""
 
 
+@pytest.mark.parametrize("seed", ["for.{}@mail.example.com", "jo{}hn@mail.example", "+1 (017) 555-77{}"])
+def test_context_of_every_format_reveals_identifiers(spark, seed):
+    # Made-up identifiers. Names without digits stand for short seeds, spaced numbers for long ones.
+    seeds = [seed.format("".join("abcdefghij"[int(c)] for c in str(i)) if "jo" in seed else i) for i in range(10, 19)]
+    texts = [*(f"Reach account {s} today." for s in seeds), "Reach account ZX-9900-1122. Thanks", "Reach account ZX-9900-1123...", "in 20190102."]
+    spans = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).collect()}
+    assert [spans[i] for i in (9, 10, 11)] == ["id:14:26", "id:14:26", ""]
+
+
 def test_token_files(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD_TEXTS, "It's the <|endoftext|> ÀÉ É don't!! 42nd\x85x ''s"]
