@@ -1,11 +1,12 @@
 """How likely texts are under a hidden Markov model of the corpus.
 
-Word counts are taken over all training texts. The most frequent words are outcomes of the model of
-their own; all others share one outcome, inside which a word is as likely as its count says. The
-latent states are trained by Baum-Welch: every pass runs over all training texts, and only expected
-counts leave the tasks. Texts are turned into outcomes once, which all passes then read. A text's score is the exact likelihood of its whole sequence.
+Word counts are taken over all training texts, and every word is an outcome of the model of its own.
+The latent states are trained by Baum-Welch: every pass runs over all training texts, and only expected
+counts leave the tasks. Texts are turned into outcomes once, which all passes then read. A text's score
+is the exact likelihood of its whole sequence.
 
-Frequent words fit into every task. The counts of the others reach the texts through a join.
+The probabilities of frequent words fit into every task. Those of all others stay in a table, which is
+joined to the texts in every pass; where the line is drawn changes no result.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,12 @@ from soundframe.sources.paths import table_path
 
 STATES = 6
 PASSES = 3
-OUTCOMES = 1 << 14  # words with an emission probability of their own, with the end and the rest
-KNOWN_WORDS = 1 << 18  # counts that every task holds, a bound on what is broadcast
+KNOWN_WORDS = 1 << 18  # words whose counts and probabilities every task holds, a bound on what is broadcast
+END, UNSEEN, FIRST_WORD = 0, 1, 2  # outcomes; held words follow each other from the last on
+RARE = -1  # stands for a word whose probabilities come through the join
 SMOOTHING = 0.1
+PRIOR = 10  # expected words in each state that follow the counts of the whole corpus
+WEIGHTS = [f"s{i}" for i in range(STATES)]
 STRETCH = 64  # words handled at once; training sequences are this long, scored ones whole
 RESCALED = 8  # words between two rescalings of a product; their probabilities stay far above underflow
 
@@ -139,7 +144,6 @@ class Vocabulary:
     tokens: int  # with one end for each text
     types: int  # distinct tokens, the end included
     texts: int
-    own: int  # how many of the words are outcomes of their own
 
     def sequences(self, texts: list[bytes], index: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
         """Words of the texts, the places of all words and ends in the vocabulary, and the lengths."""
@@ -150,23 +154,23 @@ class Vocabulary:
         return words, flat, np.array([len(w) + 1 for w in words])
 
     def outcomes(self, places: np.ndarray) -> np.ndarray:
-        """0 for the end, 1 for words without an outcome of their own, the others from 2 on."""
         end = len(self.words) + 1
-        return np.where(places == end, 0, np.where(places < self.own, places + 2, 1))
+        return np.where(places == end, END, np.where(places < end - 1, places + FIRST_WORD, RARE))
 
+    def shares(self) -> np.ndarray:
+        """Smoothed counts of the outcomes that every task holds."""
+        return np.r_[self.texts, 0, self.counts] + SMOOTHING
 
-def read_vocabulary(counts: DataFrame, texts: int, known_words: int, outcomes: int) -> Vocabulary:
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(known_words).collect()
-    words = [bytes(r["word"]) for r in top]
-    held = np.array([r["n"] for r in top], float)
-    return Vocabulary(words, held, total[0] + texts, total[1] + bool(texts), texts, min(outcomes - 2, len(words)))
+    def total(self) -> float:
+        """Smoothed count of all outcomes, the end among them even if no text was seen."""
+        return self.tokens + SMOOTHING * (max(self.types, 1) + 1)
 
 
-def outcome_counts(vocabulary: Vocabulary) -> np.ndarray:
-    own = vocabulary.counts[: vocabulary.own]
-    rest = vocabulary.tokens - vocabulary.texts - own.sum()
-    return np.r_[vocabulary.texts, rest, own] + SMOOTHING
+def first_weights(counts: DataFrame) -> DataFrame:
+    """``(id, n, word)`` with a weight in each state: the count, changed by up to half in a way that the word decides."""
+    steps = 1 << 20
+    shift = [F.pmod(F.xxhash64("word", F.lit(i)), F.lit(steps)) / steps + 0.5 for i in range(STATES)]
+    return counts.select("id", "n", "word", *(((F.col("n") + SMOOTHING) * x).alias(c) for c, x in zip(WEIGHTS, shift, strict=True)))
 
 
 def laid_out(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -175,49 +179,107 @@ def laid_out(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.array([len(x) for x in found])
 
 
-def train(sequences: DataFrame, vocabulary: Vocabulary) -> States:
-    """Baum-Welch over all of ``sequences``."""
-    shares = outcome_counts(vocabulary)
-    random = np.random.default_rng(5)
-    emit = shares[:, None] * random.uniform(0.5, 1.5, (len(shares), STATES))
-    model = States(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.4 / STATES) + 0.6 * np.eye(STATES), emit / emit.sum(0))
+@dataclass
+class Model:
+    """The states with the outcomes that every task holds, and the weights of all outcomes together."""
+
+    states: States
+    totals: np.ndarray
+
+    def of_batch(self, batch: pa.RecordBatch) -> tuple[States, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The states with the outcomes of a batch alone, its sequences in these outcomes, and their lengths.
+
+        The held outcomes come first and are returned next; the ids of the joined words come last.
+        """
+        emit = self.states.emit
+        _, ids, _, *weights = batch.column("rare").flatten().flatten()
+        joined = np.stack([w.to_numpy(zero_copy_only=False) for w in weights], axis=1).astype(float) / self.totals
+        joined = np.where(np.isnan(joined), emit[UNSEEN], joined)
+        seen, lengths = laid_out(batch)
+        seen = seen.astype(np.int64)
+        seen[seen == RARE] = len(emit) + np.arange(len(joined))
+        used, seen = np.unique(seen, return_inverse=True)
+        held = used[: len(used) - len(joined)]
+        states = States(self.states.first, self.states.step, np.concatenate([emit[held], joined]))
+        return states, seen, lengths, held, ids.to_numpy(zero_copy_only=False)
+
+
+def with_rare_words(rows: DataFrame, rare: DataFrame, weights: DataFrame) -> DataFrame:
+    """``rows`` with the ids, counts and weights of their words that tasks don't hold, in the order of the text."""
+    found = rare.join(weights.select("id", *WEIGHTS), "id", "left").groupBy("row")
+    return rows.join(found.agg(F.array_sort(F.collect_list(F.struct("place", "id", "n", *WEIGHTS))).alias("rare")), "row", "left")
+
+
+def train(sequences: DataFrame, rare: DataFrame, counts: DataFrame, vocabulary: Vocabulary, held: np.ndarray) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all of ``sequences``: the model, and the weights of the words that tasks don't hold."""
+    context = sequences.sparkSession.sparkContext
+    shares, total = vocabulary.shares(), vocabulary.total()
+    weights = first_weights(counts)
+    ends = shares[:FIRST_WORD, None] * np.random.default_rng(5).uniform(0.5, 1.5, (FIRST_WORD, STATES))
+    totals = ends.sum(0) + np.array(weights.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in WEIGHTS)).first())
+    states = States(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.4 / STATES) + 0.6 * np.eye(STATES), np.concatenate([ends, held]) / totals)
+    model = Model(states, totals)
     for _ in range(PASSES):
+        shared = context.broadcast(model)
+
+        def expect(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            def out(rows: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *map(pa.array, found.T)], ["row", *WEIGHTS])
 
-        def expect(batches: Iterator[pa.RecordBatch], model: States = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((1 + STATES + len(model.emit), STATES))
+            model = shared.value
+            total = np.zeros((1 + STATES + len(model.states.emit), STATES))
             for batch in small_batches(batches):
-                part = model.expected(*stretches(*laid_out(batch))[:2])
-                total += np.concatenate([part.first[None], part.step, part.emit])
+                states, seen, lengths, held, ids = model.of_batch(batch)
+                part = states.expected(*stretches(seen, lengths)[:2])
+                total[: 1 + STATES] += np.concatenate([part.first[None], part.step])
+                total[1 + STATES + held] += part.emit[: len(held)]
+                if len(ids):
+                    yield out(-1 - ids, part.emit[len(held) :])
             rows = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, total[rows].T)], ["row", *columns])
-
-        columns = [f"s{i}" for i in range(STATES)]
-        found = sequences.select("sequence").mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in columns))
-        sums = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-        total = np.zeros((1 + STATES + len(emit), STATES))
-        total[sums["row"].to_numpy(np.int64)] = sums[columns].to_numpy()
-        first, step = total[0] + SMOOTHING, total[1 : 1 + STATES] + SMOOTHING
-        emit = total[1 + STATES :] + 10 * (shares / shares.sum())[:, None]
+            yield out(rows, total[rows])
+
+        found = with_rare_words(sequences.select("row", "sequence"), rare, weights).select("sequence", "rare")
+        found = found.mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in WEIGHTS))
+        sums = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in WEIGHTS)).checkpoint()
+        here = sums.where("row >= 0").toPandas()
+        expected = np.zeros((1 + STATES + len(shares), STATES))
+        expected[here["row"].to_numpy(np.int64)] = here[WEIGHTS].to_numpy()
+        first, step = expected[0] + SMOOTHING, expected[1 : 1 + STATES] + SMOOTHING
+        emit = expected[1 + STATES :] + SMOOTHING / STATES + PRIOR * (shares / total)[:, None]
+        # The expected counts of a word in all states add up to its count.
+        share = (sum(map(F.col, WEIGHTS)) + SMOOTHING) / total
+        weights = sums.where("row < 0").select(
+            (-1 - F.col("row")).alias("id"), *((F.col(c) + SMOOTHING / STATES + PRIOR * share).alias(c) for c in WEIGHTS)
+        )
+        totals = emit.sum(0) + np.array(weights.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in WEIGHTS)).first())
         # A little identity keeps the step matrix invertible.
         step = 0.999 * step / step.sum(1, keepdims=True) + 0.001 * np.eye(STATES)
-        model = States(first / first.sum(), step, emit / emit.sum(0))
-    return model
+        model = Model(States(first / first.sum(), step, emit / totals), totals)
+    return model, weights
 
 
 def score_texts(
-    docs: DataFrame, training: Column, known_words: int = KNOWN_WORDS, outcomes: int = OUTCOMES
+    docs: DataFrame, training: Column, known_words: int = KNOWN_WORDS, outcomes: int = KNOWN_WORDS + FIRST_WORD
 ) -> DataFrame:
     """Score every row of ``docs`` with a model of those where ``training`` holds.
 
     Adds ``n_tokens``, ``n_known`` (tokens found in training), ``train_tokens``, ``base_score`` (each
     token by its count alone) and ``score`` to ``doc_id``. A missing text is an empty one: its end
     alone. Without training texts all tokens are unknown, and equally likely.
+
+    ``known_words`` and ``outcomes`` (words, the end and the unseen) bound what every task holds in
+    memory, not what the model learns.
     """
     work_root(docs.sparkSession)
+    context = docs.sparkSession.sparkContext
     texts = docs.where(training).select("text")
-    counts = word_counts(texts).checkpoint()
-    vocabulary = read_vocabulary(counts, texts.count(), known_words, outcomes)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = word_counts(texts).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_texts = texts.count()
+    top = first_weights(counts).orderBy(F.desc("n"), "word").limit(min(known_words, outcomes - FIRST_WORD)).toPandas()
+    words = [bytes(w) for w in top["word"]]
+    vocabulary = Vocabulary(words, top["n"].to_numpy(float), size[0] + n_texts, size[1] + bool(n_texts), n_texts)
+    shared = context.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -227,19 +289,16 @@ def score_texts(
         for batch in small_batches(batches):
             words, places, lengths = known.sequences(utf8(batch.column("text")), index)
             starts = np.cumsum(lengths) - lengths
-            outcomes = known.outcomes(places)
             other = places == len(known.words)
             seen = ~other & ((places < len(known.words)) | (known.texts > 0))
-            sequences = np.split(outcomes.astype("<i4"), starts[1:])
+            sequences = np.split(known.outcomes(places).astype("<i4"), starts[1:])
             rare = [[w for w in ws if w not in index] for ws in words]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(lengths.astype(np.int64)),
                     pa.array(np.add.reduceat(seen.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat((outcomes == 1).astype(np.int64), starts)),
                     pa.array(np.add.reduceat(logs[places], starts)),
-                    pa.array(np.add.reduceat(np.where(outcomes == 1, logs[places], 0.0), starts)),
                     pa.array(rare, pa.list_(pa.binary())),
                     batch.column("training"),
                     pa.array([x.tobytes() for x in sequences]),
@@ -247,37 +306,41 @@ def score_texts(
                 [*sums, "others", "training", "sequence"],
             )
 
-    sums = ["doc_id", "n_tokens", "n_held", "n_rest", "logs", "rest_logs"]
-    schema = "doc_id long, n_tokens long, n_held long, n_rest long, logs double, rest_logs double"
+    sums = ["doc_id", "n_tokens", "n_held", "logs"]
+    schema = "doc_id long, n_tokens long, n_held long, logs double"
     marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     rows = marked.mapInArrow(encode, schema + ", others array<binary>, training boolean, sequence binary")
     rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    model = train(rows.where("training"), vocabulary)
+    # Words that training doesn't hold get ids that no word has, and different ones, so that they spread over tasks.
+    rare = (
+        rows.select("row", "training", F.posexplode("others").alias("place", "word"))
+        .join(counts, "word", "left")
+        .select("row", "training", "place", F.coalesce("id", -1 - F.col("row")).alias("id"), "n")
+        .checkpoint()
+    )
+    model, weights = train(rows.where("training"), rare.where("training"), counts, vocabulary, top[WEIGHTS].to_numpy(float))
+    trained = context.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            likelihoods = pa.array(model.log10_likelihoods(*laid_out(batch)))
-            yield pa.RecordBatch.from_arrays([*map(batch.column, ["row", *sums]), likelihoods], ["row", *sums, "states_score"])
-
-    scored = rows.select("row", *sums, "sequence").mapInArrow(score, f"row long, {schema}, states_score double")
-    others = (
-        rows.select("row", F.explode("others").alias("word"))
-        .join(counts, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"), F.count("n").alias("n_more"))
-    )
+            states, seen, lengths, *_ = trained.value.of_batch(batch)
+            rare = batch.column("rare")
+            n = np.nan_to_num(rare.flatten().flatten()[2].to_numpy(zero_copy_only=False).astype(float))
+            row = np.repeat(np.arange(len(rare)), rare.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            more = np.bincount(row, np.log10(n + SMOOTHING), len(rare))
+            n_more = np.bincount(row, n > 0, len(rare)).astype(np.int64)
+            found = [more, n_more, states.log10_likelihoods(seen, lengths)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, sums), *map(pa.array, found)], [*sums, "more", "n_more", "score"])
+
+    scored = with_rare_words(rows.select("row", *sums, "sequence"), rare, weights).select(*sums, "sequence", "rare")
     base_total = float(np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.types + 1)))
-    rest = vocabulary.tokens - vocabulary.texts - vocabulary.counts[: vocabulary.own].sum()
-    rest_types = vocabulary.types - bool(vocabulary.texts) - len(vocabulary.counts[: vocabulary.own]) + 1
-    rest_total = float(np.log10(rest + SMOOTHING * rest_types))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(others, "row", "left").select(
+    return scored.mapInArrow(score, f"{schema}, more double, n_more long, score double").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_held") + F.coalesce("n_more", F.lit(0))).alias("n_known"),
+        (F.col("n_held") + F.col("n_more")).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + more - F.col("n_tokens") * base_total).alias("base_score"),
-        (F.col("states_score") + F.col("rest_logs") + more - F.col("n_rest") * rest_total).alias("score"),
+        (F.col("logs") + F.col("more") - F.col("n_tokens") * base_total).alias("base_score"),
+        "score",
     )
 
 

@@ -204,6 +204,16 @@ def test_language_model(spark):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(ws), sum(w in counts for w in ws), total)
 
 
+def test_rare_words_have_states_of_their_own(spark):
+    # Made-up texts of two topics; every word is rarer than "the".
+    texts = [" ".join(["the", *random.Random(i).choices([f"{'ab'[i % 2]}{k}" for k in range(8)], k=40)]) for i in range(60)]
+    texts += ["the " * 900, "a1 a2 a3 a4 " * 5, "a1 b2 a3 b4 " * 5, "new words"]
+    docs, learned = documents(spark, texts), language_model.F.col("doc_id") <= 60
+    few, all_held = ({r.doc_id: r.score for r in language_model.score_texts(docs, learned, n).collect()} for n in (1, 1000))
+    assert few == pytest.approx(all_held)
+    assert few[61] > few[62] + 1
+
+
 def test_sequence_likelihood_is_exact():
     random = np.random.default_rng(3)
     model = language_model.States(
