@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from soundframe.llm import contamination, language_model, licenses, lines, near_copies, near_vectors, personal_data
-from soundframe.llm import pieces, quality, token_files
+from soundframe.llm import contamination, language_model, license_templates, licenses, lines, near_copies, near_vectors
+from soundframe.llm import personal_data, pieces, quality, token_files
 from soundframe.llm.components import components
 
 ODD_TEXTS = [None, "", " \n ", "One line only here", "one LINE only here \nx", "🙂 ünï\n\none line only here", "w " * 20_000]
@@ -253,6 +253,22 @@ def test_license_notices(spark):
     assert [tuple(r) for r in found] == [(7, 1, "Apache-2.0", 1.0)]
 
 
+def test_license_texts_versions_and_notices_inside_lines():
+    templates = license_templates.license_templates()
+    known, full = licenses.Templates(templates, licenses.MIN_DICE), dict(reversed(templates))
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    for text, expected in [
+        ("some words\nand in a long line of prose: Released under the MIT License. More words follow it here", [(1, "MIT")]),
+        ("Copyright 2020 Acme. All rights reserved.", [(0, "all-rights-reserved")]),
+        (gpl, [(0, "GPL-2.0")]),
+        (gpl.replace(" ", "\n\n"), [(0, "GPL-2.0")]),
+        ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", [(0, "CC-BY-NC-4.0")]),
+        ("It is published under the license of the house and reserved for all.", []),
+        *((f"x\n{text}", [(1, name)]) for name, text in full.items() if len(text) > 600),
+    ]:
+        assert [(line, name) for line, name, _ in known.search(text.encode())] == expected, text[:200]
+
+
 def test_digest_of_kept_lines(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = lines.deduplicated_line_digests(spark, folder).where("n_dropped = 0").limit(5).collect()
