@@ -43,7 +43,7 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 def _sort_text(x) -> str:
     if isinstance(x, (int, float)) and not isinstance(x, bool):
         return f"{float(x):.5e}"
-    return str(x)[:10] if hasattr(x, "isoformat") else str(x)
+    return str(x).removesuffix(" 00:00:00") if hasattr(x, "isoformat") else str(x)
 
 
 def assert_same(spark_df, sql: str, tables_dir: str) -> None:
