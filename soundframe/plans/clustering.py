@@ -23,7 +23,7 @@ from soundframe.sources.catalogue import NUMERIC_FEATURES
 
 FLAG_FEATURES = ("is_rap", "is_kpop")
 ELBOW_KS = list(range(2, 10))
-N_INIT = 10
+N_INIT = 100
 MAX_ITER = 300
 
 

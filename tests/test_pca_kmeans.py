@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from soundframe.operators.kmeans import fit_kmeans, nearest_centre, total_inertia_k1
-from soundframe.operators.pca import fit_pca
+from soundframe.operators.pca import fit_pca, score_columns
 from soundframe.plans import clustering
 from tests.conftest import data_dir
 
@@ -52,3 +52,35 @@ def test_cluster_map_is_a_fixed_point(spark):
     elbow = cmap.elbow().toPandas().sort_values("k")
     assert elbow["k"].tolist() == list(range(1, 10))
     assert (elbow["inertia"] <= elbow["inertia"].iloc[0] + 1e-9).all()
+
+
+def numpy_inertia(points, k, starts):
+    """The best of many plain k-means runs on all points."""
+    rng, best = np.random.default_rng(7), np.inf
+    for _ in range(starts):
+        centres = points[rng.choice(len(points), k, replace=False)]
+        for _ in range(100):
+            distance = ((points[:, None] - centres) ** 2).sum(axis=2)
+            label = distance.argmin(axis=1)
+            centres = np.array([points[label == j].mean(axis=0) if (label == j).any() else centres[j] for j in range(k)])
+        best = min(best, distance.min(axis=1).sum())
+    return best
+
+
+def test_elbow_is_close_to_the_best_of_many_runs(spark):
+    cmap = clustering.CohortMap(clustering.load_catalogue(spark, data_dir("sf0.001")), with_flags=False, k=3)
+    points = cmap.scaled.select(*score_columns(cmap.pca, 2)).toPandas().to_numpy(float)
+    for k, inertia in cmap.elbow().where("k > 1").collect():
+        assert inertia <= 1.01 * numpy_inertia(points, k, 100), k
+
+
+def test_kmeans_draws_from_every_part_of_the_table(spark):
+    # One far group of ten rows at the end of 60,000: a sample of rows would often miss it.
+    rows = spark.range(60_000, numPartitions=6).selectExpr("id", "id % 100 / 100 + if(id >= 59990, 50, 0) as x", "double(id % 7) / 7 as y")
+    model = fit_kmeans(rows.persist(), ["x", "y"], [2], key="id")[2]
+    assert np.allclose(model.centres[1], rows.where("x > 40").selectExpr("avg(x)", "avg(y)").first())
+
+
+def test_kmeans_without_rows(spark):
+    model = fit_kmeans(spark.createDataFrame([], "row_id long, x double"), ["x"], [3])[3]
+    assert len(model.centres) == 0 and model.inertia == 0
