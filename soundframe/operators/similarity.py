@@ -7,35 +7,31 @@ one level, every vector has ``c`` ones, so for songs x and y
     cosine = (x . y + number of such blocks where x and y share the level)
              / sqrt((|x|^2 + c) * (|y|^2 + c))
 
-Search is exact. The query side (size-checked; sliced when large) is broadcast, and each
-corpus partition is scored in Arrow batches with NumPy, emitting only its best candidate per
-query. A final aggregation per query keeps the overall best, ties to the lowest row_id.
+Search is exact and never gathers songs on the driver. A song is first compared with the songs that
+share both its artist and its genre, then with those that share one of them, then with all. Before
+each step, an upper bound on the cosine of the pairs still to come closes the search for most songs:
+those whose best neighbour so far is above it. Songs are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundframe.functions.parsing import fold_case
 from soundframe.functions.vectors import cosine
+from soundframe.operators.blocks import BLOCK_ROWS, Columns, compare_in_blocks
 from soundframe.operators.features import (
     minmax_bounds,
     one_hot_codes,
     scaled_columns,
     similarity_corpus,
 )
-from soundframe.session import is_small, work_root
+from soundframe.session import work_root
 from soundframe.sources.catalogue import NUMERIC_FEATURES
 
-# Queries broadcast to the scoring tasks at once; more are processed in slices of this size.
-MAX_BROADCAST_QUERIES = 200_000
-# Queries scored together against one corpus batch (bounds the score matrix in memory).
-QUERY_BLOCK = 256
 # Cosines are compared after rounding to this many decimals.
 COSINE_DECIMALS = 9
 
@@ -68,100 +64,61 @@ def corpus_vectors(catalogue: DataFrame) -> tuple[DataFrame, float]:
     return vectors, c
 
 
-def _scorer(queries_bc, c: float):
-    """mapInPandas function: best corpus candidate of this batch for every broadcast query."""
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_key, q_row, q_x, q_a, q_g = queries_bc.value
-        q_norm = np.einsum("ij,ij->i", q_x, q_x) + c
-        for batch in batches:
-            if batch.empty:
-                continue
-            ids = batch["row_id"].to_numpy(dtype=np.int64)
-            x = np.stack(batch["x"].to_numpy()).astype(np.float64)
-            a = batch["a"].to_numpy(dtype=np.int64)
-            g = batch["g"].to_numpy(dtype=np.int64)
-            x_norm = np.einsum("ij,ij->i", x, x) + c
-            keys, rows, cos_out = [], [], []
-            for s in range(0, len(q_key), QUERY_BLOCK):
-                e = min(s + QUERY_BLOCK, len(q_key))
-                num = x @ q_x[s:e].T
-                num += (a[:, None] == q_a[None, s:e]) & (a[:, None] >= 0)
-                num += (g[:, None] == q_g[None, s:e]) & (g[:, None] >= 0)
-                den = np.sqrt(x_norm[:, None] * q_norm[None, s:e])
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    cos = np.where(den > 0, num / den, -np.inf)
-                cos = np.round(cos, COSINE_DECIMALS)
-                cos[ids[:, None] == q_row[None, s:e]] = -np.inf
-                best = cos.max(axis=0)
-                hit = best > 0
-                if not hit.any():
-                    continue
-                tied = np.where(cos == best[None, :], ids[:, None], np.iinfo(np.int64).max)
-                nearest = tied.min(axis=0)
-                keys.append(q_key[s:e][hit])
-                rows.append(nearest[hit])
-                cos_out.append(best[hit])
-            if keys:
-                yield pd.DataFrame(
-                    {
-                        "query_key": np.concatenate(keys),
-                        "neighbour_row_id": np.concatenate(rows),
-                        "cosine": np.concatenate(cos_out),
-                    }
-                )
-
-    return score
-
-
-def nearest_neighbours(
-    corpus: DataFrame,
-    c: float,
-    queries: DataFrame,
-    max_broadcast: int = MAX_BROADCAST_QUERIES,
-) -> DataFrame:
-    """For each query ``(query_key, query_row_id, x, a, g)``, the corpus row other than
-    ``query_row_id`` with the highest positive cosine: ``(query_key, neighbour_row_id, cosine)``.
-    Queries without a positive cosine are absent."""
-    spark = corpus.sparkSession
-    if is_small(queries, max_broadcast):
-        slices = [queries]
-    else:
-        n = -(-queries.count() // max_broadcast)
-        slices = [queries.where(F.pmod(F.xxhash64("query_key"), F.lit(n)) == i) for i in range(n)]
-    # Scoring is compute-bound (queries x corpus), so spread the corpus over every core even
-    # when it is small enough to sit in a few partitions.
-    slots = spark.sparkContext.defaultParallelism
-    scored_corpus = corpus.select("row_id", "x", "a", "g")
-    if scored_corpus.rdd.getNumPartitions() < slots:
-        scored_corpus = scored_corpus.repartition(slots)
-    candidates = None
-    for part in slices:
-        local = part.toPandas()
-        if local.empty:
-            continue
-        payload = (
-            local["query_key"].to_numpy(dtype=np.int64),
-            local["query_row_id"].to_numpy(dtype=np.int64),
-            np.stack(local["x"].to_numpy()).astype(np.float64),
-            local["a"].to_numpy(dtype=np.int64),
-            local["g"].to_numpy(dtype=np.int64),
-        )
-        scorer = _scorer(spark.sparkContext.broadcast(payload), c)
-        scored = scored_corpus.mapInPandas(
-            scorer, "query_key long, neighbour_row_id long, cosine double"
-        )
-        candidates = scored if candidates is None else candidates.unionByName(scored)
-    if candidates is None:
-        return spark.createDataFrame([], "query_key long, neighbour_row_id long, cosine double")
-    best = candidates.groupBy("query_key").agg(
-        F.max(F.struct("cosine", (-F.col("neighbour_row_id")).alias("neg_id"))).alias("b")
-    )
-    return best.select(
-        "query_key",
-        (-F.col("b.neg_id")).alias("neighbour_row_id"),
-        F.col("b.cosine").alias("cosine"),
-    )
+def best_cosines(c: float):
+    """The comparison of two blocks: the best positive cosine of each asking song, ties to the lowest id."""
+
+    def compare(asking: Columns, held: Columns) -> pa.RecordBatch:
+        num = asking["x"] @ held["x"].T
+        for label in ("a", "g"):
+            num += (asking[label][:, None] == held[label]) & (held[label] >= 0)
+        den = np.sqrt((asking["length"] ** 2 + c)[:, None] * (held["length"] ** 2 + c))
+        cos = np.round(np.divide(num, den, out=np.zeros_like(num), where=den > 0), COSINE_DECIMALS)
+        cos[asking["id"][:, None] == held["id"]] = -np.inf
+        best = cos.max(axis=1)
+        nearest = np.where(cos == best[:, None], held["id"], np.iinfo(np.int64).max).min(axis=1)
+        hit = best > 0
+        return pa.RecordBatch.from_arrays([pa.array(v[hit]) for v in (asking["id"], nearest, best)], ["id", "neighbour", "cosine"])
+
+    return compare
+
+
+def cosine_bound(shared: int, c: float, shortest: float, longest: float) -> Column:
+    """The highest cosine that a song of features' ``length`` can reach with one that shares ``shared`` labels.
+
+    For a partner of length t it is at most ``(length * t + shared) / sqrt((length^2 + c) * (t^2 + c))``,
+    which rises up to ``t = length * c / shared`` and falls from there.
+    """
+    top = F.col("length") * c / shared if shared else F.lit(longest)
+    t = F.greatest(F.lit(shortest), F.least(F.lit(longest), top))
+    den = F.sqrt((F.col("length") * F.col("length") + c) * (t * t + c))
+    return F.when(den > 0, (F.col("length") * t + shared) / den).otherwise(0.0)
+
+
+def nearest_neighbours(corpus: DataFrame, c: float, asked: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For each ``row_id`` of ``asked`` (rows of ``corpus``), the other corpus row with the highest positive
+    cosine: ``(row_id, neighbour_row_id, cosine)``. Songs without a positive cosine are absent."""
+    columns = ["id", "x", "length", "a", "g"]
+    length = F.sqrt(F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v)).alias("length")
+    shape = lambda rows: rows.select(F.col("row_id").alias("id"), "x", length, "a", "g")
+    held, waiting = shape(corpus).checkpoint(), shape(asked)
+    shortest, longest = held.agg(F.min("length"), F.max("length")).first()
+    labels = {0: [], 1: [["a"], ["g"]], 2: [["a", "g"]]}
+    found = None
+    for shared in range(int(c), -1, -1):
+        if found is not None:
+            reach = cosine_bound(shared, c, shortest, longest) + 2 * 10.0**-COSINE_DECIMALS
+            waiting = waiting.join(found.groupBy("id").agg(F.max("cosine").alias("best")), "id", "left")
+            waiting = waiting.where(F.col("best").isNull() | (reach >= F.col("best"))).select(columns).checkpoint()
+            if waiting.isEmpty():
+                break
+        # Songs meet under a key for each set of labels that they may share; a label with a single
+        # level has no code and counts for none.
+        keys = [F.when(F.col(names[0]) >= 0, F.xxhash64(F.lit("".join(names)), *names)) for names in labels[shared]]
+        keyed = lambda rows: rows.select(F.explode(F.array_compact(F.array(*keys)) if keys else F.array(F.lit(0).cast("long"))).alias("key"), *columns)
+        step = compare_in_blocks(keyed(waiting), keyed(held), best_cosines(c), "id long, neighbour long, cosine double", block_rows).checkpoint()
+        found = step if found is None else found.unionByName(step)
+    best = found.groupBy("id").agg(F.max(F.struct("cosine", (-F.col("neighbour")).alias("neg_id"))).alias("b"))
+    return best.select(F.col("id").alias("row_id"), (-F.col("b.neg_id")).alias("neighbour_row_id"), "b.cosine")
 
 
 def nearest_song_lookup(catalogue: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -178,13 +135,8 @@ def nearest_song_lookup(catalogue: DataFrame, lookups: DataFrame) -> DataFrame:
     )
     resolved = keyed.join(first, ["kt", "ka"])
     # Requests often name the same song: search once per distinct query song.
-    query_vectors = (
-        resolved.select("query_row_id")
-        .distinct()
-        .join(corpus.select(F.col("row_id").alias("query_row_id"), "x", "a", "g"), "query_row_id")
-        .select(F.col("query_row_id").alias("query_key"), "query_row_id", "x", "a", "g")
-    )
-    found = nearest_neighbours(corpus, c, query_vectors).withColumnRenamed("query_key", "query_row_id")
+    asked = corpus.join(resolved.select(F.col("query_row_id").alias("row_id")).distinct(), "row_id", "left_semi")
+    found = nearest_neighbours(corpus, c, asked).withColumnRenamed("row_id", "query_row_id")
     named = corpus.select(F.col("row_id").alias("neighbour_row_id"), "title", "artist")
     return (
         resolved.select("lookup_id", "query_row_id")
@@ -197,11 +149,7 @@ def nearest_song_lookup(catalogue: DataFrame, lookups: DataFrame) -> DataFrame:
 def all_songs_nearest_neighbour(catalogue: DataFrame) -> DataFrame:
     """The most similar other song for every corpus song (queries = the whole corpus)."""
     corpus, c = corpus_vectors(catalogue)
-    queries = corpus.select(
-        F.col("row_id").alias("query_key"), F.col("row_id").alias("query_row_id"), "x", "a", "g"
-    )
-    found = nearest_neighbours(corpus, c, queries)
-    return found.select(F.col("query_key").alias("row_id"), "neighbour_row_id", "cosine")
+    return nearest_neighbours(corpus, c, corpus)
 
 
 def pair_cosine(vectors: DataFrame, pairs: DataFrame) -> DataFrame:

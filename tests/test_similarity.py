@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from soundframe.operators import features, similarity
 from soundframe.plans.catalogue import load_catalogue
@@ -66,10 +65,17 @@ def test_all_songs_match_dense_brute_force(spark):
         assert abs(got[k][1] - c) < 1e-9
 
 
-def test_sliced_queries_give_the_same_answer(spark):
+def test_small_blocks_give_the_same_answer(spark):
     cat = load_catalogue(spark, data_dir("sf0.001"))
     corpus, c = similarity.corpus_vectors(cat)
-    queries = corpus.select(F.col("row_id").alias("query_key"), F.col("row_id").alias("query_row_id"), "x", "a", "g")
-    whole = {tuple(r) for r in similarity.nearest_neighbours(corpus, c, queries).collect()}
-    sliced = {tuple(r) for r in similarity.nearest_neighbours(corpus, c, queries, max_broadcast=50).collect()}
-    assert whole == sliced
+    whole = {tuple(r) for r in similarity.nearest_neighbours(corpus, c, corpus).collect()}
+    cut = {tuple(r) for r in similarity.nearest_neighbours(corpus, c, corpus, block_rows=7).collect()}
+    assert whole == cut
+
+
+def test_songs_without_shared_labels(spark):
+    # Every artist and genre is different, so only the last step can find neighbours.
+    rows = [dict(row_id=i, title="t", artist=f"a{i}", genre=f"g{i}", energy=float(i), valence=float(i % 3)) for i in range(12)]
+    cat = typed_catalogue(spark, rows)
+    want = _dense_brute_force(features.similarity_corpus(cat).toPandas())
+    assert {r.row_id: (r.neighbour_row_id, r.cosine) for r in similarity.all_songs_nearest_neighbour(cat).collect()} == want
