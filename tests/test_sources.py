@@ -60,3 +60,17 @@ def test_chart_ingest_reports_the_size_of_its_table(spark, caplog):
     with caplog.at_level("INFO", logger=charts.__name__):
         table = charts.ingest_chart_entries(spark, data_dir("odd"))
     assert f"{table.count()} rows, {len(table.columns)} columns" in caplog.text
+
+
+def test_chart_files_may_differ_in_layout(spark, tmp_path):
+    # Made-up chart files: another column order in each, quotes, commas, backslashes and outer spaces.
+    (tmp_path / "a b.csv").write_text('track,position,date\n"He said ""hi"", twice",1,2018-01-01\n', encoding="utf-8")
+    (tmp_path / "b%20.csv").write_text('\ufeffdate,Country,position,uri,track\n2020-01-01,us,2,u1, a\\b \n,"",x,,c\n', encoding="utf-8")
+    (tmp_path / "c.csv").write_text("position,track\n", encoding="utf-8")
+    (tmp_path / "d.csv").write_text("", encoding="utf-8")
+    day = datetime.date
+    assert {tuple(r)[:5] for r in read_chart_entries(spark, str(tmp_path), fmt="csv").collect()} == {
+        (1, 'He said "hi", twice', day(2018, 1, 1), None, None),
+        (2, " a\\b ", day(2020, 1, 1), "us", "u1"),
+        (None, "c", None, None, None),
+    }
