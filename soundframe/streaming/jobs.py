@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from soundframe.session import fresh_path
+from soundframe.sources import write_table
 from soundframe.streaming import chart_feed
 
 # Running tables: job name -> (start function, key columns, value columns).
@@ -24,12 +25,12 @@ RUNNING_TABLES = {
 def running_table(
     spark: SparkSession, feed_dir: str, job: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Run one running-aggregate job over everything in ``feed_dir`` and return its table."""
+    """Run one running-aggregate job over everything in ``feed_dir``, write its current table and return it."""
     start, keys, values = RUNNING_TABLES[job]
     feed = chart_feed.read_chart_feed(spark, feed_dir, max_files_per_trigger)
     out, ckpt = fresh_path(spark, f"{job}-changes"), fresh_path(spark, f"{job}-checkpoint")
     chart_feed.run_to_end(start(feed, out, ckpt))
-    return chart_feed.changelog_state(spark, out, keys, values)
+    return write_table(chart_feed.changelog_state(spark, out, keys, values), fresh_path(spark, job))
 
 
 def ingest_feed(
