@@ -3,31 +3,29 @@ appearances of a (position, track) pair as an explicit rating.
 
 Label coding is a distributed dictionary (frequency per label, then a range-partitioned
 ranking) joined back to the pairs, so no label list is gathered on the driver. The split is
-keyed by the pair. Factors come from MLlib's ALS. Top-k scoring broadcasts the user factors
-(after checking their size) and scores item partitions with NumPy in Arrow batches, keeping
-only k candidates per user per batch before a per-user group limit.
+keyed by the pair. Factors come from MLlib's ALS. For the top k, users stream past blocks of
+item factors, and only k candidates per user and block go on to a per-user group limit, so
+neither factor table has to fit in one place.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from typing import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundframe.functions.sampling import keyed_fraction
 from soundframe.functions.vectors import dot
+from soundframe.operators.blocks import BLOCK_ROWS, Columns, compare_in_blocks
 from soundframe.operators.charts import interaction_counts
 from soundframe.operators.ranking import dense_codes
-from soundframe.session import broadcast_if_small, is_small, work_root
+from soundframe.session import broadcast_if_small, work_root
 
 USER, ITEM = "position", "track"
-# Factor tables up to this many users are broadcast whole to the scoring tasks.
-MAX_BROADCAST_USERS = 100_000
 
 
 def label_codes(pairs: DataFrame, column: str, num_partitions: int | None = None) -> DataFrame:
@@ -78,8 +76,10 @@ def fit_als(
     max_iter: int = 5,
     reg: float = 0.01,
     seed: int = 0,
+    user: str = f"{USER}_index",
+    item: str = f"{ITEM}_index",
 ) -> ALSModel:
-    """Explicit-rating ALS on ``(position_index, track_index, count)``; factors may be negative.
+    """Explicit-rating ALS on ``count`` per ``user`` and ``item`` code; factors may be negative.
 
     Users and items are each split into as many blocks as the cluster has task slots (at least
     10), so each iteration's solves spread over the cluster.
@@ -93,8 +93,8 @@ def fit_als(
         regParam=reg,
         implicitPrefs=False,
         nonnegative=False,
-        userCol=f"{USER}_index",
-        itemCol=f"{ITEM}_index",
+        userCol=user,
+        itemCol=item,
         ratingCol="count",
         coldStartStrategy="nan",
         seed=seed,
@@ -136,72 +136,51 @@ def heldout_rmse(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _top_k_scorer(users_bc, k: int):
-    """A mapInPandas function scoring item batches against broadcast ``(ids, factors)``."""
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        user_ids, user_mat = users_bc.value
-        for batch in batches:
-            if batch.empty:
-                continue
-            items = batch["id"].to_numpy(dtype=np.int64)
-            mat = np.stack(batch["features"].to_numpy()).astype(np.float64)
-            # Scores are reported as float, so ties are decided on the float values.
-            scores = (mat @ user_mat.T).astype(np.float32)  # items x users
-            keep = min(k, len(items))
-            # k-th best score per user; every item at or above it is a candidate.
-            kth = -np.partition(-scores, keep - 1, axis=0)[keep - 1]
-            rows_u, rows_s, rows_i = [], [], []
-            for j in range(len(user_ids)):
-                cand = np.nonzero(scores[:, j] >= kth[j])[0]
-                order = np.lexsort((items[cand], -scores[cand, j]))[:keep]
-                sel = cand[order]
-                rows_u.append(np.full(len(sel), user_ids[j]))
-                rows_s.append(scores[sel, j])
-                rows_i.append(items[sel])
-            yield pd.DataFrame(
-                {
-                    "user": np.concatenate(rows_u).astype(np.int32),
-                    "item": np.concatenate(rows_i).astype(np.int32),
-                    "score": np.concatenate(rows_s).astype(np.float32),
-                }
-            )
-
-    return score
-
-
-def top_k_items(model: ALSModel, k: int = 10, max_users: int = MAX_BROADCAST_USERS) -> DataFrame:
-    """For every user with factors, the ``k`` items of highest factor dot product, items
-    already rated included, ties to the lower item id: ``(user, rank, item, score)``.
-
-    The user factors are broadcast when there are at most ``max_users`` of them; a larger
-    table is scored in slices of that size, one pass over the item factors per slice.
+def best_items(k: int):
+    """The comparison of a block of users with one of items: each user's ``k`` best items among them."""
+
+    def compare(users: Columns, items: Columns) -> pa.RecordBatch:
+        scores = np.zeros((len(users["id"]), len(items["id"])))
+        # Summed up factor by factor, so that equal factors score the same in every block. Scores
+        # are reported as float, so ties are decided on the float values.
+        for u, v in zip(users["features"].T.astype(float), items["features"].T.astype(float), strict=True):
+            scores += u[:, None] * v
+        scores = scores.astype(np.float32)
+        for row, seen in zip(scores, users["seen"], strict=True):
+            if len(seen):
+                row[np.isin(items["id"], seen)] = -np.inf
+        keep = min(k, scores.shape[1])
+        least = np.partition(scores, -keep, axis=1)[:, -keep, None]
+        user, item = np.nonzero((scores >= least) & (scores > -np.inf))
+        score, item = scores[user, item], items["id"][item]
+        order = np.lexsort((item, -score, user))
+        user = user[order]
+        order = order[np.arange(len(user)) - np.searchsorted(user, user) < keep]
+        user = np.repeat(users["id"], np.bincount(user, minlength=len(users["id"])).clip(max=keep))
+        columns = [user.astype(np.int32), item[order].astype(np.int32), score[order]]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["user", "item", "score"])
+
+    return compare
+
+
+def top_k_items(model: ALSModel, k: int = 10, seen: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For every user with factors, the ``k`` items of highest factor dot product, ties to the
+    lower item id: ``(user, rank, item, score)``.
+
+    Items already rated are included, unless ``seen`` gives pairs ``(user, item)`` to leave out.
     """
-    users = model.userFactors
-    spark = users.sparkSession
-    if is_small(users, max_users):
-        slices = [users]
+    columns = [F.lit(0).cast("long").alias("key"), F.col("id").cast("long"), "features"]
+    nothing = F.array().cast("array<int>")
+    users = model.userFactors.select(*columns)
+    if seen is None:
+        users = users.withColumn("seen", nothing)
     else:
-        n_slices = -(-users.count() // max_users)
-        slices = [users.where(F.pmod(F.col("id"), F.lit(n_slices)) == i) for i in range(n_slices)]
-    partial = None
-    for part in slices:
-        local = part.toPandas()
-        if local.empty:
-            continue
-        ids = local["id"].to_numpy(dtype=np.int64)
-        mat = np.stack(local["features"].to_numpy()).astype(np.float64)
-        scorer = _top_k_scorer(spark.sparkContext.broadcast((ids, mat)), k)
-        scored = model.itemFactors.mapInPandas(scorer, "user int, item int, score float")
-        partial = scored if partial is None else partial.unionByName(scored)
-    if partial is None:
-        return spark.createDataFrame([], "user int, rank int, item int, score float")
+        lists = seen.groupBy(F.col("user").cast("long").alias("id")).agg(F.collect_set("item").alias("seen"))
+        users = users.join(lists, "id", "left").withColumn("seen", F.coalesce("seen", nothing))
+    items = model.itemFactors.select(*columns, nothing.alias("seen"))
+    found = compare_in_blocks(users, items, best_items(k), "user int, item int, score float", block_rows)
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-    return (
-        partial.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("user", F.col("rank").cast("int"), "item", "score")
-    )
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("user", F.col("rank").cast("int"), "item", "score")
 
 
 class ChartRecommender:

@@ -63,11 +63,11 @@ def test_training_error_beats_the_mean(spark):
     assert np.sqrt((err**2).mean()) < np.sqrt((base**2).mean())
 
 
-def test_sliced_user_factors_give_the_same_top_k(spark):
+def test_small_blocks_give_the_same_top_k(spark):
     rec = recommend.ChartRecommender(load_charts(spark, data_dir("sf0.001")))
     whole = {tuple(r) for r in recommend.top_k_items(rec.model, 10).collect()}
-    sliced = {tuple(r) for r in recommend.top_k_items(rec.model, 10, max_users=7).collect()}
-    assert whole == sliced
+    cut = {tuple(r) for r in recommend.top_k_items(rec.model, 10, block_rows=7).collect()}
+    assert whole == cut
 
 
 def test_tiny_ratings_cold_user_and_short_lists(spark):
