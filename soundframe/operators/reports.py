@@ -9,6 +9,8 @@ key so that ties and limits have one right answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,31 @@ from soundframe.session import broadcast_if_small
 from soundframe.sources.catalogue import SOUND_FEATURES
 
 
-def round_money(value: str | Column, places: int = 2) -> Column:
-    """Round half up to ``places`` decimals through an exact decimal, returned as a double."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.round(v.cast("decimal(30,6)"), places).cast("double")
+# Doubles below this are summed up as exact decimals, larger ones as doubles.
+LARGEST_EXACT = 1e9
+
+
+def round_money(value: str, places: int = 2) -> Column:
+    """Round half up to ``places`` decimals, as the number is written."""
+    return F.round(F.col(value), places)
+
+
+def _exact_or_plain(value: str, exact: Callable[[Column], Column], plain: Column) -> Column:
+    # No binary drift, so equal totals and means tie whatever they are summed up from.
+    v = F.col(value)
+    small = F.abs(v) < LARGEST_EXACT
+    total = exact(F.sum(F.when(small, v).cast("decimal(38,18)"))).cast("double")
+    return F.when(F.max(F.abs(v)) < LARGEST_EXACT, total).otherwise(plain)
+
+
+def rounded_total(value: str, places: int = 2) -> Column:
+    """Sum of a double column, rounded half up; null without values."""
+    return _exact_or_plain(value, lambda total: F.round(total, places), F.round(F.sum(value), places))
 
 
-def exact_total(value: str) -> Column:
-    """Sum of a double column as an exact decimal (no binary rounding drift before rounding)."""
-    return F.sum(F.col(value).cast("decimal(30,6)"))
+def exact_mean(value: str) -> Column:
+    """Mean of a double column; null without values."""
+    return _exact_or_plain(value, lambda total: total / F.nullif(F.count(value), F.lit(0)).cast("decimal(12,0)"), F.avg(value))
 
 
 def with_decade(catalogue: DataFrame) -> DataFrame:
@@ -96,16 +114,13 @@ def usa_artist_popularity(catalogue: DataFrame, n: int = 10) -> DataFrame:
     """US-market artists ranked by mean popularity, shown with the total (rounded half up)."""
     us = catalogue.where(F.col("usa") == 1)
     per_artist = us.groupBy("artist").agg(
-        F.round(exact_total("popularity"), 2).cast("double").alias("total_popularity"),
-        # A quotient of decimals, as equal means must tie whatever they are summed up from.
-        (
-            exact_total("popularity").cast("decimal(24,6)") / F.count("popularity").cast("decimal(10,0)")
-        ).alias("avg_popularity"),
+        rounded_total("popularity").alias("total_popularity"),
+        exact_mean("popularity").alias("avg_popularity"),
     )
     order = [F.col("avg_popularity").desc_nulls_last(), F.col("artist").asc_nulls_first()]
     top = per_artist.orderBy(*order).limit(n)
     return rank_small(top, order).select(
-        F.col("rank").cast("int"), "artist", "total_popularity", F.col("avg_popularity").cast("double")
+        F.col("rank").cast("int"), "artist", "total_popularity", "avg_popularity"
     )
 
 
@@ -146,7 +161,7 @@ def artist_profile(catalogue: DataFrame) -> DataFrame:
     main = rows.groupBy("artist").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("country").alias("markets"),
-        F.round(exact_total("popularity"), 2).cast("double").alias("total_popularity"),
+        rounded_total("popularity").alias("total_popularity"),
         F.avg("popularity").alias("avg_popularity"),
         F.min("release_date").alias("first_release"),
         F.array_sort(F.collect_set("genre")).alias("genres"),

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundframe.operators import quality, reports, sketches
+from soundframe.operators import duplicates, quality, reports, sketches
 from soundframe.session import fresh_path
 from soundframe.sources import read_catalogue, read_lookups, table_path, type_catalogue, write_table
 from soundframe.operators.quality import CHECKED_COLUMNS
-from soundframe.sources.catalogue import FLAG_COLUMNS, TEXT_COLUMNS, TYPED_CATALOGUE_SQL
+from soundframe.sources.catalogue import (
+    FLAG_COLUMNS,
+    SENTIMENT_COLUMNS,
+    TEXT_COLUMNS,
+    TYPED_CATALOGUE_SQL,
+    TYPED_COLUMNS,
+)
 
 # Defaults of the parameterised reports.
 TRACK_PEAKS_ARTIST = "Mirelo Tavask"
@@ -28,6 +34,18 @@ def ingest_song_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(typed, fresh_path(spark, "typed_catalogue"))
 
 
+def catalogue_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every catalogue row, the row kept for its song and market, and whether both are identical.
+
+    Writes one table whose partition ``removed=false`` is the catalogue without repeats, and
+    ``removed=true`` the removed rows, each with the row it repeats.
+    """
+    found = duplicates.catalogue_duplicates(spark.read.parquet(table_path(tables_dir, "song_catalogue")))
+    path = fresh_path(spark, "catalogue_duplicates")
+    found.withColumn("removed", F.col("row_id") != F.col("kept_row_id")).write.partitionBy("removed").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select("row_id", "kept_row_id", "identical")
+
+
 def catalogue_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per checked catalogue column: NULL values, present but unreadable values, and the row count."""
     return quality.catalogue_quality_counts(read_catalogue(spark, table_path(tables_dir, "song_catalogue")))
@@ -216,7 +234,7 @@ USA_ARTIST_POPULARITY_SQL = f"""
 WITH {_TYPED},
 per_artist AS (
   SELECT artist,
-    CAST(round(sum(CAST(popularity AS DECIMAL(30,6))), 2) AS DOUBLE) AS total_popularity,
+    CAST(round(sum(CAST(popularity AS DECIMAL(38,12))), 2) AS DOUBLE) AS total_popularity,
     avg(popularity) AS avg_popularity
   FROM typed WHERE usa = 1 GROUP BY artist)
 SELECT CAST(row_number() OVER (ORDER BY avg_popularity DESC NULLS LAST, artist ASC NULLS FIRST) AS INTEGER)
@@ -245,7 +263,7 @@ WITH {_TYPED}
 SELECT artist, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(DISTINCT title) + max(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS songs,
   CAST(count(DISTINCT country) AS BIGINT) AS markets,
-  CAST(round(sum(CAST(popularity AS DECIMAL(30,6))), 2) AS DOUBLE) AS total_popularity,
+  CAST(round(sum(CAST(popularity AS DECIMAL(38,12))), 2) AS DOUBLE) AS total_popularity,
   avg(popularity) AS avg_popularity,
   min(release_date) AS first_release,
   coalesce(list_sort(list_distinct(list(genre) FILTER (WHERE genre IS NOT NULL))), []) AS genres
@@ -258,7 +276,7 @@ us AS (SELECT decade, popularity, title, artist FROM decaded
        WHERE usa = 1 AND decade IS NOT NULL AND popularity IS NOT NULL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY decade
            ORDER BY popularity DESC, title DESC NULLS LAST, artist DESC NULLS LAST) AS rn FROM us)
-SELECT decade, CAST(round(CAST(popularity AS DECIMAL(30,6)), 2) AS DOUBLE) AS popularity, title, artist
+SELECT decade, CAST(round(CAST(popularity AS DECIMAL(38,12)), 2) AS DOUBLE) AS popularity, title, artist
 FROM ranked WHERE rn = 1 ORDER BY decade
 """
 
@@ -268,7 +286,7 @@ rows AS (SELECT country, popularity, title, artist FROM typed
          WHERE country IS NOT NULL AND popularity IS NOT NULL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY country
            ORDER BY popularity DESC, title DESC NULLS LAST, artist DESC NULLS LAST) AS rn FROM rows)
-SELECT country, CAST(round(CAST(popularity AS DECIMAL(30,6)), 2) AS DOUBLE) AS popularity, title, artist
+SELECT country, CAST(round(CAST(popularity AS DECIMAL(38,12)), 2) AS DOUBLE) AS popularity, title, artist
 FROM ranked WHERE rn = 1
 """
 
@@ -366,3 +384,15 @@ SELECT title, artist, coalesce(list(country ORDER BY country) FILTER (WHERE coun
   max(p) FILTER (WHERE country IS NOT NULL) - min(p) FILTER (WHERE country IS NOT NULL) AS popularity_spread
 FROM per_market GROUP BY title, artist
 """
+
+_STORED = [c for c in TYPED_COLUMNS + SENTIMENT_COLUMNS if c != "row_id"]
+
+CATALOGUE_DUPLICATES_SQL = f"""
+WITH songs AS (
+  SELECT *, coalesce(CASE WHEN title IS NOT NULL AND artist IS NOT NULL AND country IS NOT NULL THEN
+    min(row_id) OVER (PARTITION BY lower(trim(title)), lower(trim(artist)), country) END, row_id) AS kept_row_id
+  FROM song_catalogue)
+SELECT a.row_id, a.kept_row_id,
+  row({", ".join(f"a.{c}" for c in _STORED)}) IS NOT DISTINCT FROM row({", ".join(f"b.{c}" for c in _STORED)}) AS identical
+FROM songs a JOIN song_catalogue b ON b.row_id = a.kept_row_id
+"""

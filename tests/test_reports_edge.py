@@ -66,3 +66,17 @@ def test_cohorts_keep_a_row_in_both(spark):
     cat = typed_catalogue(spark, [dict(row_id=1, title="t", artist="a", rap=1, k_pop=1)])
     got = sorted((r.cohort, r.is_rap, r.is_kpop) for r in features.rap_kpop_cohorts(cat).collect())
     assert got == [("kpop", 0, 1), ("rap", 1, 0)]
+
+
+def test_popularity_is_rounded_once_and_may_be_very_large(spark):
+    rows = [
+        dict(row_id=1, title="a", artist="x", usa=1, popularity=1.0049999, release_date=datetime.date(1990, 1, 1)),
+        dict(row_id=2, title="b", artist="y", usa=1, popularity=2.005, release_date=datetime.date(2000, 1, 1)),
+        dict(row_id=3, title="c", artist="z", usa=1, popularity=1e30),
+        dict(row_id=4, title="d", artist="z", usa=1, popularity=3e30),
+    ]
+    cat = typed_catalogue(spark, rows)
+    assert [r.popularity for r in reports.top_song_per_decade(cat).collect()] == [1.0, 2.01]
+    best = reports.usa_artist_popularity(cat).collect()
+    assert [(r.artist, r.total_popularity, r.avg_popularity) for r in best] == [("z", 4e30, 2e30), ("y", 2.01, 2.005), ("x", 1.0, 1.0049999)]
+    assert {r.artist: r.total_popularity for r in reports.artist_profile(cat).collect()} == {"z": 4e30, "y": 2.01, "x": 1.0}

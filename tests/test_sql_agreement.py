@@ -36,6 +36,7 @@ CASES = {
     "decade_profile": (catalogue.decade_profile, catalogue.DECADE_PROFILE_SQL),
     "popularity_rank": (catalogue.popularity_rank, catalogue.POPULARITY_RANK_SQL),
     "find_song": (catalogue.find_song, catalogue.FIND_SONG_SQL),
+    "catalogue_duplicates": (catalogue.catalogue_duplicates, catalogue.CATALOGUE_DUPLICATES_SQL),
     "catalogue_market_coverage": (catalogue.catalogue_market_coverage, catalogue.CATALOGUE_MARKET_COVERAGE_SQL),
     "chart_week_over_week": (charts.chart_week_over_week, charts.CHART_WEEK_OVER_WEEK_SQL),
     "catalogue_chart_popularity": (charts.catalogue_chart_popularity, charts.CATALOGUE_CHART_POPULARITY_SQL),
