@@ -1,10 +1,11 @@
 """Documents whose sets of word n-grams overlap, found by an exact similarity join.
 
-Sets are grouped in bands of similar size, since sets that differ much in size can't be similar.
-The size also limits how many n-grams two linked sets may differ in. If each set is cut by hash into
-two more parts than that limit, linked sets have at least two whole parts in common. A tile is
-therefore the set of documents of neighbouring bands that share a part; no linked pair is missed,
-and documents that merely share a passage rarely meet.
+N-grams have one order for all documents: those that a sample of documents shows to be common come
+last. Two linked sets must then have one of their first n-grams in common, as too few are left behind
+these for the wanted overlap. A tile is the set of documents that share such an n-gram. Each document
+enters as many tiles as its set may differ in n-grams, plus one, whatever its length; no linked pair is
+missed, and documents that merely share a well-known passage rarely meet. In a tile, sets are only
+compared within a band of similar sizes.
 
 Inside a tile the smallest document is compared first, so a large group of near copies is joined by
 one comparison each. Only members left unconnected are then compared with one another. Before any
@@ -17,13 +18,12 @@ Documents with equal sets are one node throughout, so copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundframe.llm.components import components
@@ -33,6 +33,9 @@ from soundframe.sources.paths import table_path
 
 SIGNATURE_WORDS = 16
 TILE_ROWS = 500
+SAMPLE_DOCS = 8192  # documents, about, that show which n-grams are common
+COMMON_DOCS = 4  # of the sample
+MOST_COMMON = 1 << 18  # n-grams that are kept as common
 SET_KEY = ["n_shingles", "print_1", "print_2"]
 
 
@@ -43,36 +46,11 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     return np.unique(sequence_hashes(words, tuple(range(min(length, len(words))))))
 
 
-@lru_cache(maxsize=None)
-def bands(percent: int, largest: int) -> list[int]:
-    """Lowest set size of each band; linked sets lie in the same or in neighbouring bands."""
-    lows = [1]
-    while lows[-1] <= largest:
-        lows.append(max(lows[-1] + 1, ceil(lows[-1] * 100 / percent)))
-    return lows
-
-
-def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of all tiles that a set belongs to."""
-    lows = bands(percent, 1 << max(10, (2 * len(shingles)).bit_length()))
-    own = int(np.searchsorted(lows, len(shingles), "right"))
-    keys = []
-    for band in (own, own + 1):
-        largest = lows[band] - 1
-        differing = (100 - percent) * 2 * largest // (100 + percent)
-        if not differing:  # only equal sets are similar enough
-            continue
-        parts = differing + 2
-        part = (shingles % np.uint64(parts)).astype(np.int64)
-        content = np.zeros(parts, np.uint64)
-        np.add.at(content, part, mixed(shingles))
-        empty = np.flatnonzero(np.bincount(part, minlength=parts) == 0)
-        full = np.flatnonzero(content)
-        keys.append(mixed(content[full] + mixed((full + (band << 40)).astype(np.uint64))))
-        if len(empty) > 1:  # two common parts may both be empty
-            i, j = np.triu_indices(len(empty), 1)
-            keys.append(mixed(mixed((empty[i] + (band << 40)).astype(np.uint64)) + empty[j].astype(np.uint64)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+def tile_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The first n-grams of a sorted set, one more than it may lack in a linked set; ``common`` ones come last."""
+    late = common[np.searchsorted(common, shingles).clip(max=len(common) - 1)] == shingles if len(common) else np.zeros(len(shingles), bool)
+    lacking = len(shingles) * (100 - percent) // 100
+    return np.concatenate([shingles[~late], shingles[late]])[: lacking + 1]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -81,7 +59,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def shingle_rows(docs: DataFrame, length: int, percent: int | None) -> DataFrame:
+def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
+    """Sorted n-grams that many documents of a sample hold. They only order the n-grams of a set."""
+    share = SAMPLE_DOCS / max(1, docs.count())
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    found = shingle_rows(drawn, length, None).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    found = found.where(F.col("count") >= COMMON_DOCS).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON)
+    return np.sort(found.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def shingle_rows(docs: DataFrame, length: int, percent: int | None, common: Broadcast | None = None) -> DataFrame:
     """``doc_id`` and the set's size and print, with its tiles and signature, or without ``percent`` with the set."""
     names = ["tiles", "signature"] if percent else ["shingles"]
 
@@ -94,7 +81,7 @@ def shingle_rows(docs: DataFrame, length: int, percent: int | None) -> DataFrame
                 for s in sets
             ]
             columns = [np.array([x[i] for x in sums], np.int64) for i in range(3)]
-            lists = [[tile_keys(s, percent) for s in sets], [signature(s) for s in sets]] if percent else [sets]
+            lists = [[tile_keys(s, percent, common.value) for s in sets], [signature(s) for s in sets]] if percent else [sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns), *(list_array(x, np.int64) for x in lists)],
                 ["doc_id", *SET_KEY, *names],
@@ -188,21 +175,18 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     of their text, if any other document has it or is linked with it.
     """
     work_root(docs.sparkSession)
-    rows = shingle_rows(docs, length, percent).checkpoint()
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, length))
+    rows = shingle_rows(docs, length, percent, common).checkpoint()
     nodes = (
         rows.where("n_shingles > 0 and doc_id is not null")
         .groupBy(SET_KEY)
         .agg(F.min("doc_id").alias("node"), F.first("tiles").alias("tiles"), F.first("signature").alias("signature"))
-    )
-    in_tile = Window.partitionBy("tile").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    met = (
-        nodes.select("node", F.explode("tiles").alias("tile"))
-        .select(F.first("node").over(in_tile).alias("head"), "node")
-        .where("head < node")
-        .distinct()
         .checkpoint()
     )
-    nodes = nodes.drop("tiles").checkpoint()  # without the bulk of what the tiles need
+    # Most tiles hold one document; minima are combined in the tasks, so no tile is gathered in one place.
+    keys = nodes.select("node", F.explode("tiles").alias("tile"))
+    heads = keys.groupBy("tile").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").drop("last")
+    met = keys.join(heads, "tile").where("head < node").select("head", "node").distinct().checkpoint()
     slim = nodes.select("node", "n_shingles", "signature")
     with_head = met.join(slim, "node").select("head", F.struct("node", "n_shingles", "signature").alias("b"))
     first_pairs = (

@@ -72,6 +72,13 @@ def test_near_copies(spark, length, percent):
     assert {tuple(r) for r in found} == {(i, len(s), groups[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("size", [1, 10, 300, 1_000_000])
+def test_tiles_grow_in_proportion_to_the_set(size):
+    shingles = np.arange(size, dtype=np.uint64)
+    keys = near_copies.tile_keys(shingles, 80, shingles[: size // 2])
+    assert len(keys) == size // 5 + 1 and keys[0] == size // 2
+
+
 def test_repeated_lines(spark):
     texts = [*ODD_TEXTS, "same line twice\nsame line twice\nkept", "Same line twice\nshort\nshort", "short"]
     key = lambda line: line.strip(" \t\n\x0b\f\r").lower()
