@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from soundframe.llm.components import components
 from soundframe.llm.text import WordHashes, list_array, mixed, sequence_hashes, small_batches, utf8, whole_groups
-from soundframe.session import work_root
+from soundframe.session import broadcast_if_small, work_root
 from soundframe.sources.paths import table_path
 
 SIGNATURE_WORDS = 16
@@ -104,8 +104,11 @@ def may_link(percent: int) -> Column:
     )
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
+def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, length: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose n-gram sets are similar enough.
+
+    Sets are built again from the texts, only for the documents in ``pairs``, so that few of them travel.
+    """
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -115,6 +118,12 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(common * 100 >= (len(a) + len(b) - common) * percent)
         return pd.Series(out, dtype=bool)
 
+    pairs = pairs.checkpoint()
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(involved, "node").select(F.col("node").alias("doc_id"), *SET_KEY).checkpoint()
+    sets = shingle_rows(docs.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi"), length, None)
+    # Rows that share a doc_id but not a text are told apart by the print of their set.
+    sets = sets.join(wanted, ["doc_id", *SET_KEY], "left_semi").dropDuplicates(["doc_id"])
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     return pairs.join(two, "b").join(one, "a").where(similar("set_a", "set_b")).select("a", "b")
@@ -187,18 +196,14 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     keys = nodes.select("node", F.explode("tiles").alias("tile"))
     heads = keys.groupBy("tile").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").drop("last")
     met = keys.join(heads, "tile").where("head < node").select("head", "node").distinct().checkpoint()
-    slim = nodes.select("node", "n_shingles", "signature")
+    slim = nodes.drop("tiles")
     with_head = met.join(slim, "node").select("head", F.struct("node", "n_shingles", "signature").alias("b"))
     first_pairs = (
         with_head.join(slim.select(F.col("node").alias("head"), F.struct("node", "n_shingles", "signature").alias("a")), "head")
         .where(may_link(percent))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
-    involved = met.select("node").unionAll(met.select(F.col("head").alias("node"))).distinct()
-    wanted = nodes.join(involved, "node").select(F.col("node").alias("doc_id"), *SET_KEY)
-    sets = shingle_rows(docs.join(wanted.select("doc_id"), "doc_id", "left_semi"), length, None)
-    sets = sets.join(wanted, ["doc_id", *SET_KEY], "left_semi").dropDuplicates(["doc_id"]).checkpoint()
-    links = linked_pairs(first_pairs, sets, percent).checkpoint()
+    links = linked_pairs(first_pairs, docs, slim, length, percent)
 
     # Members that their head did not connect: compare them with the others of the tile's family.
     groups = components(links)
@@ -210,7 +215,7 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     split = split.where("x < y and n > 2").select("head", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("slices"))
     more = likely_pairs(family.where("node <> head").join(split, "head"), percent).distinct()
     joined = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))  # stands for all first links
-    groups = components(joined.unionAll(linked_pairs(more, sets, percent)))
+    groups = components(joined.unionAll(linked_pairs(more, docs, slim, length, percent)))
     found = nodes.select(*SET_KEY, "node").join(groups, F.col("node") == F.col("id"), "left")
     found = found.select(*SET_KEY, F.coalesce("component", "node").alias("component"))
     return rows.select("doc_id", *SET_KEY).join(found, SET_KEY, "left").select(
