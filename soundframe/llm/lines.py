@@ -49,7 +49,9 @@ def dropped_line_bitmaps(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) ->
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", text_print().alias("text_print"), F.posexplode(F.transform(text_lines(), line_key)).alias("pos", "key"))
+        # A step of its own, or the whole text would be hashed again for each of its lines.
+        .select("doc_id", "text", text_print().alias("text_print"))
+        .select("doc_id", "text_print", F.posexplode(F.transform(text_lines(), line_key)).alias("pos", "key"))
         .where(F.length("key") >= min_key_chars)
         .select(
             F.xxhash64("key").alias("h1"),
