@@ -9,8 +9,8 @@ compared within a band of similar sizes.
 
 Inside a tile the smallest document is compared first, so a large group of near copies is joined by
 one comparison each. Only members left unconnected are then compared with one another. Before any
-text is fetched, 1024-bit signatures bound the overlap of a pair from above; the rest is decided by
-intersecting the sorted n-gram hashes.
+text is fetched, hashed bitmaps (1024 bits, and longer ones for long texts) bound the overlap of a pair
+from above; the rest is decided by intersecting the sorted n-gram hashes.
 
 Documents with equal sets are one node throughout, so copies cost nothing.
 """
@@ -53,10 +53,28 @@ def tile_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndar
     return np.concatenate([shingles[~late], shingles[late]])[: lacking + 1]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(SIGNATURE_WORDS * 64, np.uint8)
-    bits[shingles & np.uint64(len(bits) - 1)] = 1
-    return np.packbits(bits).view(np.int64)
+def signature(shingles: np.ndarray, bits: int = SIGNATURE_WORDS * 64) -> np.ndarray:
+    """A bitmap in which each n-gram sets the bit of its last digits."""
+    out = np.zeros(bits, np.uint8)
+    out[shingles & np.uint64(bits - 1)] = 1
+    return np.packbits(out).view(np.int64)
+
+
+def long_signature(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap with at least two bits for each n-gram, for sets that would fill the common signature."""
+    if len(shingles) <= SIGNATURE_WORDS * 32:
+        return np.zeros(0, np.int64)
+    return signature(shingles, 1 << (2 * len(shingles) - 1).bit_length())
+
+
+def long_signatures_allow(size_a: int, size_b: int, a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether long signatures leave room for the wanted similarity; of two lengths, the longer is folded."""
+    if not len(a) or not len(b):
+        return True
+    words = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, words), axis=0) for x in (a, b))
+    common = min(size_a - int(np.bitwise_count(a & ~b).sum()), size_b - int(np.bitwise_count(~a & b).sum()))
+    return common * 100 >= (size_a + size_b - common) * percent
 
 
 def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
@@ -69,8 +87,8 @@ def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def shingle_rows(docs: DataFrame, length: int, percent: int | None, common: Broadcast | None = None) -> DataFrame:
-    """``doc_id`` and the set's size and print, with its tiles and signature, or without ``percent`` with the set."""
-    names = ["tiles", "signature"] if percent else ["shingles"]
+    """``doc_id`` and the set's size and print, with its tiles and signatures, or without ``percent`` with the set."""
+    names = ["tiles", "signature", "long_signature"] if percent else ["shingles"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -81,7 +99,7 @@ def shingle_rows(docs: DataFrame, length: int, percent: int | None, common: Broa
                 for s in sets
             ]
             columns = [np.array([x[i] for x in sums], np.int64) for i in range(3)]
-            lists = [[tile_keys(s, percent, common.value) for s in sets], [signature(s) for s in sets]] if percent else [sets]
+            lists = [[tile_keys(s, percent, common.value) for s in sets], *(list(map(f, sets)) for f in (signature, long_signature))] if percent else [sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns), *(list_array(x, np.int64) for x in lists)],
                 ["doc_id", *SET_KEY, *names],
@@ -146,6 +164,7 @@ def likely_pairs(family: DataFrame, percent: int) -> DataFrame:
             "n_shingles",
             "component",
             "signature",
+            "long_signature",
         )
         .repartition("tile")
         .sortWithinPartitions("tile", "n_shingles")
@@ -157,6 +176,8 @@ def likely_pairs(family: DataFrame, percent: int) -> DataFrame:
                 rows.column(c).to_numpy() for c in ("tile", "side", "node", "n_shingles", "component")
             )
             bits = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, SIGNATURE_WORDS)
+            long = rows.column("long_signature").combine_chunks()
+            starts, long = long.offsets.to_numpy(), long.values.to_numpy()
             ends = np.searchsorted(tile, tile, "right")
             found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for i in range(len(tile)):
@@ -168,6 +189,9 @@ def likely_pairs(family: DataFrame, percent: int) -> DataFrame:
                     only_j = np.bitwise_count(~bits[i] & bits[j]).sum(1, dtype=np.int64)
                     common = np.minimum(size[i] - only_i, size[j] - only_j)
                     j = j[common * 100 >= (size[i] + size[j] - common) * percent]
+                    if starts[i] < starts[i + 1]:
+                        bits_of = lambda k: long[starts[k] : starts[k + 1]]
+                        j = j[[long_signatures_allow(size[i], size[k], bits_of(i), bits_of(k), percent) for k in j]] if len(j) else j
                     found_a.append(np.minimum(node[j], node[i]))
                     found_b.append(np.maximum(node[j], node[i]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (found_a, found_b)], ["a", "b"])
@@ -189,7 +213,7 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     nodes = (
         rows.where("n_shingles > 0 and doc_id is not null")
         .groupBy(SET_KEY)
-        .agg(F.min("doc_id").alias("node"), F.first("tiles").alias("tiles"), F.first("signature").alias("signature"))
+        .agg(F.min("doc_id").alias("node"), F.first("tiles").alias("tiles"), F.first("signature").alias("signature"), F.first("long_signature").alias("long_signature"))
         .checkpoint()
     )
     # Most tiles hold one document; minima are combined in the tasks, so no tile is gathered in one place.
@@ -197,10 +221,17 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     heads = keys.groupBy("tile").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").drop("last")
     met = keys.join(heads, "tile").where("head < node").select("head", "node").distinct().checkpoint()
     slim = nodes.drop("tiles")
-    with_head = met.join(slim, "node").select("head", F.struct("node", "n_shingles", "signature").alias("b"))
+
+    @F.pandas_udf("boolean")
+    def allowed(size_a: pd.Series, size_b: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([long_signatures_allow(*row, percent) for row in zip(size_a, size_b, a, b, strict=True)], dtype=bool)
+
+    row = F.struct("node", "n_shingles", "signature", "long_signature")
+    with_head = met.join(slim, "node").select("head", row.alias("b"))
     first_pairs = (
-        with_head.join(slim.select(F.col("node").alias("head"), F.struct("node", "n_shingles", "signature").alias("a")), "head")
+        with_head.join(slim.select(F.col("node").alias("head"), row.alias("a")), "head")
         .where(may_link(percent))
+        .where(allowed("a.n_shingles", "b.n_shingles", "a.long_signature", "b.long_signature"))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
     links = linked_pairs(first_pairs, docs, slim, length, percent)
@@ -208,7 +239,7 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     # Members that their head did not connect: compare them with the others of the tile's family.
     groups = components(links)
     known = slim.join(groups, slim["node"] == groups["id"], "left").select(
-        "node", "n_shingles", "signature", F.coalesce("component", "node").alias("component")
+        "node", "n_shingles", "signature", "long_signature", F.coalesce("component", "node").alias("component")
     )
     family = met.unionAll(met.select("head", F.col("head").alias("node")).distinct()).join(known, "node")
     split = family.groupBy("head").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))

@@ -56,6 +56,9 @@ def test_near_copies(spark, length, percent):
                 copy[random.randrange(size)] = random.choice(words)
             texts.append(" ".join(copy))
 
+    long = random.choices(words, k=3000)
+    texts += [" ".join(long), " ".join(long[:2700]), " ".join(long[150:]), " ".join(random.choices(words, k=3000))]
+
     def shingles(text):
         w = (text or "").lower().split()
         return {tuple(w[i : i + length]) for i in range(max(1, len(w) - length + 1))} if w else set()
