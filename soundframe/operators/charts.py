@@ -114,3 +114,34 @@ def listing_popularity(listings: DataFrame, charts: DataFrame) -> DataFrame:
         "best_position",
         F.coalesce("chart_popularity", nothing).alias("chart_popularity"),
     )
+
+
+def chart_runs(charts: DataFrame) -> DataFrame:
+    """For every track and market, each unbroken series of days on the chart.
+
+    One row per ``uri``, ``country`` and ``run`` (numbered by date): first and last day, number of days, best
+    position (null if none is known) and the days away since the run before. Rows without uri, country or date
+    are ignored. Repeated rows are combined before they travel, so a window holds one row a day at most.
+    """
+    day = charts.where(F.col("uri").isNotNull() & F.col("country").isNotNull() & F.col("date").isNotNull())
+    day = day.groupBy("uri", "country", "date").agg(F.min("position").alias("position"))
+    by_day = Window.partitionBy("uri", "country").orderBy("date")
+    # Days of one run lie as far from its start as their numbers do.
+    series = day.withColumn("series", F.date_sub("date", F.row_number().over(by_day)))
+    runs = series.groupBy("uri", "country", "series").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.min("position").alias("best_position"),
+    )
+    by_run = Window.partitionBy("uri", "country").orderBy("start_date")
+    return runs.select(
+        "uri",
+        "country",
+        F.row_number().over(by_run).alias("run"),
+        "start_date",
+        "end_date",
+        "days",
+        "best_position",
+        (F.datediff("start_date", F.lag("end_date").over(by_run)) - 1).alias("days_away"),
+    )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundframe.operators import duplicates, quality, reports, sketches
+from soundframe.operators import drivers, duplicates, quality, reports, sketches, songs
 from soundframe.session import fresh_path
 from soundframe.sources import read_catalogue, read_lookups, table_path, type_catalogue, write_table
 from soundframe.operators.quality import CHECKED_COLUMNS
 from soundframe.sources.catalogue import (
     FLAG_COLUMNS,
+    NUMERIC_FEATURES,
     SENTIMENT_COLUMNS,
     TEXT_COLUMNS,
     TYPED_CATALOGUE_SQL,
@@ -46,6 +47,17 @@ def catalogue_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(found.schema).parquet(path).select("row_id", "kept_row_id", "identical")
 
 
+def catalogue_song_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One merged record per song, written as a table and returned as stored."""
+    catalogue, tracks = (spark.read.parquet(table_path(tables_dir, name)) for name in ("song_catalogue", "catalogue_tracks"))
+    return write_table(songs.song_master(catalogue, tracks), fresh_path(spark, "song_master"))
+
+
+def popularity_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each feature goes with popularity, alone and beside the others."""
+    return drivers.popularity_drivers(load_catalogue(spark, tables_dir))
+
+
 def catalogue_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per checked catalogue column: NULL values, present but unreadable values, and the row count."""
     return quality.catalogue_quality_counts(read_catalogue(spark, table_path(tables_dir, "song_catalogue")))
@@ -396,3 +408,26 @@ SELECT a.row_id, a.kept_row_id,
   row({", ".join(f"a.{c}" for c in _STORED)}) IS NOT DISTINCT FROM row({", ".join(f"b.{c}" for c in _STORED)}) AS identical
 FROM songs a JOIN song_catalogue b ON b.row_id = a.kept_row_id
 """
+
+_LISTING_VALUES = {
+    "title": "nullif(trim(c.title), '')",
+    "artist": "nullif(trim(c.artist), '')",
+    "genre": "nullif(trim(c.genre), '')",
+    "release_date": "t.release_date",
+    "rap": "t.rap",
+    "k_pop": "t.k_pop",
+}
+
+CATALOGUE_SONG_MASTER_SQL = f"""
+WITH typed AS ({TYPED_CATALOGUE_SQL}),
+listings AS (
+  SELECT u.uri, t.row_id, {", ".join(f"{v} AS {c}" for c, v in _LISTING_VALUES.items())}, {", ".join(f"t.{c}" for c in NUMERIC_FEATURES)}
+  FROM typed t JOIN song_catalogue c USING (row_id) JOIN catalogue_tracks u USING (row_id) WHERE u.uri IS NOT NULL),
+{", ".join(
+    f"best_{c} AS (SELECT uri, first({c} ORDER BY n DESC, r) AS {c} FROM (SELECT uri, {c}, count(*) AS n, min(row_id) AS r"
+    f" FROM listings WHERE {c} IS NOT NULL GROUP BY uri, {c}) GROUP BY uri)"
+    for c in _LISTING_VALUES)},
+medians AS (SELECT uri, count(*) AS listings, {", ".join(f"median({c}) AS {c}" for c in NUMERIC_FEATURES)} FROM listings GROUP BY uri)
+SELECT uri, listings, {", ".join(_LISTING_VALUES)}, {", ".join(NUMERIC_FEATURES)}
+FROM medians {" ".join(f"LEFT JOIN best_{c} USING (uri)" for c in _LISTING_VALUES)}
+"""

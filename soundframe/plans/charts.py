@@ -127,6 +127,11 @@ def chart_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chart_ops.chart_week_over_week(load_charts(spark, tables_dir))
 
 
+def chart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track's unbroken runs on each market's chart."""
+    return chart_ops.chart_runs(load_charts(spark, tables_dir))
+
+
 def catalogue_chart_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Popularity of every catalogue listing, calculated from the daily charts of its market."""
     listings = spark.read.parquet(table_path(tables_dir, "song_catalogue")).select("row_id", "country")
@@ -226,3 +231,18 @@ SELECT c.row_id, CAST(count(d.date) AS BIGINT) AS chart_days, min(d.position) AS
 FROM song_catalogue c LEFT JOIN catalogue_tracks t USING (row_id)
 LEFT JOIN days d ON d.uri = t.uri AND d.country = c.country GROUP BY c.row_id
 """
+
+CHART_RUNS_SQL = """
+WITH days AS (
+  SELECT uri, country, date, min(position) AS position FROM chart_entries
+  WHERE uri IS NOT NULL AND country IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
+starts AS (
+  SELECT *, CASE WHEN lag(date) OVER w = date - 1 THEN 0 ELSE 1 END AS starts FROM days
+  WINDOW w AS (PARTITION BY uri, country ORDER BY date)),
+numbered AS (SELECT *, CAST(sum(starts) OVER (PARTITION BY uri, country ORDER BY date) AS INTEGER) AS run FROM starts),
+runs AS (
+  SELECT uri, country, run, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days,
+    min(position) AS best_position
+  FROM numbered GROUP BY ALL)
+SELECT *, CAST(start_date - lag(end_date) OVER (PARTITION BY uri, country ORDER BY run) - 1 AS INTEGER) AS days_away FROM runs
+"""

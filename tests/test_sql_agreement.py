@@ -38,6 +38,8 @@ CASES = {
     "find_song": (catalogue.find_song, catalogue.FIND_SONG_SQL),
     "catalogue_duplicates": (catalogue.catalogue_duplicates, catalogue.CATALOGUE_DUPLICATES_SQL),
     "catalogue_market_coverage": (catalogue.catalogue_market_coverage, catalogue.CATALOGUE_MARKET_COVERAGE_SQL),
+    "catalogue_song_master": (catalogue.catalogue_song_master, catalogue.CATALOGUE_SONG_MASTER_SQL),
+    "chart_runs": (charts.chart_runs, charts.CHART_RUNS_SQL),
     "chart_week_over_week": (charts.chart_week_over_week, charts.CHART_WEEK_OVER_WEEK_SQL),
     "catalogue_chart_popularity": (charts.catalogue_chart_popularity, charts.CATALOGUE_CHART_POPULARITY_SQL),
     "ingest_chart_entries": (charts.ingest_chart_entries, charts.INGEST_CHART_ENTRIES_SQL),
