@@ -2,10 +2,9 @@
 
 N-grams have one order for all documents: those that a sample of documents shows to be common come
 last. Two linked sets must then have one of their first n-grams in common, as too few are left behind
-these for the wanted overlap. A tile is the set of documents that share such an n-gram. Each document
-enters as many tiles as its set may differ in n-grams, plus one, whatever its length; no linked pair is
-missed, and documents that merely share a well-known passage rarely meet. In a tile, sets are only
-compared within a band of similar sizes.
+these for the wanted overlap. A tile is the set of documents of two neighbouring size bands that share
+such an n-gram. The number of tiles of a document stays in proportion to its set; no linked pair is
+missed, and documents that merely share a passage rarely meet.
 
 Inside a tile the smallest document is compared first, so a large group of near copies is joined by
 one comparison each. Only members left unconnected are then compared with one another. Before any
@@ -18,6 +17,8 @@ Documents with equal sets are one node throughout, so copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -46,11 +47,26 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     return np.unique(sequence_hashes(words, tuple(range(min(length, len(words))))))
 
 
+@lru_cache(maxsize=None)
+def bands(percent: int, largest: int) -> list[int]:
+    """Lowest set size of each band; linked sets lie in the same or in neighbouring bands."""
+    lows = [1]
+    while lows[-1] <= largest:
+        lows.append(max(lows[-1] + 1, ceil(lows[-1] * 100 / percent)))
+    return lows
+
+
 def tile_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The first n-grams of a sorted set, one more than it may lack in a linked set; ``common`` ones come last."""
+    """Keys of all tiles that a sorted set belongs to: its first n-grams, ``common`` ones last, within a band.
+
+    In its own band a set enters one n-gram more than it may lack in a linked set. In the next band it
+    only meets larger sets, of which it must hold a larger share, so fewer n-grams do.
+    """
     late = common[np.searchsorted(common, shingles).clip(max=len(common) - 1)] == shingles if len(common) else np.zeros(len(shingles), bool)
-    lacking = len(shingles) * (100 - percent) // 100
-    return np.concatenate([shingles[~late], shingles[late]])[: lacking + 1]
+    ordered, size = np.concatenate([shingles[~late], shingles[late]]), len(shingles)
+    band = int(np.searchsorted(bands(percent, 1 << size.bit_length()), size, "right"))
+    lacking = (size * (100 - percent) // 100, size * (100 - percent) // (100 + percent))
+    return np.concatenate([mixed(ordered[: n + 1] + np.uint64((band + i) << 40)) for i, n in enumerate(lacking)])
 
 
 def signature(shingles: np.ndarray, bits: int = SIGNATURE_WORDS * 64) -> np.ndarray:
@@ -238,13 +254,11 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
 
     # Members that their head did not connect: compare them with the others of the tile's family.
     groups = components(links)
-    known = slim.join(groups, slim["node"] == groups["id"], "left").select(
-        "node", "n_shingles", "signature", "long_signature", F.coalesce("component", "node").alias("component")
-    )
-    family = met.unionAll(met.select("head", F.col("head").alias("node")).distinct()).join(known, "node")
+    family = met.unionAll(met.select("head", F.col("head").alias("node")).distinct()).join(groups.withColumnRenamed("id", "node"), "node", "left")
+    family = family.withColumn("component", F.coalesce("component", "node"))
     split = family.groupBy("head").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
     split = split.where("x < y and n > 2").select("head", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("slices"))
-    more = likely_pairs(family.where("node <> head").join(split, "head"), percent).distinct()
+    more = likely_pairs(family.where("node <> head").join(split, "head").join(slim, "node"), percent).distinct()
     joined = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))  # stands for all first links
     groups = components(joined.unionAll(linked_pairs(more, docs, slim, length, percent)))
     found = nodes.select(*SET_KEY, "node").join(groups, F.col("node") == F.col("id"), "left")
