@@ -11,12 +11,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from soundframe.plans import catalogue, charts, clustering, features
+from soundframe.plans import catalogue, charts, clustering, features, listening
 
 
 def jobs() -> dict:
     found = {}
-    for module in (catalogue, charts, features, clustering):
+    for module in (catalogue, charts, features, clustering, listening):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith(("_", "load_")):
                 continue
