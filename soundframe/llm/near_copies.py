@@ -56,7 +56,7 @@ def bands(percent: int, largest: int) -> list[int]:
     return lows
 
 
-def tile_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+def tile_keys(shingles: np.ndarray, percent: int, common: np.ndarray, banded: bool = True) -> np.ndarray:
     """Keys of all tiles that a sorted set belongs to: its first n-grams, ``common`` ones last, within a band.
 
     In its own band a set enters one n-gram more than it may lack in a linked set. In the next band it
@@ -64,6 +64,8 @@ def tile_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndar
     """
     late = common[np.searchsorted(common, shingles).clip(max=len(common) - 1)] == shingles if len(common) else np.zeros(len(shingles), bool)
     ordered, size = np.concatenate([shingles[~late], shingles[late]]), len(shingles)
+    if not banded:
+        return ordered[: size * (100 - percent) // 100 + 1]
     band = int(np.searchsorted(bands(percent, 1 << size.bit_length()), size, "right"))
     lacking = (size * (100 - percent) // 100, size * (100 - percent) // (100 + percent))
     return np.concatenate([mixed(ordered[: n + 1] + np.uint64((band + i) << 40)) for i, n in enumerate(lacking)])
@@ -102,7 +104,7 @@ def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
     return np.sort(found.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def shingle_rows(docs: DataFrame, length: int, percent: int | None, common: Broadcast | None = None) -> DataFrame:
+def shingle_rows(docs: DataFrame, length: int, percent: int | None, common: Broadcast | None = None, banded: bool = True) -> DataFrame:
     """``doc_id`` and the set's size and print, with its tiles and signatures, or without ``percent`` with the set."""
     names = ["tiles", "signature", "long_signature"] if percent else ["shingles"]
 
@@ -115,7 +117,7 @@ def shingle_rows(docs: DataFrame, length: int, percent: int | None, common: Broa
                 for s in sets
             ]
             columns = [np.array([x[i] for x in sums], np.int64) for i in range(3)]
-            lists = [[tile_keys(s, percent, common.value) for s in sets], *(list(map(f, sets)) for f in (signature, long_signature))] if percent else [sets]
+            lists = [[tile_keys(s, percent, common.value, banded) for s in sets], *(list(map(f, sets)) for f in (signature, long_signature))] if percent else [sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns), *(list_array(x, np.int64) for x in lists)],
                 ["doc_id", *SET_KEY, *names],
@@ -215,17 +217,20 @@ def likely_pairs(family: DataFrame, percent: int) -> DataFrame:
     return tiles.mapInArrow(compare, "a long, b long")
 
 
-def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80, banded: bool = True) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
     Two documents are linked when their sets of ``length``-word n-grams have a Jaccard similarity of
     at least ``percent`` / 100. ``component_id`` is the smallest ``doc_id`` that can be reached over
     links. Documents without words are linked with nothing. Rows without ``doc_id`` get the component
     of their text, if any other document has it or is linked with it.
+
+    Without ``banded`` tiles, sizes are only compared inside them: a third fewer keys travel, which pays
+    where texts share few passages. The result is the same.
     """
     work_root(docs.sparkSession)
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, length))
-    rows = shingle_rows(docs, length, percent, common).checkpoint()
+    rows = shingle_rows(docs, length, percent, common, banded).checkpoint()
     nodes = (
         rows.where("n_shingles > 0 and doc_id is not null")
         .groupBy(SET_KEY)
