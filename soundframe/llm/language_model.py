@@ -1,43 +1,54 @@
 """How likely texts are under a hidden Markov model of the corpus.
 
-Word counts are taken over all training texts, and every word is an outcome of the model of its own.
-The latent states are trained by Baum-Welch: every pass runs over all training texts, and only expected
-counts leave the tasks. Texts are turned into outcomes once, which all passes then read. A text's score
-is the exact likelihood of its whole sequence.
+Latent states are trained by Baum-Welch: every pass runs over all training texts, and only expected
+counts leave the tasks. A text's score is the exact likelihood of its whole sequence.
 
-The probabilities of frequent words fit into every task. Those of all others stay in a table, which is
-joined to the texts in every pass; where the line is drawn changes no result.
+Every word has its own probability in each state. The frequent ones fit into every task and are learned in all
+passes. Any other word stands for its ending while the states are trained; the last expected counts of the
+word itself are then summed up over the corpus and joined to the texts that hold it.
 """
 
 from __future__ import annotations
 
+import itertools
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from soundframe.llm.text import CACHE_WORDS, list_array, small_batches, utf8
+from soundframe.llm.text import CACHE_WORDS, small_batches, utf8
 from soundframe.session import work_root
 from soundframe.sources.paths import table_path
 
 STATES = 6
 PASSES = 3
-KNOWN_WORDS = 1 << 18  # words whose counts and probabilities every task holds, a bound on what is broadcast
-END, UNSEEN, FIRST_WORD = 0, 1, 2  # outcomes; held words follow each other from the last on
-RARE = -1  # stands for a word whose probabilities come through the join
+HELD_WORDS = 1 << 18  # frequent words that every task holds, a bound on what is broadcast
+ENDINGS = 1 << 12  # outcomes that stand for all other words while states are trained
+ENDING_BYTES = 3
+END, FIRST_WORD = 0, 1 + ENDINGS  # outcomes: the end of a text, endings, held words
 SMOOTHING = 0.1
 PRIOR = 10  # expected words in each state that follow the counts of the whole corpus
-WEIGHTS = [f"s{i}" for i in range(STATES)]
-STRETCH = 64  # words handled at once; training sequences are this long, scored ones whole
+STRETCH = 64  # words handled at once
+BATCH_BYTES = 1 << 20
 RESCALED = 8  # words between two rescalings of a product; their probabilities stay far above underflow
 
 
+def bounded_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` in ``column``; only a longer text exceeds it, alone."""
+    for batch in small_batches(batches):
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        starts = [0, *(np.flatnonzero(np.diff(size // BATCH_BYTES)) + 1), batch.num_rows]
+        for start, end in itertools.pairwise(starts):
+            yield batch.slice(start, end - start)
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, n)`` over all of ``texts``, summed up in the tasks before it travels."""
 
@@ -57,291 +68,298 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words of ``counts``, ``most`` at most; words of about the same count stay together."""
+    level = F.floor(F.log2("n") * 8)
+    found, lowest = 0, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        found += row["count"]
+        if found > most:
+            break
+        lowest = row["level"]
+    return counts.where(F.lit(False) if lowest is None else level >= lowest)
+
+
+@dataclass
+class Stretches:
+    """Sequences cut into columns of ``STRETCH`` outcomes, longest column first."""
+
+    seen: np.ndarray  # places x columns
+    size: np.ndarray
+    column: np.ndarray  # of each stretch, in the order of the texts
+    counts: np.ndarray  # stretches of each text
+
+    @classmethod
+    def of(cls, seen: np.ndarray, lengths: np.ndarray) -> Stretches:
+        """Of sequences laid end to end."""
+        counts = -(-lengths // STRETCH)
+        size = np.full(counts.sum(), STRETCH)
+        size[np.cumsum(counts) - 1] = lengths - (counts - 1) * STRETCH
+        padded = np.zeros((len(size), STRETCH), np.int64)
+        padded[np.arange(STRETCH) < size[:, None]] = seen
+        order = np.argsort(-size, kind="stable")
+        return cls(np.ascontiguousarray(padded[order].T), size[order], np.argsort(order), counts)
+
+    def active(self) -> list[int]:
+        """Columns that reach each place."""
+        return [int((self.size > t).sum()) for t in range(self.size.max(initial=0))]
+
+
 @dataclass
 class States:
     """Probabilities of the first state, of the next one, and of the outcomes in each state."""
 
     first: np.ndarray
     step: np.ndarray
-    emit: np.ndarray  # outcomes x states
-
-    def expected(self, seen: np.ndarray, length: np.ndarray) -> States:
-        """Expected counts over sequences, given step by step and longest first: the forward-backward recursion."""
-        longest, n = seen.shape
-        active = [int((length > t).sum()) for t in range(longest)]
-        outcome, step = np.ascontiguousarray(self.emit.T), self.step
-        b = [outcome.take(seen[t, :m], axis=1) for t, m in enumerate(active)]
-        states = np.zeros((longest, STATES, n))
-        for t, m in enumerate(active):
-            now = b[t] * (step.T @ states[t - 1, :, :m] if t else self.first[:, None])
-            scale = now.sum(0)
-            np.divide(now, scale, out=states[t, :, :m])
-            b[t] /= scale
-        back, steps = np.ones((STATES, n)), np.zeros((STATES, STATES))
-        for t in range(longest - 1, 0, -1):
-            m = active[t]
-            ahead = b[t] * back[:, :m]
-            steps += states[t - 1, :, :m] @ ahead.T
-            states[t, :, :m] *= back[:, :m]
-            back[:, :m] = step @ ahead
-        states[0] *= back
-        emit = [np.bincount(seen.ravel(), states[:, s].ravel(), len(self.emit)) for s in range(STATES)]
-        return States(states[0].sum(1), steps * step, np.stack(emit, axis=1))
-
-    def log10_likelihoods(self, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Of whole sequences, laid end to end in ``seen``.
+    emit: np.ndarray  # outcomes x states; a factor common to all states of an outcome changes no expected count
 
-        The forward recursion is a product of matrices, one for each word. The products of all
-        stretches are formed side by side; each sequence then multiplies its own in order.
-        """
-        padded, size, order = stretches(seen, lengths)
-        outcome, n = np.ascontiguousarray(self.emit.T), len(size)
-        # By the state reached, the state before the stretch, and the stretch.
+    def products(self, cut: Stretches, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each column, the product of its words' matrices (state before x state reached) and its log10 scale."""
+        n = len(cut.size)
         product = np.repeat(np.eye(STATES)[:, :, None], n, axis=2)
         log = np.zeros(n)
-        for t, words in enumerate(padded):
-            m = int((size > t).sum())
+        for t, m in enumerate(cut.active()):
             moved = (self.step.T @ product[:, :, :m].reshape(STATES, -1)).reshape(STATES, STATES, m)
-            moved *= outcome.take(words[:m], axis=1)[:, None, :]
+            moved *= outcome.take(cut.seen[t, :m], axis=1)[:, None, :]
             if t % RESCALED == RESCALED - 1:
                 top = moved.max(axis=(0, 1))
                 moved /= top
                 log[:m] += np.log10(top)
             product[:, :, :m] = moved
-        place = np.argsort(order)
-        product, log = product.transpose(2, 1, 0)[place], log[place]
-        out, at = np.zeros(len(lengths)), 0
+        return product.transpose(2, 1, 0), log
+
+    def ends(self, cut: Stretches, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The states before each column given the text so far, how well each state after it explains the rest, and each text's log10 likelihood."""
+        product, scale = self.products(cut, outcome)
+        order = np.argsort(-cut.counts, kind="stable")
+        counts, start = cut.counts[order], (np.cumsum(cut.counts) - cut.counts)[order]
+        columns = [cut.column[start[: (counts > k).sum()] + k] for k in range(counts.max(initial=0))]
+        before, after = np.empty((len(scale), STATES)), np.empty((len(scale), STATES))
         # A step leads to the first state too: start from the states that would lead to it.
-        start = np.linalg.solve(self.step.T, self.first)
-        for i, n in enumerate(-(-lengths // STRETCH)):
-            now = start
-            for k in range(at, at + n):
-                now = now @ product[k]
-                total = now.sum()
-                out[i] += log[k] + np.log10(total)
-                now = now / total
-            at += n
-        return out
-
-
-def stretches(seen: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequences laid end to end, cut into columns of ``STRETCH``, longest first; the columns' lengths and old places."""
-    counts = -(-lengths // STRETCH)
-    size = np.full(counts.sum(), STRETCH)
-    size[np.cumsum(counts) - 1] = lengths - (counts - 1) * STRETCH
-    padded = np.zeros((len(size), STRETCH), np.int64)
-    padded[np.arange(STRETCH) < size[:, None]] = seen
-    order = np.argsort(-size, kind="stable")
-    return np.ascontiguousarray(padded[order].T), size[order], order
-
-
-@dataclass
-class Vocabulary:
-    """The most frequent words in order, each with its count, and the totals over all words."""
-
-    words: list[bytes]
-    counts: np.ndarray
-    tokens: int  # with one end for each text
-    types: int  # distinct tokens, the end included
-    texts: int
+        now = np.tile(np.linalg.solve(self.step.T, self.first), (len(counts), 1))
+        log = np.zeros(len(counts))
+        for at in columns:
+            before[at] = now[: len(at)]
+            moved = np.einsum("ns,nst->nt", now[: len(at)], product[at])
+            total = moved.sum(1)
+            log[: len(at)] += scale[at] + np.log10(total)
+            now[: len(at)] = moved / total[:, None]
+        back = np.ones((len(counts), STATES))
+        for at in reversed(columns):
+            after[at] = back[: len(at)]
+            moved = np.einsum("nst,nt->ns", product[at], back[: len(at)])
+            back[: len(at)] = moved / moved.max(1, keepdims=True)
+        return before.T, after.T, log[np.argsort(order)]
 
-    def sequences(self, texts: list[bytes], index: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-        """Words of the texts, the places of all words and ends in the vocabulary, and the lengths."""
-        words = [t.lower().split() for t in texts]
-        end = len(self.words) + 1
-        places = [np.fromiter(map(index.get, w, repeat(end - 1)), np.int64, len(w)) for w in words]
-        flat = np.concatenate([x for p in places for x in (p, [end])]).astype(np.int64)
-        return words, flat, np.array([len(w) + 1 for w in words])
+    def log10_likelihoods(self, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Of whole sequences, laid end to end in ``seen``."""
+        return self.ends(Stretches.of(seen, lengths), np.ascontiguousarray(self.emit.T))[2]
 
-    def outcomes(self, places: np.ndarray) -> np.ndarray:
-        end = len(self.words) + 1
-        return np.where(places == end, END, np.where(places < end - 1, places + FIRST_WORD, RARE))
+    def expected(self, seen: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected counts of first states and of steps, and the share of each state in each outcome of ``seen``.
 
-    def shares(self) -> np.ndarray:
-        """Smoothed counts of the outcomes that every task holds."""
-        return np.r_[self.texts, 0, self.counts] + SMOOTHING
+        This is the forward-backward recursion over whole sequences: inside all stretches side by
+        side, between the states before and after each of them.
+        """
+        cut, outcome, step = Stretches.of(seen, lengths), np.ascontiguousarray(self.emit.T), self.step
+        before, after, _ = self.ends(cut, outcome)
+        active = cut.active()
+        b = [outcome.take(cut.seen[t, :m], axis=1) for t, m in enumerate(active)]
+        states = np.zeros((STRETCH, STATES, len(cut.size)))
+        for t, m in enumerate(active):
+            now = b[t] * (step.T @ (states[t - 1, :, :m] if t else before))
+            scale = now.sum(0)
+            np.divide(now, scale, out=states[t, :, :m])
+            b[t] /= scale
+        last = states[cut.size - 1, :, np.arange(len(cut.size))].T
+        back, steps = after / (last * after).sum(0), np.zeros((STATES, STATES))
+        begins = cut.column[np.cumsum(cut.counts) - cut.counts]
+        before[:, begins] = 0  # no step leads to the first word of a text
+        for t in range(len(active) - 1, -1, -1):
+            m = active[t]
+            ahead = b[t] * back[:, :m]
+            steps += (states[t - 1, :, :m] if t else before) @ ahead.T
+            states[t, :, :m] *= back[:, :m]
+            back[:, :m] = step @ ahead
+        shares = states.transpose(2, 0, 1)[cut.column]
+        return states[0][:, begins].sum(1), steps * step, shares[np.arange(STRETCH) < cut.size[cut.column][:, None]]
 
-    def total(self) -> float:
-        """Smoothed count of all outcomes, the end among them even if no text was seen."""
-        return self.tokens + SMOOTHING * (max(self.types, 1) + 1)
 
+class Outcomes(dict):
+    """The outcome of each word: its own if it is held, else that of its ending."""
 
-def first_weights(counts: DataFrame) -> DataFrame:
-    """``(id, n, word)`` with a weight in each state: the count, changed by up to half in a way that the word decides."""
-    steps = 1 << 20
-    shift = [F.pmod(F.xxhash64("word", F.lit(i)), F.lit(steps)) / steps + 0.5 for i in range(STATES)]
-    return counts.select("id", "n", "word", *(((F.col("n") + SMOOTHING) * x).alias(c) for c, x in zip(WEIGHTS, shift, strict=True)))
+    def __init__(self, held: list[bytes]):
+        super().__init__(zip(held, range(FIRST_WORD, FIRST_WORD + len(held)), strict=True))
+        self[None] = END
 
+    def __missing__(self, word: bytes) -> int:
+        return 1 + zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
 
-def laid_out(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The outcomes of all sequences end to end, and the lengths."""
-    found = [np.frombuffer(x, "<i4") for x in batch.column("sequence").to_pylist()]
-    return np.concatenate(found), np.array([len(x) for x in found])
+    def of(self, texts: list[bytes]) -> tuple[list[bytes | None], np.ndarray, np.ndarray]:
+        """Words of all texts, each text followed by None as its end; their outcomes; the texts' lengths."""
+        words: list[bytes | None] = []
+        lengths = []
+        for text in texts:
+            found = text.lower().split()
+            words += found
+            words.append(None)
+            lengths.append(len(found) + 1)
+        sizes = np.array(lengths, np.int64)
+        return words, np.fromiter(map(self.__getitem__, words), np.int64, len(words)), sizes
 
 
 @dataclass
-class Model:
-    """The states with the outcomes that every task holds, and the weights of all outcomes together."""
+class Corpus:
+    """What the training texts hold: the frequent words with their counts, and totals over all words."""
 
-    states: States
-    totals: np.ndarray
+    words: list[bytes]
+    counts: np.ndarray
+    tokens: int  # with one end for each text
+    types: int  # distinct tokens, the end included
+    texts: int
 
-    def of_batch(self, batch: pa.RecordBatch) -> tuple[States, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The states with the outcomes of a batch alone, its sequences in these outcomes, and their lengths.
+    def total(self) -> float:
+        """Smoothed count of all outcomes: every token, and one that stands for the unseen."""
+        return self.tokens + SMOOTHING * (self.types + 1)
 
-        The held outcomes come first and are returned next; the ids of the joined words come last.
-        """
-        emit = self.states.emit
-        _, ids, _, *weights = batch.column("rare").flatten().flatten()
-        joined = np.stack([w.to_numpy(zero_copy_only=False) for w in weights], axis=1).astype(float) / self.totals
-        joined = np.where(np.isnan(joined), emit[UNSEEN], joined)
-        seen, lengths = laid_out(batch)
-        seen = seen.astype(np.int64)
-        seen[seen == RARE] = len(emit) + np.arange(len(joined))
-        used, seen = np.unique(seen, return_inverse=True)
-        held = used[: len(used) - len(joined)]
-        states = States(self.states.first, self.states.step, np.concatenate([emit[held], joined]))
-        return states, seen, lengths, held, ids.to_numpy(zero_copy_only=False)
-
-
-def with_rare_words(rows: DataFrame, rare: DataFrame, weights: DataFrame) -> DataFrame:
-    """``rows`` with the ids, counts and weights of their words that tasks don't hold, in the order of the text."""
-    found = rare.join(weights.select("id", *WEIGHTS), "id", "left").groupBy("row")
-    return rows.join(found.agg(F.array_sort(F.collect_list(F.struct("place", "id", "n", *WEIGHTS))).alias("rare")), "row", "left")
-
-
-def train(sequences: DataFrame, rare: DataFrame, counts: DataFrame, vocabulary: Vocabulary, held: np.ndarray) -> tuple[Model, DataFrame]:
-    """Baum-Welch over all of ``sequences``: the model, and the weights of the words that tasks don't hold."""
-    context = sequences.sparkSession.sparkContext
-    shares, total = vocabulary.shares(), vocabulary.total()
-    weights = first_weights(counts)
-    ends = shares[:FIRST_WORD, None] * np.random.default_rng(5).uniform(0.5, 1.5, (FIRST_WORD, STATES))
-    totals = ends.sum(0) + np.array(weights.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in WEIGHTS)).first())
-    states = States(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.4 / STATES) + 0.6 * np.eye(STATES), np.concatenate([ends, held]) / totals)
-    model = Model(states, totals)
+
+def train(texts: DataFrame, corpus: Corpus, outcomes: Broadcast) -> tuple[States, States, np.ndarray]:
+    """Baum-Welch over all of ``texts``: the last two models, and the weights in each state that the last adds up to."""
+    context = texts.sparkSession.sparkContext
+    total = corpus.total()
+    counts = np.r_[corpus.texts, np.ones(ENDINGS), corpus.counts] + SMOOTHING
+    emit = counts[:, None] * np.random.default_rng(5).uniform(0.5, 1.5, (len(counts), STATES)) / total
+    model = States(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.4 / STATES) + 0.6 * np.eye(STATES), np.asfortranarray(emit))
     for _ in range(PASSES):
-        shared = context.broadcast(model)
+        last, shared = model, context.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
-            def out(rows: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *map(pa.array, found.T)], ["row", *WEIGHTS])
-
-            model = shared.value
-            total = np.zeros((1 + STATES + len(model.states.emit), STATES))
-            for batch in small_batches(batches):
-                states, seen, lengths, held, ids = model.of_batch(batch)
-                part = states.expected(*stretches(seen, lengths)[:2])
-                total[: 1 + STATES] += np.concatenate([part.first[None], part.step])
-                total[1 + STATES + held] += part.emit[: len(held)]
-                if len(ids):
-                    yield out(-1 - ids, part.emit[len(held) :])
-            rows = np.flatnonzero(total.any(axis=1))
-            yield out(rows, total[rows])
-
-        found = with_rare_words(sequences.select("row", "sequence"), rare, weights).select("sequence", "rare")
-        found = found.mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in WEIGHTS))
-        sums = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in WEIGHTS)).checkpoint()
-        here = sums.where("row >= 0").toPandas()
-        expected = np.zeros((1 + STATES + len(shares), STATES))
-        expected[here["row"].to_numpy(np.int64)] = here[WEIGHTS].to_numpy()
-        first, step = expected[0] + SMOOTHING, expected[1 : 1 + STATES] + SMOOTHING
-        emit = expected[1 + STATES :] + SMOOTHING / STATES + PRIOR * (shares / total)[:, None]
+            model, index = shared.value, outcomes.value
+            sums = np.zeros((1 + STATES + len(model.emit), STATES))
+            for batch in bounded_batches(batches, "text"):
+                _, seen, lengths = index.of(utf8(batch.column("text")))
+                first, steps, shares = model.expected(seen, lengths)
+                sums[0] += first
+                sums[1 : 1 + STATES] += steps
+                for s in range(STATES):
+                    sums[1 + STATES :, s] += np.bincount(seen, shares[:, s], len(model.emit))
+            rows = np.flatnonzero(sums.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *map(pa.array, sums[rows].T)], ["row", *names])
+
+        names = [f"s{i}" for i in range(STATES)]
+        found = texts.select("text").mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in names))
+        here = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in names)).toPandas()
+        sums = np.zeros((1 + STATES + len(counts), STATES))
+        sums[here["row"].to_numpy(np.int64)] = here[names].to_numpy()
+        first, step, words = sums[0] + SMOOTHING, sums[1 : 1 + STATES] + SMOOTHING, sums[1 + STATES :]
         # The expected counts of a word in all states add up to its count.
-        share = (sum(map(F.col, WEIGHTS)) + SMOOTHING) / total
-        weights = sums.where("row < 0").select(
-            (-1 - F.col("row")).alias("id"), *((F.col(c) + SMOOTHING / STATES + PRIOR * share).alias(c) for c in WEIGHTS)
-        )
-        totals = emit.sum(0) + np.array(weights.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in WEIGHTS)).first())
+        totals = words.sum(0) + (corpus.types + 1) * SMOOTHING / STATES + PRIOR
+        emit = weights(words, words.sum(1, keepdims=True), total) / totals
         # A little identity keeps the step matrix invertible.
         step = 0.999 * step / step.sum(1, keepdims=True) + 0.001 * np.eye(STATES)
-        model = Model(States(first / first.sum(), step, emit / totals), totals)
-    return model, weights
+        # Stored state by state, as the recursions read it.
+        model = States(first / first.sum(), step, np.asfortranarray(emit))
+    return last, model, totals
+
+
+def weights(expected: np.ndarray, n: np.ndarray, total: float) -> np.ndarray:
+    """Weights of words in each state, from their expected counts there and their counts."""
+    return expected + SMOOTHING / STATES + PRIOR * (n + SMOOTHING) / total
+
+
+def other_words(docs: DataFrame, model: States, outcomes: Broadcast) -> DataFrame:
+    """For each text of ``docs``, the words that tasks don't hold, with counts and expected counts over all training texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = outcomes.value
+        for batch in bounded_batches(batches, "text"):
+            words, seen, lengths = index.of(utf8(batch.column("text")))
+            shares = shared.value.expected(seen, lengths)[2].astype(np.float32)
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(len(seen)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            at = np.flatnonzero((seen != END) & (seen < FIRST_WORD))
+            rows = batch.select(["doc_id", "print", "training"]).take(pa.array(text[at]))
+            bounds = np.arange(0, STATES * len(at) + 1, STATES, dtype=np.int32)
+            own = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shares[at].ravel()))
+            found = [pa.array(place[at], pa.int32()), pa.array([words[i] for i in at], pa.binary()), own]
+            yield pa.RecordBatch.from_arrays([*rows.columns, *found], ["doc_id", "print", "training", "place", "word", "shares"])
+
+    schema = "doc_id long, print long, training boolean, place int, word binary, shares array<float>"
+    # No word here is among the most frequent of the corpus, so none makes up much of a partition.
+    same = Window.partitionBy("word")
+    learned = [F.sum(F.when(F.col("training"), F.get("shares", F.lit(i))).otherwise(0)).over(same).cast("float") for i in range(STATES)]
+    found = docs.mapInArrow(find, schema).select(
+        "doc_id", "print", "place", F.count_if("training").over(same).alias("n"), F.array(*learned).alias("expected")
+    )
+    # Repeated rows of one id and text find the same words at the same places.
+    return found.groupBy("doc_id", "print").agg(F.array_sort(F.collect_set(F.struct("place", "n", "expected"))).alias("others"))
 
 
-def score_texts(
-    docs: DataFrame, training: Column, known_words: int = KNOWN_WORDS, outcomes: int = KNOWN_WORDS + FIRST_WORD
-) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, held_words: int = HELD_WORDS) -> DataFrame:
     """Score every row of ``docs`` with a model of those where ``training`` holds.
 
     Adds ``n_tokens``, ``n_known`` (tokens found in training), ``train_tokens``, ``base_score`` (each
     token by its count alone) and ``score`` to ``doc_id``. A missing text is an empty one: its end
-    alone. Without training texts all tokens are unknown, and equally likely.
+    alone. Without training texts all tokens are unknown, and equally likely. Repeated rows each get
+    their own result.
 
-    ``known_words`` and ``outcomes`` (words, the end and the unseen) bound what every task holds in
-    memory, not what the model learns.
+    ``held_words`` bounds what every task holds in memory. All other words are learned too, but stand for
+    their endings until the last pass.
     """
     work_root(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     texts = docs.where(training).select("text")
-    counts = word_counts(texts).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    counts = word_counts(texts).checkpoint()
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts = texts.count()
-    top = first_weights(counts).orderBy(F.desc("n"), "word").limit(min(known_words, outcomes - FIRST_WORD)).toPandas()
+    top = frequent(counts, held_words).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words = [bytes(w) for w in top["word"]]
-    vocabulary = Vocabulary(words, top["n"].to_numpy(float), size[0] + n_texts, size[1] + bool(n_texts), n_texts)
-    shared = context.broadcast(vocabulary)
+    corpus = Corpus(words, top["n"].to_numpy(float), size[0] + n_texts, size[1] + bool(n_texts), n_texts)
+    outcomes = context.broadcast(Outcomes(words))
+    last, model, totals = train(texts, corpus, outcomes)
+    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("print"), F.coalesce(training, F.lit(False)).alias("training"))
+    others = other_words(marked, last, outcomes)
+    trained = context.broadcast(model)
+    logs = np.log10(np.r_[n_texts, np.zeros(ENDINGS), corpus.counts] + SMOOTHING)
+    total, base_total = corpus.total(), float(np.log10(corpus.tokens + SMOOTHING * (corpus.types + 1)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        index = {w: i for i, w in enumerate(known.words)}
-        # By place: the known words, words that aren't held here (added later), and the end.
-        logs = np.log10(np.r_[known.counts, 1 - SMOOTHING, known.texts] + SMOOTHING)
         for batch in small_batches(batches):
-            words, places, lengths = known.sequences(utf8(batch.column("text")), index)
-            starts = np.cumsum(lengths) - lengths
-            other = places == len(known.words)
-            seen = ~other & ((places < len(known.words)) | (known.texts > 0))
-            sequences = np.split(known.outcomes(places).astype("<i4"), starts[1:])
-            rare = [[w for w in ws if w not in index] for ws in words]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(lengths.astype(np.int64)),
-                    pa.array(np.add.reduceat(seen.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(logs[places], starts)),
-                    pa.array(rare, pa.list_(pa.binary())),
-                    batch.column("training"),
-                    pa.array([x.tobytes() for x in sequences]),
-                ],
-                [*sums, "others", "training", "sequence"],
-            )
-
-    sums = ["doc_id", "n_tokens", "n_held", "logs"]
-    schema = "doc_id long, n_tokens long, n_held long, logs double"
-    marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    rows = marked.mapInArrow(encode, schema + ", others array<binary>, training boolean, sequence binary")
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    # Words that training doesn't hold get ids that no word has, and different ones, so that they spread over tasks.
-    rare = (
-        rows.select("row", "training", F.posexplode("others").alias("place", "word"))
-        .join(counts, "word", "left")
-        .select("row", "training", "place", F.coalesce("id", -1 - F.col("row")).alias("id"), "n")
-        .checkpoint()
-    )
-    model, weights = train(rows.where("training"), rare.where("training"), counts, vocabulary, top[WEIGHTS].to_numpy(float))
-    trained = context.broadcast(model)
+            _, seen, lengths = outcomes.value.of(utf8(batch.column("text")))
+            parts = np.split(seen.astype("<u4"), np.cumsum(lengths)[:-1])
+            # Bytes of equal weight side by side: the high ones are mostly zero and pack well.
+            packed = [x.view(np.uint8).reshape(-1, 4).T.tobytes() for x in parts]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("print"), pa.array(packed, pa.binary())], ["doc_id", "print", "sequence"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            states, seen, lengths, *_ = trained.value.of_batch(batch)
-            rare = batch.column("rare")
-            n = np.nan_to_num(rare.flatten().flatten()[2].to_numpy(zero_copy_only=False).astype(float))
-            row = np.repeat(np.arange(len(rare)), rare.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            more = np.bincount(row, np.log10(n + SMOOTHING), len(rare))
-            n_more = np.bincount(row, n > 0, len(rare)).astype(np.int64)
-            found = [more, n_more, states.log10_likelihoods(seen, lengths)]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, sums), *map(pa.array, found)], [*sums, "more", "n_more", "score"])
-
-    scored = with_rare_words(rows.select("row", *sums, "sequence"), rare, weights).select(*sums, "sequence", "rare")
-    base_total = float(np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.types + 1)))
-    return scored.mapInArrow(score, f"{schema}, more double, n_more long, score double").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_held") + F.col("n_more")).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.col("more") - F.col("n_tokens") * base_total).alias("base_score"),
-        "score",
-    )
+        model = trained.value
+        for batch in bounded_batches(batches, "sequence"):
+            parts = [np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for x in batch.column("sequence").to_pylist()]
+            seen, lengths = np.concatenate(parts).astype(np.int64), np.array([len(x) for x in parts])
+            starts = np.cumsum(lengths) - lengths
+            _, n, expected = batch.column("others").flatten().flatten()
+            n = n.to_numpy(zero_copy_only=False).astype(float)
+            own = weights(expected.flatten().to_numpy().reshape(-1, STATES).astype(float), n[:, None], total) / totals
+            other = (seen != END) & (seen < FIRST_WORD)
+            base, known = logs[seen], (seen != END) | (n_texts > 0)
+            base[other], known[other] = np.log10(n + SMOOTHING), n > 0
+            used, seen = np.unique(np.where(other, END, seen), return_inverse=True)
+            seen[other] = len(used) + np.arange(len(n))
+            states = States(model.first, model.step, np.concatenate([model.emit[used], own]))
+            found = [
+                lengths,
+                np.add.reduceat(known.astype(np.int64), starts),
+                np.add.reduceat(base, starts) - lengths * base_total,
+                states.log10_likelihoods(seen, lengths),
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    rows = marked.mapInArrow(encode, "doc_id long, print long, sequence binary").alias("a")
+    same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & F.col("a.print").eqNullSafe(F.col("b.print"))
+    joined = rows.join(others.alias("b"), same, "left").select("a.doc_id", "sequence", "others")
+    scored = joined.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

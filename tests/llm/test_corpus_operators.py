@@ -200,7 +200,7 @@ def test_near_vectors(spark):
 def test_language_model(spark):
     texts = [*ODD_TEXTS, *(" ".join(random.Random(i).choices(["a", "b", "c", f"x{i}"], k=70)) for i in range(30))]
     docs = documents(spark, texts)
-    found = language_model.score_texts(docs, language_model.F.col("doc_id") % 5 != 0, known_words=4, outcomes=4).collect()
+    found = language_model.score_texts(docs, language_model.F.col("doc_id") % 5 != 0, held_words=4).collect()
     words = [[*(t or "").lower().split(), None] for t in texts]
     counts = {}
     for i, ws in enumerate(words):
@@ -220,8 +220,39 @@ def test_rare_words_have_states_of_their_own(spark):
     texts += ["the " * 900, "a1 a2 a3 a4 " * 5, "a1 b2 a3 b4 " * 5, "new words"]
     docs, learned = documents(spark, texts), language_model.F.col("doc_id") <= 60
     few, all_held = ({r.doc_id: r.score for r in language_model.score_texts(docs, learned, n).collect()} for n in (1, 1000))
-    assert few == pytest.approx(all_held)
-    assert few[61] > few[62] + 1
+    assert few[61] > few[62] + 1 and all_held[61] > all_held[62] + 1
+
+
+def test_expected_counts_equal_a_plain_forward_backward():
+    random = np.random.default_rng(4)
+    k = language_model.STATES
+    model = language_model.States(random.dirichlet(np.ones(k)), random.dirichlet(np.ones(k), k), random.dirichlet(np.ones(9), k).T)
+    seen, lengths = random.integers(0, 9, 430), np.array([64, 1, 65, 300])
+    first, steps, shares = np.zeros(k), np.zeros((k, k)), []
+    for part in np.split(seen, np.cumsum(lengths)[:-1]):
+        ahead, back = [model.first * model.emit[part[0]]], [np.ones(k)]
+        for outcome in part[1:]:
+            ahead.append((ahead[-1] @ model.step) * model.emit[outcome])
+        for outcome in part[:0:-1]:
+            back.insert(0, model.step @ (model.emit[outcome] * back[0]))
+        likelihood = ahead[-1].sum()
+        shares += [a * b / likelihood for a, b in zip(ahead, back, strict=True)]
+        first += shares[-len(part)]
+        for t in range(1, len(part)):
+            steps += np.outer(ahead[t - 1], model.emit[part[t]] * back[t]) * model.step / likelihood
+    for found, expected in zip(model.expected(seen, lengths), (first, steps, shares), strict=True):
+        np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_language_model_of_repeated_and_missing_rows(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "c d"), (None, "a b"), (None, None), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for learned, tokens in ((language_model.F.lit(True), 16), (language_model.F.lit(False), 0)):
+        found = language_model.score_texts(docs, learned, 1).collect()
+        assert sorted(r.n_tokens for r in found) == [1, 1, 3, 3, 4, 4]
+        assert all(r.train_tokens == tokens and np.isfinite(r.score) for r in found)
+        assert len({r.score for r in found if r.n_tokens == 4}) == 1
+    assert language_model.score_texts(docs.limit(0), language_model.F.lit(True)).count() == 0
 
 
 def test_sequence_likelihood_is_exact():
