@@ -29,7 +29,7 @@ from soundframe.sources.paths import table_path
 
 STATES = 6
 PASSES = 3
-HELD_WORDS = 1 << 18  # frequent words that every task holds, a bound on what is broadcast
+HELD_WORDS = 1 << 17  # frequent words that every task holds, a bound on what is broadcast
 ENDINGS = 1 << 12  # outcomes that stand for all other words while states are trained
 ENDING_BYTES = 3
 END, FIRST_WORD = 0, 1 + ENDINGS  # outcomes: the end of a text, endings, held words
@@ -37,6 +37,8 @@ SMOOTHING = 0.1
 PRIOR = 10  # expected words in each state that follow the counts of the whole corpus
 STRETCH = 64  # words handled at once
 BATCH_BYTES = 1 << 20
+SHARE_BITS = 10  # of each state's share in a word, packed into one integer
+SHIFTS, MOST = SHARE_BITS * np.arange(STATES), (1 << SHARE_BITS) - 1
 RESCALED = 8  # words between two rescalings of a product; their probabilities stay far above underflow
 
 
@@ -116,10 +118,10 @@ class States:
     def products(self, cut: Stretches, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of each column, the product of its words' matrices (state before x state reached) and its log10 scale."""
         n = len(cut.size)
-        product = np.repeat(np.eye(STATES)[:, :, None], n, axis=2)
-        log = np.zeros(n)
+        product = np.repeat(np.eye(STATES, dtype=outcome.dtype)[:, :, None], n, axis=2)
+        step, log = self.step.astype(outcome.dtype), np.zeros(n)
         for t, m in enumerate(cut.active()):
-            moved = (self.step.T @ product[:, :, :m].reshape(STATES, -1)).reshape(STATES, STATES, m)
+            moved = (step.T @ product[:, :, :m].reshape(STATES, -1)).reshape(STATES, STATES, m)
             moved *= outcome.take(cut.seen[t, :m], axis=1)[:, None, :]
             if t % RESCALED == RESCALED - 1:
                 top = moved.max(axis=(0, 1))
@@ -161,18 +163,19 @@ class States:
         This is the forward-backward recursion over whole sequences: inside all stretches side by
         side, between the states before and after each of them.
         """
-        cut, outcome, step = Stretches.of(seen, lengths), np.ascontiguousarray(self.emit.T), self.step
-        before, after, _ = self.ends(cut, outcome)
+        cut, outcome = Stretches.of(seen, lengths), np.ascontiguousarray(self.emit.T)
+        step = self.step.astype(outcome.dtype)
+        before, after = (x.astype(outcome.dtype) for x in self.ends(cut, outcome)[:2])
         active = cut.active()
         b = [outcome.take(cut.seen[t, :m], axis=1) for t, m in enumerate(active)]
-        states = np.zeros((STRETCH, STATES, len(cut.size)))
+        states = np.zeros((STRETCH, STATES, len(cut.size)), outcome.dtype)
         for t, m in enumerate(active):
             now = b[t] * (step.T @ (states[t - 1, :, :m] if t else before))
             scale = now.sum(0)
             np.divide(now, scale, out=states[t, :, :m])
             b[t] /= scale
         last = states[cut.size - 1, :, np.arange(len(cut.size))].T
-        back, steps = after / (last * after).sum(0), np.zeros((STATES, STATES))
+        back, steps = after / (last * after).sum(0), np.zeros((STATES, STATES), outcome.dtype)
         begins = cut.column[np.cumsum(cut.counts) - cut.counts]
         before[:, begins] = 0  # no step leads to the first word of a text
         for t in range(len(active) - 1, -1, -1):
@@ -185,6 +188,11 @@ class States:
         return states[0][:, begins].sum(1), steps * step, shares[np.arange(STRETCH) < cut.size[cut.column][:, None]]
 
 
+    def relative(self) -> States:
+        """The same states with each outcome's probabilities relative to its largest: expected counts in single precision."""
+        return States(self.first, self.step, np.asfortranarray((self.emit / self.emit.max(1, keepdims=True)).astype(np.float32)))
+
+
 class Outcomes(dict):
     """The outcome of each word: its own if it is held, else that of its ending."""
 
@@ -208,6 +216,18 @@ class Outcomes(dict):
         return words, np.fromiter(map(self.__getitem__, words), np.int64, len(words)), sizes
 
 
+def packed(seen: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Sequences as binary values: bytes of equal weight side by side, as the high ones are mostly zero and compress well."""
+    parts = np.split(seen.astype("<u4"), np.cumsum(lengths)[:-1])
+    return pa.array([x.view(np.uint8).reshape(-1, 4).T.tobytes() for x in parts], pa.binary())
+
+
+def unpacked(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences laid end to end, and their lengths."""
+    parts = [np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for x in sequences.to_pylist()]
+    return np.concatenate(parts).astype(np.int64), np.array([len(x) for x in parts])
+
+
 @dataclass
 class Corpus:
     """What the training texts hold: the frequent words with their counts, and totals over all words."""
@@ -223,31 +243,31 @@ class Corpus:
         return self.tokens + SMOOTHING * (self.types + 1)
 
 
-def train(texts: DataFrame, corpus: Corpus, outcomes: Broadcast) -> tuple[States, States, np.ndarray]:
-    """Baum-Welch over all of ``texts``: the last two models, and the weights in each state that the last adds up to."""
-    context = texts.sparkSession.sparkContext
+def train(sequences: DataFrame, corpus: Corpus) -> tuple[States, States, np.ndarray]:
+    """Baum-Welch over all of ``sequences``: the last two models, and the weights in each state that the last adds up to."""
+    context = sequences.sparkSession.sparkContext
     total = corpus.total()
     counts = np.r_[corpus.texts, np.ones(ENDINGS), corpus.counts] + SMOOTHING
     emit = counts[:, None] * np.random.default_rng(5).uniform(0.5, 1.5, (len(counts), STATES)) / total
     model = States(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.4 / STATES) + 0.6 * np.eye(STATES), np.asfortranarray(emit))
     for _ in range(PASSES):
-        last, shared = model, context.broadcast(model)
+        last, shared = model, context.broadcast(model.relative())
 
         def expect(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
-            model, index = shared.value, outcomes.value
+            model = shared.value
             sums = np.zeros((1 + STATES + len(model.emit), STATES))
-            for batch in bounded_batches(batches, "text"):
-                _, seen, lengths = index.of(utf8(batch.column("text")))
+            for batch in bounded_batches(batches, "sequence"):
+                seen, lengths = unpacked(batch.column("sequence"))
                 first, steps, shares = model.expected(seen, lengths)
                 sums[0] += first
                 sums[1 : 1 + STATES] += steps
                 for s in range(STATES):
                     sums[1 + STATES :, s] += np.bincount(seen, shares[:, s], len(model.emit))
             rows = np.flatnonzero(sums.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *map(pa.array, sums[rows].T)], ["row", *names])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *(pa.array(x.astype(np.float32)) for x in sums[rows].T)], ["row", *names])
 
         names = [f"s{i}" for i in range(STATES)]
-        found = texts.select("text").mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in names))
+        found = sequences.select("sequence").mapInArrow(expect, "row int, " + ", ".join(f"{c} float" for c in names))
         here = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in names)).toPandas()
         sums = np.zeros((1 + STATES + len(counts), STATES))
         sums[here["row"].to_numpy(np.int64)] = here[names].to_numpy()
@@ -268,32 +288,32 @@ def weights(expected: np.ndarray, n: np.ndarray, total: float) -> np.ndarray:
 
 
 def other_words(docs: DataFrame, model: States, outcomes: Broadcast) -> DataFrame:
-    """For each text of ``docs``, the words that tasks don't hold, with counts and expected counts over all training texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """For each text of ``docs``, the words that tasks don't hold, with their counts and the shares of the states in them over all training texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.relative())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = outcomes.value
         for batch in bounded_batches(batches, "text"):
             words, seen, lengths = index.of(utf8(batch.column("text")))
-            shares = shared.value.expected(seen, lengths)[2].astype(np.float32)
+            shares = shared.value.expected(seen, lengths)[2]
             text = np.repeat(np.arange(len(lengths)), lengths)
             place = np.arange(len(seen)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             at = np.flatnonzero((seen != END) & (seen < FIRST_WORD))
             rows = batch.select(["doc_id", "print", "training"]).take(pa.array(text[at]))
-            bounds = np.arange(0, STATES * len(at) + 1, STATES, dtype=np.int32)
-            own = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shares[at].ravel()))
-            found = [pa.array(place[at], pa.int32()), pa.array([words[i] for i in at], pa.binary()), own]
+            own = np.rint(shares[at] * MOST).astype(np.int64) @ (1 << SHIFTS)
+            found = [pa.array(place[at], pa.int32()), pa.array([words[i] for i in at], pa.binary()), pa.array(own)]
             yield pa.RecordBatch.from_arrays([*rows.columns, *found], ["doc_id", "print", "training", "place", "word", "shares"])
 
-    schema = "doc_id long, print long, training boolean, place int, word binary, shares array<float>"
+    schema = "doc_id long, print long, training boolean, place int, word binary, shares long"
     # No word here is among the most frequent of the corpus, so none makes up much of a partition.
     same = Window.partitionBy("word")
-    learned = [F.sum(F.when(F.col("training"), F.get("shares", F.lit(i))).otherwise(0)).over(same).cast("float") for i in range(STATES)]
-    found = docs.mapInArrow(find, schema).select(
-        "doc_id", "print", "place", F.count_if("training").over(same).alias("n"), F.array(*learned).alias("expected")
-    )
+    states = [F.when(F.col("training"), F.shiftright("shares", int(i)).bitwiseAND(MOST)).otherwise(0) for i in SHIFTS]
+    sums = [F.sum(x).over(same).alias(f"s{i}") for i, x in enumerate(states)]
+    found = docs.mapInArrow(find, schema).select("doc_id", "print", "place", F.count_if("training").over(same).alias("n"), *sums)
+    whole = F.greatest(sum(F.col(f"s{i}") for i in range(STATES)), F.lit(1))
+    shares = sum(F.shiftleft(F.round(F.col(f"s{i}") * MOST / whole).cast("long"), int(x)) for i, x in enumerate(SHIFTS))
     # Repeated rows of one id and text find the same words at the same places.
-    return found.groupBy("doc_id", "print").agg(F.array_sort(F.collect_set(F.struct("place", "n", "expected"))).alias("others"))
+    return found.groupBy("doc_id", "print").agg(F.array_sort(F.collect_set(F.struct("place", "n", shares.alias("shares")))).alias("others"))
 
 
 def score_texts(docs: DataFrame, training: Column, held_words: int = HELD_WORDS) -> DataFrame:
@@ -317,30 +337,30 @@ def score_texts(docs: DataFrame, training: Column, held_words: int = HELD_WORDS)
     words = [bytes(w) for w in top["word"]]
     corpus = Corpus(words, top["n"].to_numpy(float), size[0] + n_texts, size[1] + bool(n_texts), n_texts)
     outcomes = context.broadcast(Outcomes(words))
-    last, model, totals = train(texts, corpus, outcomes)
     marked = docs.select("doc_id", "text", F.xxhash64("text").alias("print"), F.coalesce(training, F.lit(False)).alias("training"))
-    others = other_words(marked, last, outcomes)
-    trained = context.broadcast(model)
-    logs = np.log10(np.r_[n_texts, np.zeros(ENDINGS), corpus.counts] + SMOOTHING)
-    total, base_total = corpus.total(), float(np.log10(corpus.tokens + SMOOTHING * (corpus.types + 1)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             _, seen, lengths = outcomes.value.of(utf8(batch.column("text")))
-            parts = np.split(seen.astype("<u4"), np.cumsum(lengths)[:-1])
-            # Bytes of equal weight side by side: the high ones are mostly zero and pack well.
-            packed = [x.view(np.uint8).reshape(-1, 4).T.tobytes() for x in parts]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("print"), pa.array(packed, pa.binary())], ["doc_id", "print", "sequence"])
+            kept = ["doc_id", "print", "training"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), packed(seen, lengths)], [*kept, "sequence"])
+
+    rows = marked.mapInArrow(encode, "doc_id long, print long, training boolean, sequence binary").checkpoint()
+    last, model, totals = train(rows.where("training"), corpus)
+    others = other_words(marked, last, outcomes)
+    trained = context.broadcast(model)
+    logs = np.log10(np.r_[n_texts, np.zeros(ENDINGS), corpus.counts] + SMOOTHING)
+    total, base_total = corpus.total(), float(np.log10(corpus.tokens + SMOOTHING * (corpus.types + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = trained.value
         for batch in bounded_batches(batches, "sequence"):
-            parts = [np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for x in batch.column("sequence").to_pylist()]
-            seen, lengths = np.concatenate(parts).astype(np.int64), np.array([len(x) for x in parts])
+            seen, lengths = unpacked(batch.column("sequence"))
             starts = np.cumsum(lengths) - lengths
-            _, n, expected = batch.column("others").flatten().flatten()
-            n = n.to_numpy(zero_copy_only=False).astype(float)
-            own = weights(expected.flatten().to_numpy().reshape(-1, STATES).astype(float), n[:, None], total) / totals
+            _, n, codes = (x.to_numpy(zero_copy_only=False) for x in batch.column("others").flatten().flatten())
+            shares = (codes[:, None] >> SHIFTS & MOST).astype(float)
+            shares /= np.maximum(shares.sum(1, keepdims=True), 1)
+            own = weights(n[:, None] * shares, n[:, None], total) / totals
             other = (seen != END) & (seen < FIRST_WORD)
             base, known = logs[seen], (seen != END) | (n_texts > 0)
             base[other], known[other] = np.log10(n + SMOOTHING), n > 0
@@ -355,9 +375,8 @@ def score_texts(docs: DataFrame, training: Column, held_words: int = HELD_WORDS)
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    rows = marked.mapInArrow(encode, "doc_id long, print long, sequence binary").alias("a")
     same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & F.col("a.print").eqNullSafe(F.col("b.print"))
-    joined = rows.join(others.alias("b"), same, "left").select("a.doc_id", "sequence", "others")
+    joined = rows.alias("a").join(others.alias("b"), same, "left").select("a.doc_id", "sequence", "others")
     scored = joined.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
