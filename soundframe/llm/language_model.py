@@ -19,11 +19,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundframe.llm.text import CACHE_WORDS, small_batches, utf8
+from soundframe.llm.text import CACHE_WORDS, small_batches, utf8, whole_groups
 from soundframe.session import work_root
 from soundframe.sources.paths import table_path
 
@@ -37,18 +38,19 @@ SMOOTHING = 0.1
 PRIOR = 10  # expected words in each state that follow the counts of the whole corpus
 STRETCH = 64  # words handled at once
 BATCH_BYTES = 1 << 20
+BLOCK = 4096  # outcomes whose expected counts travel together
 SHARE_BITS = 10  # of each state's share in a word, packed into one integer
 SHIFTS, MOST = SHARE_BITS * np.arange(STATES), (1 << SHARE_BITS) - 1
 RESCALED = 8  # words between two rescalings of a product; their probabilities stay far above underflow
 
 
-def bounded_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` in ``column``; only a longer text exceeds it, alone."""
-    for batch in small_batches(batches):
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-        starts = [0, *(np.flatnonzero(np.diff(size // BATCH_BYTES)) + 1), batch.num_rows]
-        for start, end in itertools.pairwise(starts):
-            yield batch.slice(start, end - start)
+def bounded(rows: pa.RecordBatch | pa.Table, column: str) -> Iterator[pa.RecordBatch | pa.Table]:
+    """The same rows in parts of about ``BATCH_BYTES`` in ``column``, each beginning with a value there."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(rows.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = [0, *(np.flatnonzero(np.diff(size // BATCH_BYTES)) + 1), rows.num_rows]
+    for start, end in itertools.pairwise(starts):
+        if end > start:
+            yield rows.slice(start, end - start)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -256,21 +258,29 @@ def train(sequences: DataFrame, corpus: Corpus) -> tuple[States, States, np.ndar
         def expect(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             model = shared.value
             sums = np.zeros((1 + STATES + len(model.emit), STATES))
-            for batch in bounded_batches(batches, "sequence"):
-                seen, lengths = unpacked(batch.column("sequence"))
+            for part in itertools.chain.from_iterable(bounded(b, "sequence") for b in batches):
+                seen, lengths = unpacked(part.column("sequence"))
                 first, steps, shares = model.expected(seen, lengths)
                 sums[0] += first
                 sums[1 : 1 + STATES] += steps
                 for s in range(STATES):
                     sums[1 + STATES :, s] += np.bincount(seen, shares[:, s], len(model.emit))
-            rows = np.flatnonzero(sums.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *(pa.array(x.astype(np.float32)) for x in sums[rows].T)], ["row", *names])
-
-        names = [f"s{i}" for i in range(STATES)]
-        found = sequences.select("sequence").mapInArrow(expect, "row int, " + ", ".join(f"{c} float" for c in names))
-        here = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in names)).toPandas()
+            blocks = np.split(sums.astype(np.float32), range(BLOCK, len(sums), BLOCK))
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([x.tobytes() for x in blocks])], ["block", "sums"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, sums in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                    blocks[block] = blocks.get(block, 0) + np.frombuffer(sums, np.float32).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array([x.tobytes() for x in blocks.values()], pa.binary())], ["block", "sums"])
+
+        schema = "block int, sums binary"
+        found = sequences.select("sequence").mapInArrow(expect, schema).repartition("block").mapInArrow(add, schema)
         sums = np.zeros((1 + STATES + len(counts), STATES))
-        sums[here["row"].to_numpy(np.int64)] = here[names].to_numpy()
+        for row in found.collect():
+            part = np.frombuffer(row["sums"]).reshape(-1, STATES)
+            sums[row["block"] * BLOCK :][: len(part)] = part
         first, step, words = sums[0] + SMOOTHING, sums[1 : 1 + STATES] + SMOOTHING, sums[1 + STATES :]
         # The expected counts of a word in all states add up to its count.
         totals = words.sum(0) + (corpus.types + 1) * SMOOTHING / STATES + PRIOR
@@ -287,33 +297,35 @@ def weights(expected: np.ndarray, n: np.ndarray, total: float) -> np.ndarray:
     return expected + SMOOTHING / STATES + PRIOR * (n + SMOOTHING) / total
 
 
-def other_words(docs: DataFrame, model: States, outcomes: Broadcast) -> DataFrame:
-    """For each text of ``docs``, the words that tasks don't hold, with their counts and the shares of the states in them over all training texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.relative())
+def other_words(rows: DataFrame, model: States) -> DataFrame:
+    """The words of ``rows`` that tasks don't hold, each with its count and its shares of the states over all training texts."""
+    shared = rows.sparkSession.sparkContext.broadcast(model.relative())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = outcomes.value
-        for batch in bounded_batches(batches, "text"):
-            words, seen, lengths = index.of(utf8(batch.column("text")))
-            shares = shared.value.expected(seen, lengths)[2]
-            text = np.repeat(np.arange(len(lengths)), lengths)
-            place = np.arange(len(seen)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        for part in itertools.chain.from_iterable(bounded(b, "sequence") for b in batches):
+            seen, lengths = unpacked(part.column("sequence"))
             at = np.flatnonzero((seen != END) & (seen < FIRST_WORD))
-            rows = batch.select(["doc_id", "print", "training"]).take(pa.array(text[at]))
-            own = np.rint(shares[at] * MOST).astype(np.int64) @ (1 << SHIFTS)
-            found = [pa.array(place[at], pa.int32()), pa.array([words[i] for i in at], pa.binary()), pa.array(own)]
-            yield pa.RecordBatch.from_arrays([*rows.columns, *found], ["doc_id", "print", "training", "place", "word", "shares"])
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(len(seen)) - (np.cumsum(lengths) - lengths)[text]
+            shares = np.rint(shared.value.expected(seen, lengths)[2][at] * MOST).astype(np.int64) @ (1 << SHIFTS)
+            row, training = (part.column(c).to_numpy(zero_copy_only=False)[text[at]] for c in ("row", "training"))
+            words = np.frombuffer(b"".join(part.column("others").to_pylist()), np.int64)
+            found = [row, place[at].astype(np.int32), words, np.where(training, shares, -1)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["row", "place", "word", "shares"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for same in whole_groups(batches, "word"):
+            row, place, word, shares = (c.to_numpy() for c in same.columns)
+            begins = np.r_[True, word[1:] != word[:-1]]
+            starts, group, training = np.flatnonzero(begins), np.cumsum(begins) - 1, shares >= 0
+            n = np.add.reduceat(training.astype(np.int64), starts)
+            sums = np.add.reduceat((shares[:, None] >> SHIFTS & MOST) * training[:, None], starts)
+            shares = np.rint(sums * (MOST / np.maximum(sums.sum(1, keepdims=True), 1))).astype(np.int64) @ (1 << SHIFTS)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (row, place, n[group], shares[group]))], ["row", "place", "n", "shares"])
 
-    schema = "doc_id long, print long, training boolean, place int, word binary, shares long"
     # No word here is among the most frequent of the corpus, so none makes up much of a partition.
-    same = Window.partitionBy("word")
-    states = [F.when(F.col("training"), F.shiftright("shares", int(i)).bitwiseAND(MOST)).otherwise(0) for i in SHIFTS]
-    sums = [F.sum(x).over(same).alias(f"s{i}") for i, x in enumerate(states)]
-    found = docs.mapInArrow(find, schema).select("doc_id", "print", "place", F.count_if("training").over(same).alias("n"), *sums)
-    whole = F.greatest(sum(F.col(f"s{i}") for i in range(STATES)), F.lit(1))
-    shares = sum(F.shiftleft(F.round(F.col(f"s{i}") * MOST / whole).cast("long"), int(x)) for i, x in enumerate(SHIFTS))
-    # Repeated rows of one id and text find the same words at the same places.
-    return found.groupBy("doc_id", "print").agg(F.array_sort(F.collect_set(F.struct("place", "n", shares.alias("shares")))).alias("others"))
+    found = rows.mapInArrow(find, "row long, place int, word long, shares long").repartition("word").sortWithinPartitions("word")
+    return found.mapInArrow(learn, "row long, place int, n long, shares long")
 
 
 def score_texts(docs: DataFrame, training: Column, held_words: int = HELD_WORDS) -> DataFrame:
@@ -325,7 +337,7 @@ def score_texts(docs: DataFrame, training: Column, held_words: int = HELD_WORDS)
     their own result.
 
     ``held_words`` bounds what every task holds in memory. All other words are learned too, but stand for
-    their endings until the last pass.
+    their endings until the last pass, and are told apart by 64-bit hashes.
     """
     work_root(docs.sparkSession)
     context = docs.sparkSession.sparkContext
@@ -337,27 +349,31 @@ def score_texts(docs: DataFrame, training: Column, held_words: int = HELD_WORDS)
     words = [bytes(w) for w in top["word"]]
     corpus = Corpus(words, top["n"].to_numpy(float), size[0] + n_texts, size[1] + bool(n_texts), n_texts)
     outcomes = context.broadcast(Outcomes(words))
-    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("print"), F.coalesce(training, F.lit(False)).alias("training"))
+    marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            _, seen, lengths = outcomes.value.of(utf8(batch.column("text")))
-            kept = ["doc_id", "print", "training"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), packed(seen, lengths)], [*kept, "sequence"])
-
-    rows = marked.mapInArrow(encode, "doc_id long, print long, training boolean, sequence binary").checkpoint()
+        for part in itertools.chain.from_iterable(bounded(b, "text") for b in batches):
+            words, seen, lengths = outcomes.value.of(utf8(part.column("text")))
+            other = np.flatnonzero((seen != END) & (seen < FIRST_WORD))
+            hashes = np.fromiter((xxhash.xxh3_64_intdigest(words[i]) for i in other), np.uint64, len(other))
+            others = [x.tobytes() for x in np.split(hashes, np.searchsorted(other, np.cumsum(lengths)[:-1]))]
+            found = [part.column("doc_id"), part.column("training"), packed(seen, lengths), pa.array(others, pa.binary())]
+            yield pa.RecordBatch.from_arrays(found, ["doc_id", "training", "sequence", "others"])
+
+    rows = marked.mapInArrow(encode, "doc_id long, training boolean, sequence binary, others binary")
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     last, model, totals = train(rows.where("training"), corpus)
-    others = other_words(marked, last, outcomes)
     trained = context.broadcast(model)
     logs = np.log10(np.r_[n_texts, np.zeros(ENDINGS), corpus.counts] + SMOOTHING)
     total, base_total = corpus.total(), float(np.log10(corpus.tokens + SMOOTHING * (corpus.types + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = trained.value
-        for batch in bounded_batches(batches, "sequence"):
-            seen, lengths = unpacked(batch.column("sequence"))
+        for part in itertools.chain.from_iterable(bounded(t, "sequence") for t in whole_groups(batches, "row")):
+            place, n, codes = (part.column(c).to_numpy() for c in ("place", "n", "shares"))
+            texts, n, codes = part.filter(pa.array(place < 0)), n[place >= 0], codes[place >= 0]
+            seen, lengths = unpacked(texts.column("sequence"))
             starts = np.cumsum(lengths) - lengths
-            _, n, codes = (x.to_numpy(zero_copy_only=False) for x in batch.column("others").flatten().flatten())
             shares = (codes[:, None] >> SHIFTS & MOST).astype(float)
             shares /= np.maximum(shares.sum(1, keepdims=True), 1)
             own = weights(n[:, None] * shares, n[:, None], total) / totals
@@ -373,10 +389,11 @@ def score_texts(docs: DataFrame, training: Column, held_words: int = HELD_WORDS)
                 np.add.reduceat(base, starts) - lengths * base_total,
                 states.log10_likelihoods(seen, lengths),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            yield pa.RecordBatch.from_arrays([texts.column("doc_id").combine_chunks(), *map(pa.array, found)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & F.col("a.print").eqNullSafe(F.col("b.print"))
-    joined = rows.alias("a").join(others.alias("b"), same, "left").select("a.doc_id", "sequence", "others")
+    # Each text comes before the words that were looked up for it.
+    whole = rows.select("row", F.lit(-1).alias("place"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("shares"), "doc_id", "sequence")
+    joined = whole.unionByName(other_words(rows, last), allowMissingColumns=True).repartition("row").sortWithinPartitions("row", "place")
     scored = joined.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
