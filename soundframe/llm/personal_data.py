@@ -1,7 +1,7 @@
 """Personal data in texts: fixed formats first, then identifiers found through their context.
 
 Mail addresses, IP addresses, card and phone numbers are matched by format. They are the seeds of a
-bootstrap: the words before and after such a span are lexical patterns. A pattern
+bootstrap: the two words before and the two after such a span are lexical patterns. A pattern
 scores by the share of known identifiers among all identifier-like values it surrounds, a value by
 the patterns around it, and both are updated in turn. Values that end with a high score through well
 supported patterns are reported as spans of kind ``id``.
@@ -31,6 +31,7 @@ FOUND = "id"
 TOKEN = r"(?<![A-Za-z0-9_@%+/.-])(?=[A-Za-z_@%+/.-]*+[0-9])[A-Za-z0-9_@%+/.-]*[A-Za-z0-9_@%+/-]"
 MIN_TOKEN_CHARS, MIN_TOKEN_DIGITS = 7, 4  # of values that no format makes known
 ROUNDS = 3
+PATTERN_WORDS = 2  # a single word may be one like "the", which stands beside anything
 MIN_SEEDS = 3  # distinct known identifiers behind a pattern
 MIN_SCORE = 0.7
 
@@ -96,8 +97,9 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def word_next_to(side: Column, pick: Callable[[Column], Column]) -> Column:
-    return F.lower(F.regexp_replace(pick(F.regexp_replace(F.trim(side), r"\s+", " ")), r"[^\p{L}]", ""))
+def words_next_to(side: Column, pick: Callable[[Column], Column]) -> Column:
+    """The words that ``pick`` takes from ``side``, in lower case and without punctuation."""
+    return F.lower(F.regexp_replace(pick(F.trim(F.regexp_replace(side, r"\s+", " "))), r"[^\p{L} ]", ""))
 
 
 def contextual_values(tokens: DataFrame) -> DataFrame:
@@ -151,8 +153,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
         & (F.col("t.end") <= b["end"])
         & (F.col("t.end") - F.col("t.start") < b["end"] - b["start"]),
     )
-    before = word_next_to(F.col("t.before"), lambda x: F.substring_index(x, " ", -1))
-    after = word_next_to(F.col("t.after"), lambda x: F.substring_index(x, " ", 1))
+    before = words_next_to(F.col("t.before"), lambda x: F.substring_index(x, " ", -PATTERN_WORDS))
+    after = words_next_to(F.col("t.after"), lambda x: F.substring_index(x, " ", PATTERN_WORDS))
     patterns = F.array(F.concat(F.lit("after "), before), F.concat(F.lit("before "), after)).alias("patterns")
     known = rows.select("base", F.explode("base").alias("t")).where(~inside).select("t.value", F.lit(True).alias("known"), patterns)
     unknown = (

@@ -144,6 +144,14 @@ def test_context_of_every_format_reveals_identifiers(spark, seed):
     assert [spans[i] for i in (9, 10, 11)] == ["id:14:26", "id:14:26", ""]
 
 
+def test_single_common_words_reveal_nothing(spark):
+    # Made-up addresses, each between other words but for the one next to it.
+    words = ["river", "stone", "cloud", "paper", "glass", "north", "south", "small", "green"]
+    texts = [f"{w} the user{1000 + i}@mail.example of {w}" for i, w in enumerate(words)] + ["window the 4000123412341234 of doors"]
+    spans = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).collect()}
+    assert spans[9] == "" and spans[0].startswith("email:")
+
+
 def test_token_files(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD_TEXTS, "It's the <|endoftext|> ÀÉ É don't!! 42nd\x85x ''s"]
