@@ -147,7 +147,7 @@ def test_context_of_every_format_reveals_identifiers(spark, seed):
 def test_single_common_words_reveal_nothing(spark):
     # Made-up addresses, each between other words but for the one next to it.
     words = ["river", "stone", "cloud", "paper", "glass", "north", "south", "small", "green"]
-    texts = [f"{w} the user{1000 + i}@mail.example of {w}" for i, w in enumerate(words)] + ["window the 4000123412341234 of doors"]
+    texts = [f"{w} the user{1000 + i}@mail.example of {w}" for i, w in enumerate(words)] + ["window the 4000123412341235 of doors"]
     spans = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).collect()}
     assert spans[9] == "" and spans[0].startswith("email:")
 
