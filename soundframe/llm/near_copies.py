@@ -85,13 +85,18 @@ def long_signature(shingles: np.ndarray) -> np.ndarray:
     return signature(shingles, 1 << (2 * len(shingles) - 1).bit_length())
 
 
+def bits_only_in(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bits of each word of ``a`` are missing in ``b``. NumPy counts the bits of a signed number's absolute value."""
+    return np.bitwise_count((a & ~b).view(np.uint64))
+
+
 def long_signatures_allow(size_a: int, size_b: int, a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether long signatures leave room for the wanted similarity; of two lengths, the longer is folded."""
     if not len(a) or not len(b):
         return True
     words = min(len(a), len(b))
     a, b = (np.bitwise_or.reduce(x.reshape(-1, words), axis=0) for x in (a, b))
-    common = min(size_a - int(np.bitwise_count(a & ~b).sum()), size_b - int(np.bitwise_count(~a & b).sum()))
+    common = min(size_a - int(bits_only_in(a, b).sum()), size_b - int(bits_only_in(b, a).sum()))
     return common * 100 >= (size_a + size_b - common) * percent
 
 
@@ -203,8 +208,8 @@ def likely_pairs(family: DataFrame, percent: int) -> DataFrame:
                 j = np.arange(i + 1, last)
                 j = j[(component[j] != component[i]) & ((side[j] != side[i]) | (side[i] == 0))]
                 if len(j):
-                    only_i = np.bitwise_count(bits[i] & ~bits[j]).sum(1, dtype=np.int64)
-                    only_j = np.bitwise_count(~bits[i] & bits[j]).sum(1, dtype=np.int64)
+                    only_i = bits_only_in(bits[i], bits[j]).sum(1, dtype=np.int64)
+                    only_j = bits_only_in(bits[j], bits[i]).sum(1, dtype=np.int64)
                     common = np.minimum(size[i] - only_i, size[j] - only_j)
                     j = j[common * 100 >= (size[i] + size[j] - common) * percent]
                     if starts[i] < starts[i + 1]:

@@ -75,6 +75,14 @@ def test_near_copies(spark, length, percent):
     assert {tuple(r) for r in found} == {(i, len(s), groups[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("size", [600, 1500, 5000])
+def test_long_signatures_keep_linked_sets(size):
+    for hashes in np.random.default_rng(size).integers(0, 1 << 64, (40, size + size // 20), np.uint64):
+        a, b = hashes[:size], hashes[size // 20 :]  # more than 90% of all are common
+        signatures = near_copies.long_signature(a), near_copies.long_signature(b)
+        assert near_copies.long_signatures_allow(len(a), len(b), *signatures, 90)
+
+
 @pytest.mark.parametrize("size", [1, 10, 300, 1_000_000])
 def test_tiles_grow_in_proportion_to_the_set(size):
     shingles = np.arange(size, dtype=np.uint64)
