@@ -10,6 +10,7 @@ neither factor table has to fit in one place.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from soundframe.functions.sampling import keyed_fraction
 from soundframe.functions.vectors import dot
-from soundframe.operators.blocks import BLOCK_ROWS, Columns, compare_in_blocks
+from soundframe.operators.blocks import ASKING_ROWS, BLOCK_ROWS, Columns, columns_of, compare_in_blocks
 from soundframe.operators.charts import interaction_counts
 from soundframe.operators.ranking import dense_codes
 from soundframe.session import broadcast_if_small, work_root
@@ -149,6 +150,8 @@ def best_items(k: int):
         for row, seen in zip(scores, users["seen"], strict=True):
             if len(seen):
                 row[np.isin(items["id"], seen)] = -np.inf
+        if "level" in items:
+            scores[users["level"][:, None] != items["level"]] = -np.inf
         keep = min(k, scores.shape[1])
         least = np.partition(scores, -keep, axis=1)[:, -keep, None]
         user, item = np.nonzero((scores >= least) & (scores > -np.inf))
@@ -163,24 +166,58 @@ def best_items(k: int):
     return compare
 
 
+def best_of_few(items: Columns, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's loop over users: each one's ``k`` best among a block of ``items`` that every task holds."""
+    compare = best_items(k)
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ASKING_ROWS):
+                yield compare(columns_of(batch.slice(start, ASKING_ROWS)), items)
+
+    return stream
+
+
 def top_k_items(model: ALSModel, k: int = 10, seen: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For every user with factors, the ``k`` items of highest factor dot product, ties to the
     lower item id: ``(user, rank, item, score)``.
 
     Items already rated are included, unless ``seen`` gives pairs ``(user, item)`` to leave out.
+
+    A dot product is at most the product of both lengths. So users first meet the block of items with the
+    longest factors. The others are grouped in levels of similar length, and a user only goes on to levels
+    that are long enough to reach the ``k``-th score found so far.
     """
-    columns = [F.lit(0).cast("long").alias("key"), F.col("id").cast("long"), "features"]
     nothing = F.array().cast("array<int>")
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    columns = [F.col("id").cast("long").alias("id"), "features"]
     users = model.userFactors.select(*columns)
     if seen is None:
         users = users.withColumn("seen", nothing)
     else:
         lists = seen.groupBy(F.col("user").cast("long").alias("id")).agg(F.collect_set("item").alias("seen"))
         users = users.join(lists, "id", "left").withColumn("seen", F.coalesce("seen", nothing))
-    items = model.itemFactors.select(*columns, nothing.alias("seen"))
-    found = compare_in_blocks(users, items, best_items(k), "user int, item int, score float", block_rows)
+    work_root(users.sparkSession)
+    users = users.checkpoint()
+    items = model.itemFactors.select(*columns, nothing.alias("seen"), length.alias("length"))
+    longest = items.orderBy(F.desc("length"), "id").limit(max(k, block_rows)).drop("length").checkpoint()
+    schema = "user int, item int, score float"
+    held = columns_of(longest.toArrow().combine_chunks().to_batches()[0])
+    first = users.mapInArrow(best_of_few(held, k), schema).checkpoint()
+
+    # Eight levels for each doubling of the length; items without any length share the lowest one.
+    level = F.when(F.col("length") > 0, F.floor(F.log2("length") * 8)).otherwise(F.lit(-10_000)).cast("long")
+    others = items.join(F.broadcast(longest.select("id")), "id", "left_anti").withColumn("level", level)
+    levels = others.groupBy("level").agg(F.max("length").alias("longest"))
+    reached = first.groupBy(F.col("user").cast("long").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+    # The margin is wider than the rounding of scores.
+    enough = F.col("least").isNull() | (F.col("longest") * length * (1 + 1e-6) >= F.col("least"))
+    asking = users.join(reached, "id", "left").join(F.broadcast(levels), enough)
+    columns = [F.col("level").alias("key"), "id", "features", "seen", "level"]
+    more = compare_in_blocks(asking.select(*columns), others.select(*columns), best_items(k), schema, block_rows)
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("user", F.col("rank").cast("int"), "item", "score")
+    found = first.unionByName(more).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return found.select("user", F.col("rank").cast("int"), "item", "score")
 
 
 class ChartRecommender:

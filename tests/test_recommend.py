@@ -1,7 +1,10 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 
 from soundframe.operators import recommend
+from soundframe.operators.blocks import compare_in_blocks
 from soundframe.operators.charts import interaction_counts
 from soundframe.plans import charts
 from soundframe.plans.charts import load_charts
@@ -70,6 +73,24 @@ def test_small_blocks_give_the_same_top_k(spark):
     assert whole == cut
 
 
+def test_users_only_meet_items_that_can_reach_their_best(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    users, items = rng.normal(size=(20, 4)), rng.normal(size=(300, 4))
+    items[40:] /= 1000
+    table = lambda rows: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>")
+    asked = []
+
+    def compare(asking, *others):
+        asked.append(asking.count())
+        return compare_in_blocks(asking, *others)
+
+    monkeypatch.setattr(recommend, "compare_in_blocks", compare)
+    found = recommend.top_k_items(SimpleNamespace(userFactors=table(users), itemFactors=table(items)), 3, block_rows=40)
+    best = np.argsort(-(users @ items.T), axis=1)[:, :3]
+    assert {(r.user, r.rank, r.item) for r in found.collect()} == {(u, n + 1, i) for u, row in enumerate(best.tolist()) for n, i in enumerate(row)}
+    assert asked == [0]
+
+
 def test_tiny_ratings_cold_user_and_short_lists(spark):
     train = spark.createDataFrame(
         [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 1)], "position_index int, track_index int, count bigint"
