@@ -91,6 +91,16 @@ def test_users_only_meet_items_that_can_reach_their_best(spark, monkeypatch):
     assert asked == [0]
 
 
+def test_seen_items_do_not_count_as_reached(spark):
+    """A user who has had all items with long factors still gets the best of the others."""
+    table = lambda rows: spark.createDataFrame(rows, "id int, features array<float>")
+    items = table([(i, [100.0 if i < 5 else 1.0 + i / 100]) for i in range(30)])
+    model = SimpleNamespace(userFactors=table([(0, [1.0]), (1, [2.0])]), itemFactors=items)
+    seen = spark.createDataFrame([(0, i) for i in range(5)], "user int, item int")
+    found = recommend.top_k_items(model, 2, seen, block_rows=5).collect()
+    assert {(r.user, r.rank, r.item) for r in found} == {(0, 1, 29), (0, 2, 28), (1, 1, 0), (1, 2, 1)}
+
+
 def test_tiny_ratings_cold_user_and_short_lists(spark):
     train = spark.createDataFrame(
         [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 1)], "position_index int, track_index int, count bigint"
