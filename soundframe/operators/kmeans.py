@@ -29,6 +29,8 @@ DRAWS = 4
 DRAWN_ROWS = 256
 # Starts of each k that go on from the summary to all rows.
 FINALISTS = 2
+# Rows whose distances to all centres are held at once; bounds a task's memory.
+SLICE_ROWS = 1024
 # Relative centre movement below which a model has reached its fixed point.
 SHIFT_TOL = 1e-12
 
@@ -49,6 +51,13 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(dist, 0.0, out=dist)
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in pieces of at most ``SLICE_ROWS``, none of them empty."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[start : start + SLICE_ROWS]
+
+
 def _kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, draws: int, rng: np.random.Generator) -> np.ndarray:
     """k-means++ seeding on weighted points; of ``draws`` draws for each centre, the best one stays."""
     centres = [points[rng.choice(len(points), p=weights / weights.sum())]]
@@ -101,10 +110,8 @@ def summarise(points: DataFrame, cols: list[str], seed: int) -> tuple[np.ndarray
 
         def lots(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             best = np.zeros((0, d + 1))
-            for batch in batches:
+            for batch in _slices(batches):
                 x = batch[cols].to_numpy(dtype=np.float64)
-                if not len(x):
-                    continue
                 rate = squared_distances(x, shared.value).min(axis=1) if len(shared.value) else np.ones(len(x))
                 with np.errstate(divide="ignore"):
                     lot = -np.log(batch["_lot"].to_numpy()) / rate
@@ -130,9 +137,7 @@ def _step(models_bc, d: int):
         acc = [
             (np.zeros(len(c)), np.zeros((len(c), d)), np.zeros(len(c))) for c in centres_list
         ]
-        for batch in batches:
-            if batch.empty:
-                continue
+        for batch in _slices(batches):
             x = batch.to_numpy(dtype=np.float64)
             for m, centres in enumerate(centres_list):
                 dist = squared_distances(x, centres)

@@ -1,6 +1,10 @@
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 
+from soundframe.operators import kmeans
 from soundframe.operators.kmeans import fit_kmeans, nearest_centre, total_inertia_k1
 from soundframe.operators.pca import fit_pca, score_columns
 from soundframe.plans import clustering
@@ -84,3 +88,17 @@ def test_kmeans_draws_from_every_part_of_the_table(spark):
 def test_kmeans_without_rows(spark):
     model = fit_kmeans(spark.createDataFrame([], "row_id long, x double"), ["x"], [3])[3]
     assert len(model.centres) == 0 and model.inertia == 0
+
+
+def test_distances_of_large_batches_are_held_in_pieces(monkeypatch):
+    sizes = []
+    distances = kmeans.squared_distances
+    monkeypatch.setattr(kmeans, "squared_distances", lambda x, c: sizes.append(len(x)) or distances(x, c))
+    points = np.random.default_rng(0).random((5000, 2))
+    centres = np.array([[0.2, 0.5], [0.8, 0.5]])
+    step = kmeans._step(SimpleNamespace(value=[centres]), 2)
+    (found,) = step(iter([pd.DataFrame(points), pd.DataFrame(points[:0])]))
+    nearest = distances(points, centres)
+    assert max(sizes) <= 1024 and sum(sizes) == 5000
+    assert found["n"].tolist() == np.bincount(nearest.argmin(axis=1)).tolist()
+    assert found["sse"].sum() == pytest.approx(nearest.min(axis=1).sum())
