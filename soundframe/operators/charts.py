@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundframe.session import parts_for
 from soundframe.sources.charts import clean_chart_entries
 
 
@@ -125,6 +126,8 @@ def chart_runs(charts: DataFrame) -> DataFrame:
     """
     day = charts.where(F.col("uri").isNotNull() & F.col("country").isNotNull() & F.col("date").isNotNull())
     day = day.groupBy("uri", "country", "date").agg(F.min("position").alias("position"))
+    # Both windows sort a task's rows, whose number must not grow with the feed.
+    day = day.repartition(parts_for(charts), "uri", "country")
     by_day = Window.partitionBy("uri", "country").orderBy("date")
     # Days of one run lie as far from its start as their numbers do.
     series = day.withColumn("series", F.date_sub("date", F.row_number().over(by_day)))

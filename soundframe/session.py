@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Row bound under which a join side is broadcast; above it the join shuffles instead.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Rows of a task, about, in steps that sort or hold all of a task's rows.
+TASK_ROWS = 500_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -37,6 +40,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def parts_for(df: DataFrame) -> int:
+    """How many partitions give a task about ``TASK_ROWS`` rows of ``df``, one per task slot at least."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, ceil(df.count() / TASK_ROWS))
+
+
 def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; stops reading after ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -1,5 +1,7 @@
 import datetime
 
+from soundframe import session
+from soundframe.operators import charts as chart_ops
 from soundframe.operators import features, reports
 from tests.helpers import typed_catalogue
 
@@ -80,3 +82,12 @@ def test_popularity_is_rounded_once_and_may_be_very_large(spark):
     best = reports.usa_artist_popularity(cat).collect()
     assert [(r.artist, r.total_popularity, r.avg_popularity) for r in best] == [("z", 4e30, 2e30), ("y", 2.01, 2.005), ("x", 1.0, 1.0049999)]
     assert {r.artist: r.total_popularity for r in reports.artist_profile(cat).collect()} == {"z": 4e30, "y": 2.01, "x": 1.0}
+
+
+def test_chart_runs_are_numbered_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    day = "date_add(date '2020-01-01', cast(id % 10 as int) * 2) date"
+    rows = spark.range(2000).selectExpr("1 position", "'t' track", day, "concat('c', id div 10 % 2) country", "concat('u', id div 10) uri")
+    runs = chart_ops.chart_runs(rows)
+    assert runs.rdd.getNumPartitions() == 20
+    assert runs.groupBy("run", "days", "days_away").count().count() == 10 and runs.count() == 2000
