@@ -31,6 +31,16 @@ CHART_SCHEMA = StructType(
 REQUIRED = ("position", "track")
 
 
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_path, header)``: the first line of every text file under ``path`` that has one.
+
+    It is found by its place alone, so no task has to sort or keep the text of its lines.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("place").alias("place"))
+    return lines.join(F.broadcast(first), ["file_path", "place"]).select("file_path", F.col("value").alias("header"))
+
+
 def read_csv_by_name(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The ``columns`` of all CSV files under ``path`` as text, each taken by the name in its file's header.
 
@@ -40,9 +50,7 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: list[str]) -> Data
 
     A first pass takes the header of every file, then files with equal headers are read together.
     """
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
-    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
+    groups = file_headers(spark, path).groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
     absent = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
 
     def load(header: str, files: list[str]) -> DataFrame:

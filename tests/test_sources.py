@@ -3,6 +3,7 @@ import os
 import tempfile
 
 from soundframe.plans import charts
+from soundframe.sources import charts as chart_files
 from soundframe.sources import read_chart_entries, typed_catalogue
 from tests.conftest import data_dir
 
@@ -74,3 +75,11 @@ def test_chart_files_may_differ_in_layout(spark, tmp_path):
         (2, " a\\b ", day(2020, 1, 1), "us", "u1"),
         (None, "c", None, None, None),
     }
+
+
+def test_headers_are_found_without_sorting_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("track,position\n" + "a,1\n" * 1000, encoding="utf-8")
+    (tmp_path / "b.csv").write_text("position,track\n", encoding="utf-8")
+    headers = chart_files.file_headers(spark, str(tmp_path))
+    assert sorted((r.file_path[-5:], r.header) for r in headers.collect()) == [("a.csv", "track,position"), ("b.csv", "position,track")]
+    assert "Sort" not in headers._jdf.queryExecution().executedPlan().toString()
