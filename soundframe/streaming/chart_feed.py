@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from soundframe.session import parts_for
 from soundframe.sources.charts import CHART_SCHEMA
 
 
@@ -100,9 +101,12 @@ def _start_changelog(
 
 
 def changelog_state(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value of every key in a changelog written by the running aggregates."""
+    """The latest value of every key in a changelog written by the running aggregates.
+
+    A batch holds a key once at most, so changes are dealt by key first and each task sorts few of them.
+    """
     log = spark.read.parquet(out_dir)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    latest = log.repartition(parts_for(log), *keys).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 

@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from soundframe import session
 from soundframe.operators.charts import interaction_counts
 from soundframe.sources.charts import CHART_SCHEMA
 from soundframe.streaming import chart_feed, ingest_feed, running_table
@@ -86,3 +87,13 @@ def test_restart_writes_each_row_once(spark, feed_dir):
     got = ingest_feed(spark, folder, table, ckpt)
     want = df.where(F.col("position").isNotNull() & F.col("track").isNotNull()).select("position", "track", "loaded_at")
     assert _rows(got) == _rows(want)
+
+
+def test_current_values_are_taken_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    for batch in range(2):
+        changes = spark.range(1000).selectExpr("id", f"id + {batch} value")
+        changes.write.parquet(str(tmp_path / f"batch_id={batch}"))
+    state = chart_feed.changelog_state(spark, str(tmp_path), ["id"], ["value"])
+    assert state.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, state.collect())) == [(i, i + 1) for i in range(1000)]
