@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from soundframe.functions.sampling import keyed_fraction
 from soundframe.operators.ranking import dense_codes
 from soundframe.operators.recommend import fit_als, top_k_items
-from soundframe.session import broadcast_if_small, work_root
+from soundframe.session import broadcast_if_small, fresh_path
+from soundframe.sources import write_table
 
 LISTENER, TRACK = "listener_id", "uri"
 
@@ -24,12 +25,11 @@ def play_counts(listens: DataFrame) -> DataFrame:
 
 def coded_pairs(pairs: DataFrame) -> DataFrame:
     """Adds ``user`` and ``item`` codes in the order of listener and track, so ties between codes are ties
-    between names. Written once, as the fit and the reports all read it."""
-    work_root(pairs.sparkSession)
+    between names."""
     for name, code in ((LISTENER, "user"), (TRACK, "item")):
         codes = dense_codes(pairs.select(name).distinct(), [F.col(name).asc()], code)
         pairs = pairs.join(broadcast_if_small(codes), name)
-    return pairs.checkpoint()
+    return pairs
 
 
 def fit_pairs(coded: DataFrame, rank: int = 10, seed: int = 0) -> ALSModel:
@@ -49,7 +49,8 @@ def listener_recommendations(listens: DataFrame, tracks: DataFrame, catalogue: D
     ``plays`` is the number of times the listener played the track, 0 for a new one. Ties go to the lower
     ``uri``. Names are null for tracks outside the catalogue. A history without pairs gives no rows.
     """
-    pairs = coded_pairs(play_counts(listens))
+    # Written once, as the fit and the report both read it.
+    pairs = coded_pairs(play_counts(listens)).checkpoint()
     if pairs.isEmpty():
         schema = f"{LISTENER} long, rank int, {TRACK} string, title string, artist string, plays long, score float"
         return listens.sparkSession.createDataFrame([], schema)
@@ -90,9 +91,10 @@ def recommendation_hit_rate(listens: DataFrame, k: int = 10, train_share: float
     Pairs are dealt to train and test by a hash. Listeners with pairs in both are tested, on tracks outside
     their own train pairs. Recall is null without any test pair.
     """
-    pairs = coded_pairs(play_counts(listens))
-    in_train = keyed_fraction("split", LISTENER, TRACK) < train_share
-    train, test = pairs.where(in_train), pairs.where(~in_train)
+    dealt = coded_pairs(play_counts(listens)).withColumn("in_train", keyed_fraction("split", LISTENER, TRACK) < train_share)
+    # Every step below reads the pairs, so they are dealt once and written without names, column by column.
+    pairs = write_table(dealt.select("user", "item", "count", "in_train"), fresh_path(listens.sparkSession, "dealt-pairs"))
+    train, test = pairs.where("in_train"), pairs.where("not in_train")
     listeners = train.select("user").distinct().join(test.select("user").distinct(), "user").checkpoint()
     test = test.join(listeners, "user", "left_semi").select("user", "item")
     found = test.withColumns({"popular": F.lit(0), "model": F.lit(0)})

@@ -27,6 +27,8 @@ from soundframe.operators.ranking import dense_codes
 from soundframe.session import broadcast_if_small, work_root
 
 USER, ITEM = "position", "track"
+# Items that every user meets. Nearly all users find their best among the few hundred longest.
+FIRST_ROWS = 1024
 
 
 def label_codes(pairs: DataFrame, column: str, num_partitions: int | None = None) -> DataFrame:
@@ -147,9 +149,11 @@ def best_items(k: int):
         for u, v in zip(users["features"].T.astype(float), items["features"].T.astype(float), strict=True):
             scores += u[:, None] * v
         scores = scores.astype(np.float32)
-        for row, seen in zip(scores, users["seen"], strict=True):
-            if len(seen):
-                row[np.isin(items["id"], seen)] = -np.inf
+        seen, owner = np.concatenate(users["seen"]), np.repeat(np.arange(len(scores)), list(map(len, users["seen"])))
+        by_id = np.argsort(items["id"])
+        place = by_id[np.searchsorted(items["id"], seen, sorter=by_id).clip(max=len(by_id) - 1)]
+        here = items["id"][place] == seen
+        scores[owner[here], place[here]] = -np.inf
         if "level" in items:
             scores[users["level"][:, None] != items["level"]] = -np.inf
         keep = min(k, scores.shape[1])
@@ -200,7 +204,7 @@ def top_k_items(model: ALSModel, k: int = 10, seen: DataFrame | None = None, blo
     work_root(users.sparkSession)
     users = users.checkpoint()
     items = model.itemFactors.select(*columns, nothing.alias("seen"), length.alias("length"))
-    longest = items.orderBy(F.desc("length"), "id").limit(max(k, block_rows)).drop("length").checkpoint()
+    longest = items.orderBy(F.desc("length"), "id").limit(max(k, min(block_rows, FIRST_ROWS))).drop("length").checkpoint()
     schema = "user int, item int, score float"
     held = columns_of(longest.toArrow().combine_chunks().to_batches()[0])
     first = users.mapInArrow(best_of_few(held, k), schema).checkpoint()
@@ -214,7 +218,10 @@ def top_k_items(model: ALSModel, k: int = 10, seen: DataFrame | None = None, blo
     enough = F.col("least").isNull() | (F.col("longest") * length * (1 + 1e-6) >= F.col("least"))
     asking = users.join(reached, "id", "left").join(F.broadcast(levels), enough)
     columns = [F.col("level").alias("key"), "id", "features", "seen", "level"]
-    more = compare_in_blocks(asking.select(*columns), others.select(*columns), best_items(k), schema, block_rows)
+    asking = asking.select(*columns).checkpoint()
+    # Levels that no user asks for, which is most of them, need not travel.
+    others = others.join(F.broadcast(asking.select("level").distinct()), "level", "left_semi")
+    more = compare_in_blocks(asking, others.select(*columns), best_items(k), schema, block_rows)
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
     found = first.unionByName(more).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return found.select("user", F.col("rank").cast("int"), "item", "score")

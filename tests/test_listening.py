@@ -2,6 +2,7 @@ import numpy as np
 
 from soundframe.operators import listening
 from soundframe.plans import listening as plans
+from soundframe.sources import write_table
 from tests.conftest import data_dir
 
 LISTENS = "listen_id long, listener_id long, uri string"
@@ -55,3 +56,18 @@ def test_histories_without_pairs(spark):
     songs = spark.createDataFrame([], "row_id long, title string, artist string")
     assert not listening.listener_recommendations(listens, tracks, songs).collect()
     assert tuple(listening.recommendation_hit_rate(listens).first()) == (0, 0, 0, None, 0, None)
+
+
+def test_pairs_are_dealt_to_train_and_test_once(spark, monkeypatch):
+    """The fit and every count read one written table of pairs, not the hash of listener and track again."""
+    written = []
+
+    def write(df, path):
+        written.append(df.columns)
+        return write_table(df, path)
+
+    monkeypatch.setattr(listening, "write_table", write)
+    listens = spark.createDataFrame([(i, i % 7, f"t{i % 11}") for i in range(77)], LISTENS)
+    row = listening.recommendation_hit_rate(listens).first()
+    assert written == [["user", "item", "count", "in_train"]]
+    assert row.listeners == 7 and row.test_pairs > 0

@@ -101,6 +101,23 @@ def test_seen_items_do_not_count_as_reached(spark):
     assert {(r.user, r.rank, r.item) for r in found} == {(0, 1, 29), (0, 2, 28), (1, 1, 0), (1, 2, 1)}
 
 
+def test_only_items_of_levels_asked_for_travel(spark, monkeypatch):
+    """Items too short for any user's best stay where they are."""
+    table = lambda rows: spark.createDataFrame(rows, "id int, features array<float>")
+    items = table([(i, [100.0, 0.5] if i < 5 else [0.0, 1.0 + i / 100 if i < 15 else 0.001]) for i in range(300)])
+    held = []
+
+    def compare(asking, others, *rest):
+        held.append(others.count())
+        return compare_in_blocks(asking, others, *rest)
+
+    monkeypatch.setattr(recommend, "compare_in_blocks", compare)
+    model = SimpleNamespace(userFactors=table([(0, [0.0, 1.0]), (1, [1.0, 0.0])]), itemFactors=items)
+    found = recommend.top_k_items(model, 2, block_rows=5).collect()
+    assert {(r.user, r.rank, r.item) for r in found} == {(0, 1, 14), (0, 2, 13), (1, 1, 0), (1, 2, 1)}
+    assert held == [10]
+
+
 def test_tiny_ratings_cold_user_and_short_lists(spark):
     train = spark.createDataFrame(
         [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 1)], "position_index int, track_index int, count bigint"
