@@ -8,8 +8,9 @@
   a replayed batch overwrites its own folder, so the changelog is exactly-once as well.
   ``changelog_state`` reads the current value of every key back from that changelog.
 
-For large state (one entry per track and day) run the session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+State grows with the feed (one entry per track and day, or per appearance), so it is kept on
+the local disks of the executors and not on their heap, unless the session names a state store
+of its own (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -64,17 +65,33 @@ def _write_changes(out_dir: str):
     return write
 
 
+STATE_STORE = "spark.sql.streaming.stateStore"
+# State on local disk, with the memory of all stores of an executor bounded together. A batch
+# saves its changes only; whole snapshots follow in the background.
+DISK_STATE = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int):
-    """Session shuffle partitions set to ``n`` while a query starts (the query keeps its own
-    copy of the session settings)."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+def _state_settings(spark: SparkSession, partitions: int):
+    """Session settings of a query's state while the query starts (the query keeps its own copy
+    of them). Settings of a state store that the session already has are left as they are."""
+    wanted = {k: v for k, v in DISK_STATE.items() if spark.conf.get(k, None) is None}
+    wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _start_changelog(
@@ -96,7 +113,7 @@ def _start_changelog(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_write_changes(out_dir))
     )
-    with _shuffle_partitions(spark, n):
+    with _state_settings(spark, n):
         return _trigger(writer, available_now).start()
 
 

@@ -97,3 +97,18 @@ def test_current_values_are_taken_by_tasks_of_bounded_size(spark, tmp_path, monk
     state = chart_feed.changelog_state(spark, str(tmp_path), ["id"], ["value"])
     assert state.rdd.getNumPartitions() == 20
     assert sorted(map(tuple, state.collect())) == [(i, i + 1) for i in range(1000)]
+
+
+@pytest.mark.parametrize("own", [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"])
+def test_state_is_kept_on_disk_unless_the_session_names_a_store(spark, feed_dir, tmp_path, own):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if own:
+        spark.conf.set(provider, own)
+    try:
+        feed = chart_feed.read_chart_feed(spark, feed_dir[0], max_files_per_trigger=1)
+        chart_feed.run_to_end(chart_feed.first_arrivals(feed, str(tmp_path / "changes"), str(tmp_path / "checkpoint")))
+        assert spark.conf.get(provider, None) == own
+    finally:
+        spark.conf.unset(provider)
+    used = (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert (own or "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider") in used
