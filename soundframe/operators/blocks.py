@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from soundframe.session import broadcast_if_small
 
 BLOCK_ROWS = 4096
+# Keys of at most this many rows share blocks, of about this size: their rows also meet rows of other keys.
+SHARED_ROWS = 512
 # Asking rows compared with a block at once; bounds the matrix of scores.
 ASKING_ROWS = 256
 
@@ -59,10 +61,11 @@ def compare_in_blocks(
     spark = held.sparkSession
     counts = held.groupBy("key").count()
     total = held.count()
-    # At most one key for each block of rows, so this table is small beside the data.
-    frequent = counts.where(F.col("count") > block_rows).select("key", F.ceil(F.col("count") / block_rows).cast("int").alias("parts"))
+    shared_rows = min(SHARED_ROWS, block_rows)
+    # At most one key for each shared block of rows, so this table is small beside the data.
+    frequent = counts.where(F.col("count") > shared_rows).select("key", F.ceil(F.col("count") / block_rows).cast("int").alias("parts"))
     frequent = broadcast_if_small(frequent)
-    shared_blocks = max(1, -(-total // block_rows))
+    shared_blocks = max(1, -(-total // shared_rows))
     names = [c for c in held.columns if c != "key"]
 
     def placed(rows: DataFrame, part: F.Column) -> DataFrame:
@@ -72,7 +75,7 @@ def compare_in_blocks(
     own = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(-1)).cast("int")
     every = F.explode(F.coalesce(F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.lit(-1))))
     both = placed(held, own).withColumn("asks", F.lit(False)).unionByName(placed(asking, every).withColumn("asks", F.lit(True)))
-    tasks = max(2 * spark.sparkContext.defaultParallelism, 2 * shared_blocks)
+    tasks = max(2 * spark.sparkContext.defaultParallelism, -(-2 * total // block_rows))
     return both.repartition(tasks, "cell", "part").sortWithinPartitions("cell", "part", "asks").mapInArrow(_streamed(compare), schema)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from soundframe.functions.parsing import fold_case
 from soundframe.functions.vectors import cosine
-from soundframe.operators.blocks import BLOCK_ROWS, Columns, compare_in_blocks
+from soundframe.operators.blocks import Columns, compare_in_blocks
 from soundframe.operators.features import (
     minmax_bounds,
     one_hot_codes,
@@ -34,6 +34,11 @@ from soundframe.sources.catalogue import NUMERIC_FEATURES
 
 # Cosines are compared after rounding to this many decimals.
 COSINE_DECIMALS = 9
+# Songs of a frequent artist or genre in one block. A song travels once to each block, so larger
+# blocks move fewer rows.
+SONG_BLOCK = 16_384
+# Cosines held at once; few enough to stay in a processor's cache.
+SCORES = 262_144
 
 
 def corpus_vectors(catalogue: DataFrame) -> tuple[DataFrame, float]:
@@ -64,18 +69,46 @@ def corpus_vectors(catalogue: DataFrame) -> tuple[DataFrame, float]:
     return vectors, c
 
 
-def best_cosines(c: float):
-    """The comparison of two blocks: the best positive cosine of each asking song, ties to the lowest id."""
+def best_cosines(c: float, shared: int):
+    """The comparison of two blocks: the best positive cosine of each asking song, ties to the lowest id.
+
+    ``shared`` is the number of labels under which songs meet. Where all songs of both blocks share that
+    many, further labels are not looked at: songs that share more have met before.
+    """
+
+    def unit(songs: Columns) -> np.ndarray:
+        """Features over the length of the whole vector, then the weight of a shared label."""
+        length = np.sqrt(songs["length"] ** 2 + c)[:, None]
+        return np.column_stack([songs["x"], np.ones(len(length))]) / np.where(length > 0, length, np.inf)
 
     def compare(asking: Columns, held: Columns) -> pa.RecordBatch:
-        num = asking["x"] @ held["x"].T
-        for label in ("a", "g"):
-            num += (asking[label][:, None] == held[label]) & (held[label] >= 0)
-        den = np.sqrt((asking["length"] ** 2 + c)[:, None] * (held["length"] ** 2 + c))
-        cos = np.round(np.divide(num, den, out=np.zeros_like(num), where=den > 0), COSINE_DECIMALS)
-        cos[asking["id"][:, None] == held["id"]] = -np.inf
-        best = cos.max(axis=1)
-        nearest = np.where(cos == best[:, None], held["id"], np.iinfo(np.int64).max).min(axis=1)
+        ours, theirs = unit(asking), unit(held)
+        common = [k for k in ("a", "g") if held[k][0] >= 0 and (held[k] == held[k][0]).all() and (asking[k] == held[k][0]).all()]
+        alike = len(common) >= shared
+        if alike:
+            ours[:, -1] *= len(common)
+        nearest, best = np.empty(len(ours), np.int64), np.empty(len(ours))
+        among_held = np.isin(asking["id"], held["id"])
+        step = max(1, SCORES // len(theirs))
+        for start in range(0, len(ours), step):
+            part = slice(start, start + step)
+            if alike:
+                cos = ours[part] @ theirs.T
+            else:
+                labels = sum((asking[k][part, None] == held[k]) & (held[k] >= 0) for k in ("a", "g")).astype(float)
+                cos = ours[part, :-1] @ theirs[:, :-1].T + labels * ours[part, -1:] * theirs[:, -1]
+            own = np.flatnonzero(among_held[part])
+            if len(own):
+                cos[own] = np.where(asking["id"][part][own, None] == held["id"], -np.inf, cos[own])
+            top = cos.max(axis=1)
+            best[part] = np.round(top, COSINE_DECIMALS)
+            # Only cosines this close to the best can round to the same value.
+            near = np.flatnonzero(cos >= (top - 2 * 10.0**-COSINE_DECIMALS)[:, None])
+            row, column = np.divmod(near, len(theirs))
+            tied = np.round(cos[row, column], COSINE_DECIMALS) == best[part][row]
+            lowest = np.full(len(top), np.iinfo(np.int64).max)
+            np.minimum.at(lowest, row[tied], held["id"][column[tied]])
+            nearest[part] = lowest
         hit = best > 0
         return pa.RecordBatch.from_arrays([pa.array(v[hit]) for v in (asking["id"], nearest, best)], ["id", "neighbour", "cosine"])
 
@@ -94,7 +127,7 @@ def cosine_bound(shared: int, c: float, shortest: float, longest: float) -> Colu
     return F.when(den > 0, (F.col("length") * t + shared) / den).otherwise(0.0)
 
 
-def nearest_neighbours(corpus: DataFrame, c: float, asked: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(corpus: DataFrame, c: float, asked: DataFrame, block_rows: int = SONG_BLOCK) -> DataFrame:
     """For each ``row_id`` of ``asked`` (rows of ``corpus``), the other corpus row with the highest positive
     cosine: ``(row_id, neighbour_row_id, cosine)``. Songs without a positive cosine are absent."""
     columns = ["id", "x", "length", "a", "g"]
@@ -115,7 +148,7 @@ def nearest_neighbours(corpus: DataFrame, c: float, asked: DataFrame, block_rows
         # level has no code and counts for none.
         keys = [F.when(F.col(names[0]) >= 0, F.xxhash64(F.lit("".join(names)), *names)) for names in labels[shared]]
         keyed = lambda rows: rows.select(F.explode(F.array_compact(F.array(*keys)) if keys else F.array(F.lit(0).cast("long"))).alias("key"), *columns)
-        step = compare_in_blocks(keyed(waiting), keyed(held), best_cosines(c), "id long, neighbour long, cosine double", block_rows).checkpoint()
+        step = compare_in_blocks(keyed(waiting), keyed(held), best_cosines(c, shared), "id long, neighbour long, cosine double", block_rows).checkpoint()
         found = step if found is None else found.unionByName(step)
     best = found.groupBy("id").agg(F.max(F.struct("cosine", (-F.col("neighbour")).alias("neg_id"))).alias("b"))
     return best.select(F.col("id").alias("row_id"), (-F.col("b.neg_id")).alias("neighbour_row_id"), "b.cosine")

@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 
 from soundframe.operators import features, similarity
+from soundframe.operators.blocks import compare_in_blocks
 from soundframe.plans.catalogue import load_catalogue
 from soundframe.sources.catalogue import NUMERIC_FEATURES
 from tests.conftest import data_dir
@@ -79,3 +81,24 @@ def test_songs_without_shared_labels(spark):
     cat = typed_catalogue(spark, rows)
     want = _dense_brute_force(features.similarity_corpus(cat).toPandas())
     assert {r.row_id: (r.neighbour_row_id, r.cosine) for r in similarity.all_songs_nearest_neighbour(cat).collect()} == want
+
+
+def test_rows_of_rare_keys_meet_few_others(spark):
+    def pairs(asking, held):
+        return pa.RecordBatch.from_arrays([pa.array([len(asking["id"]) * len(held["id"])])], ["pairs"])
+
+    rows = spark.range(4000).selectExpr("id key", "id")
+    compared = compare_in_blocks(rows, rows, pairs, "pairs long").groupBy().sum("pairs").first()[0]
+    assert 4000 <= compared <= 4000 * 600
+
+
+def test_songs_of_one_genre_and_of_many_are_compared_alike():
+    """A block of songs that all share a label, and the same songs among others, give the true best."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 3, (300, 4)) / 2.0  # few values, so that many songs tie
+    songs = {"id": rng.permutation(300), "x": x, "length": np.sqrt((x**2).sum(axis=1)), "a": np.arange(300), "g": np.zeros(300, int)}
+    whole = similarity.best_cosines(2.0, 1)(songs, songs).to_pydict()
+    assert whole == similarity.best_cosines(2.0, 2)(songs, songs).to_pydict()
+    cos = np.round((x @ x.T + 1) / np.outer(*[np.sqrt(songs["length"] ** 2 + 2)] * 2), 9)
+    np.fill_diagonal(cos, -np.inf)
+    assert whole["neighbour"] == [songs["id"][row == row.max()].min() for row in cos]
